@@ -14,6 +14,7 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staylens.operators import areas as A
 from staylens.operators import dimensions as D
@@ -24,8 +25,10 @@ from staylens.plans import quality as Q
 from staylens.plans import reports as R
 from staylens.plans import revenue as RV
 from staylens.plans import warehouse as W
-from staylens.sources.tables import Inputs
 from staylens.functions import measures as M
+from staylens.operators import upsert as UP
+from staylens.sources import landing as L
+from staylens.sources.tables import Inputs
 
 
 class Typed:
@@ -382,3 +385,60 @@ def refresh_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
         inputs.census_g01,
         inputs.census_g02,
     )
+
+
+# --- incremental loads ---------------------------------------------------------
+
+
+def _split_by_registry(spark: SparkSession, tables_dir: str):
+    """Rows of deliveries already committed (listed in archived_files) and the rest."""
+    inputs = Inputs(spark, tables_dir)
+    landed = inputs.listing_scrapes
+    loaded = (
+        inputs.archived_files.select(F.col("file_name").alias("source_file"), "delivered_at")
+        .distinct()
+    )
+    keys = ["source_file", "delivered_at"]
+    return landed.join(loaded, keys, "left_semi"), landed.join(loaded, keys, "left_anti")
+
+
+def incremental_listing_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append to a raw listing table only deliveries not committed before.
+
+    ``listing_scrapes`` stands for the landed deliveries and ``archived_files``
+    for the deliveries earlier runs committed (archived or not). Returns the
+    rows this run appended.
+    """
+    inputs = Inputs(spark, tables_dir)
+    wh = W.Warehouse.in_shared_dir(spark)
+    return L.ingest_new_deliveries(
+        spark, inputs.listing_scrapes, wh.raw_path(""), earlier_loads=inputs.archived_files
+    )
+
+
+def silver_facts_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the deliveries not yet committed into a stored typed table built from
+    the committed ones; returns the stored table after the merge."""
+    committed, batch = _split_by_registry(spark, tables_dir)
+    wh = W.Warehouse.in_shared_dir(spark)
+    table = f"{wh.root}/silver_facts"
+    FX.silver_facts(committed).withColumn("scrape_month", M.scrape_month()).write.partitionBy(
+        "scrape_month"
+    ).parquet(table)
+    UP.upsert_typed_facts(spark, table, batch, staging=f"{wh.root}/staging")
+    return spark.read.parquet(table).drop("scrape_month")
+
+
+def snapshot_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extend a stored listing history (built from committed deliveries) with the
+    deliveries not yet committed, rebuilding only the listings they touch."""
+    committed, batch = _split_by_registry(spark, tables_dir)
+    wh = W.Warehouse.in_shared_dir(spark)
+    state_facts = wh.write_derived(FX.silver_facts(committed), "silver_facts_committed")
+    stored = wh.write_derived(H.listing_snapshot(state_facts), "listing_snapshot_committed")
+    batch_typed = FX.typed_listing_rows(batch).drop("scraped_date_text")
+    merged = UP.merged_facts_of_touched(state_facts, batch_typed)
+    return wh.write_derived(
+        H.merge_listing_history(stored, merged, batch_typed.where(F.col("scraped_date").isNotNull())),
+        "listing_snapshot",
+    )

@@ -27,6 +27,13 @@ from staylens.schemas import (
 )
 
 _KEYS = ["listing_id", "scraped_date"]
+# Which row of a (listing_id, scraped_date) wins: highest scrape id, then the
+# latest delivery, then the greatest file name.
+_PRECEDENCE = ["scrape_id", "delivered_at", "source_file"]
+# Rows still tied should be copies; if they are not, the remaining typed
+# values decide (descending, nulls last), so the choice never depends on
+# partitioning or task order.
+_TIE_BREAK = [c for c in LISTING_COLUMNS if c not in ("listing_id", "scraped_date", "scrape_id")]
 _RANK = "_scrape_rank"
 _TOP_SCRAPE = "_top_scrape_id"
 
@@ -67,23 +74,36 @@ def typed_listing_rows(raw: DataFrame) -> DataFrame:
     return raw.select(*cols)
 
 
+def _rank_by_key(typed: DataFrame) -> DataFrame:
+    """Rank each dated row among the rows of its (listing_id, scraped_date)."""
+    order = Window.partitionBy(*_KEYS).orderBy(
+        *[F.col(c).desc_nulls_last() for c in _PRECEDENCE + _TIE_BREAK]
+    )
+    whole = Window.partitionBy(*_KEYS)
+    dated = F.col("scraped_date").isNotNull()
+    return typed.withColumn(_RANK, F.when(dated, F.row_number().over(order))).withColumn(
+        _TOP_SCRAPE, F.when(dated, F.max("scrape_id").over(whole))
+    )
+
+
 def ranked_listing_rows(raw: DataFrame) -> DataFrame:
     """Typed rows with each dated row's rank among its (listing_id, scraped_date) rows.
 
     The rows are hash-partitioned by ``listing_id`` first, so the window and
     every later listing-keyed step share one shuffle.
     """
-    typed = typed_listing_rows(raw).repartition("listing_id")
-    order = Window.partitionBy(*_KEYS).orderBy(
-        F.col("scrape_id").desc_nulls_last(),
-        F.col("delivered_at").desc_nulls_last(),
-        F.col("source_file").desc_nulls_last(),
-    )
-    whole = Window.partitionBy(*_KEYS)
-    dated = F.col("scraped_date").isNotNull()
-    return typed.withColumn(
-        _RANK, F.when(dated, F.row_number().over(order))
-    ).withColumn(_TOP_SCRAPE, F.when(dated, F.max("scrape_id").over(whole)))
+    return _rank_by_key(typed_listing_rows(raw).repartition("listing_id"))
+
+
+def keep_latest(typed: DataFrame) -> DataFrame:
+    """One row per (listing_id, scraped_date) of typed rows, by the same
+    precedence as :func:`silver_facts`; rows without a date are dropped.
+
+    Merging new typed rows into a stored typed table is ``keep_latest`` over
+    both, which is why replaying the same rows changes nothing.
+    """
+    ranked = _rank_by_key(typed.where(F.col("scraped_date").isNotNull()))
+    return ranked.where(F.col(_RANK) == 1).select(*LISTING_COLUMNS, "source_file", "delivered_at")
 
 
 def silver_facts(raw: DataFrame) -> DataFrame:

@@ -13,9 +13,8 @@ Layout under one root folder (on shared storage):
   written table visible, and a rerun with the same input gives the same
   tables.
 
-The root comes from the caller, or from the session's ``spark.checkpoint.dir``
-(the shared folder the cluster names for lineage cuts); the library never
-falls back to a machine-local folder.
+The root comes from the caller, or from the session's shared folder (see
+:func:`shared_dir`); the library never falls back to a machine-local folder.
 """
 
 from __future__ import annotations
@@ -37,12 +36,21 @@ COMMIT_MARKER = "_committed"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; an error if none is configured."""
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The session's shared folder for stored tables.
+
+    ``spark.checkpoint.dir`` when set (the folder the cluster names for
+    lineage cuts), else the session's ``spark.sql.warehouse.dir`` (where the
+    catalog keeps managed tables). Both are cluster settings that point at
+    storage every executor reaches; the library never invents a local folder.
+    """
+    folder = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir", None)
+    )
     if not folder:
         raise RuntimeError(
-            "No shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
-            "to storage every executor can reach."
+            "No shared folder: set spark.checkpoint.dir to storage every executor can reach."
         )
     return folder.rstrip("/")
 
