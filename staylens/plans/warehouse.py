@@ -25,12 +25,21 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from staylens.functions import measures as M
 from staylens.operators import dimensions as D
 from staylens.operators import facts as FX
 from staylens.operators import history as H
 from staylens.plans.marts import MARTS, monthly_mart
+from staylens.schemas import (
+    CENSUS_G01_COLUMNS,
+    CENSUS_G02_COLUMNS,
+    LGA_CODE_COLUMNS,
+    LGA_SUBURB_COLUMNS,
+    RAW_LISTING_COLUMNS,
+)
+from staylens.sources import landing as L
 
 COMMIT_MARKER = "_committed"
 
@@ -169,3 +178,57 @@ def refresh_warehouse(
         save(monthly_mart(facts, key), mart)
     warehouse.commit_run()
     return warehouse.spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+# --- the scheduled job ----------------------------------------------------------
+
+
+def load_and_refresh(
+    warehouse: Warehouse,
+    dimension_landing: str,
+    listing_folders: list[str],
+    earlier_loads: DataFrame | None = None,
+    multi_line: bool = False,
+) -> DataFrame:
+    """Load the dimension files, then new listing deliveries, then rebuild.
+
+    Steps run in order and any failure stops the run before later steps
+    start. Rerunning is safe: the delivery registry under the warehouse's raw
+    folder (plus ``earlier_loads``, deliveries committed by other means) keeps
+    every delivery from loading twice, and the rebuild writes a new run.
+    Returns ``(table_name, row_count)`` for the raw tables and every derived
+    table after the run.
+    """
+    spark = warehouse.spark
+    raw_root = warehouse.raw_path("").rstrip("/")
+    for file_name in L.DIMENSION_FILES:
+        L.load_dimension_file(spark, dimension_landing, file_name, raw_root, multi_line)
+    landed = L.read_listing_files(spark, listing_folders, multi_line)
+    if landed is not None:
+        L.ingest_new_deliveries(spark, landed, raw_root, earlier_loads)
+
+    def raw(table: str, columns: list[str]) -> DataFrame:
+        try:
+            return warehouse.read_raw(table).select(*columns)
+        except AnalysisException:
+            return spark.createDataFrame([], ", ".join(f"`{c}` string" for c in columns))
+
+    listing = warehouse.read_raw(L.LISTING_RAW_TABLE).select(*RAW_LISTING_COLUMNS)
+    dims = {
+        "lga_code_raw": raw("lga_code_raw", LGA_CODE_COLUMNS),
+        "lga_suburb_raw": raw("lga_suburb_raw", LGA_SUBURB_COLUMNS),
+        "census_g01_raw": raw("census_g01_raw", CENSUS_G01_COLUMNS),
+        "census_g02_raw": raw("census_g02_raw", CENSUS_G02_COLUMNS),
+    }
+    derived = refresh_warehouse(
+        warehouse,
+        listing,
+        dims["lga_code_raw"],
+        dims["lga_suburb_raw"],
+        dims["census_g01_raw"],
+        dims["census_g02_raw"],
+    )
+    raw_counts = [(name, df.count()) for name, df in dims.items()]
+    raw_counts.append((L.LISTING_RAW_TABLE, listing.count()))
+    counts = spark.createDataFrame(raw_counts, "table_name string, row_count bigint")
+    return counts.unionByName(derived)

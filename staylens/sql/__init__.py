@@ -25,6 +25,11 @@ def available() -> list[str]:
     return sorted(n for n in names if n + ".sql" != _PRELUDE and not n.startswith("_"))
 
 
+def with_typed_tables(body: str) -> str:
+    """``body`` (extra expressions and a final ``SELECT``) after the typed tables."""
+    return f"WITH\n{_read(_PRELUDE)}{body}"
+
+
 def reference_sql(name: str) -> str:
     """The complete reference SQL of query ``name``."""
-    return f"WITH\n{_read(_PRELUDE)}{_read(name + '.sql')}"
+    return with_typed_tables(_read(name + ".sql"))
