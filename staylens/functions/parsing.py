@@ -13,8 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Surrounding white space of a non-text value is ignored.
-_EDGE_SPACE = r"^\s+|\s+$"
+# Surrounding white space of a non-text value is ignored: space, tab, line
+# feed, carriage return, form feed and vertical tab.
+_WHITE_SPACE = " \t\n\r\f\u000b"
 # The two accepted date spellings.
 _ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 _DMY_DATE = r"^\d{1,2}/\d{1,2}/\d{4}$"
@@ -27,7 +28,7 @@ _FALSE_WORDS = ("f", "false")
 
 def strip_edges(col: Column) -> Column:
     """Remove leading and trailing white space."""
-    return F.regexp_replace(col, _EDGE_SPACE, "")
+    return F.btrim(col, F.lit(_WHITE_SPACE))
 
 
 def empty_to_null(col: Column) -> Column:

@@ -39,7 +39,9 @@ class Typed:
 
     @cached_property
     def facts(self) -> DataFrame:
-        return FX.silver_facts(self.inputs.listing_scrapes)
+        """Typed facts, stored once per job: most reports read them in several
+        branches, and a stored table gives each branch a pruned scan."""
+        return W.materialize(FX.silver_facts(self.inputs.listing_scrapes), "silver_facts")
 
     @cached_property
     def history(self) -> DataFrame:

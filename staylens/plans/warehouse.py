@@ -64,6 +64,20 @@ def shared_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` as Parquet in a new folder under the shared folder and read it back.
+
+    Used where one intermediate feeds several branches of a plan: the branches
+    then read stored columns (pruned per branch) instead of each recomputing
+    it, and the lineage is cut, so a lost executor costs a re-read rather than
+    a recomputation from the raw rows.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/staylens-stage-{uuid.uuid4().hex}/{name}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def new_run_id() -> str:
     """Sortable, unique id of one run: UTC time then a random suffix."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
