@@ -7,11 +7,12 @@ delivered_at, then the greatest source_file. Rows without a parseable date and
 rows that lose are not dropped silently: :func:`fact_quarantine` lists them
 with the reason.
 
-Both outputs come from one window pass over rows hash-partitioned by
-``listing_id``. Everything downstream that is keyed by listing (the listing
-history, per-listing totals, joins on listing) then reuses that partitioning
-instead of shuffling again. A listing holds a bounded number of scrapes, so
-this key is not skewed even when one host owns a large share of listings.
+Exact copies are collapsed first by an aggregation on every column, which
+partial (map-side) aggregation applies inside each input split, so a huge
+group of copies never reaches one task. The remaining distinct rows are
+ranked per (listing_id, scraped_date); that key holds a handful of rescrapes
+and re-deliveries, so the window is never skewed, even when one host owns a
+large share of listings.
 """
 
 from __future__ import annotations
@@ -34,8 +35,11 @@ _PRECEDENCE = ["scrape_id", "delivered_at", "source_file"]
 # values decide (descending, nulls last), so the choice never depends on
 # partitioning or task order.
 _TIE_BREAK = [c for c in LISTING_COLUMNS if c not in ("listing_id", "scraped_date", "scrape_id")]
+# Last resort for rows equal once typed: the scrape date as delivered.
+_TEXT_TIE_BREAK = ["scraped_date_text"]
 _RANK = "_scrape_rank"
 _TOP_SCRAPE = "_top_scrape_id"
+_COPIES = "_copies"
 
 
 def _parsed(name: str, sql_type: str, col: Column) -> Column:
@@ -77,7 +81,8 @@ def typed_listing_rows(raw: DataFrame) -> DataFrame:
 def _rank_by_key(typed: DataFrame) -> DataFrame:
     """Rank each dated row among the rows of its (listing_id, scraped_date)."""
     order = Window.partitionBy(*_KEYS).orderBy(
-        *[F.col(c).desc_nulls_last() for c in _PRECEDENCE + _TIE_BREAK]
+        *[F.col(c).desc_nulls_last() for c in _PRECEDENCE + _TIE_BREAK + _TEXT_TIE_BREAK
+          if c in typed.columns]
     )
     whole = Window.partitionBy(*_KEYS)
     dated = F.col("scraped_date").isNotNull()
@@ -86,13 +91,34 @@ def _rank_by_key(typed: DataFrame) -> DataFrame:
     )
 
 
-def ranked_listing_rows(raw: DataFrame) -> DataFrame:
-    """Typed rows with each dated row's rank among its (listing_id, scraped_date) rows.
+def _distinct_rows(typed: DataFrame, dated_only: bool = True) -> DataFrame:
+    """Typed rows with exact copies collapsed, and ``_copies`` counting them.
 
-    The rows are hash-partitioned by ``listing_id`` first, so the window and
-    every later listing-keyed step share one shuffle.
+    A group of copies can be very large (a file delivered many times, or a
+    row repeated inside a file). Grouping on every column lets partial
+    aggregation collapse copies within each input split before the shuffle,
+    so no task ever receives a whole group of copies.
     """
-    return _rank_by_key(typed_listing_rows(raw).repartition("listing_id"))
+    rows = typed.where(F.col("scraped_date").isNotNull()) if dated_only else typed
+    return rows.groupBy(*typed.columns).agg(F.count(F.lit(1)).alias(_COPIES))
+
+
+def replicate(df: DataFrame, count_col: str, chunk: int = 65536) -> DataFrame:
+    """Each row repeated ``count_col`` times, the repeats spread across tasks.
+
+    Rows first split into chunks of at most ``chunk`` repeats; the chunk rows
+    are redistributed by a hash of the row and its chunk number and only then
+    expanded, so a row repeated a billion times is generated by many tasks,
+    never by one.
+    """
+    n = F.col(count_col)
+    chunks = df.withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk).cast("long")))
+    ).withColumn("_size", F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk))
+    spread = chunks.repartition(*[F.col(c) for c in df.columns if c != count_col], F.col("_chunk"))
+    return spread.withColumn(
+        "_repeat", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_size")))
+    ).drop("_chunk", "_size", "_repeat", count_col)
 
 
 def keep_latest(typed: DataFrame) -> DataFrame:
@@ -102,13 +128,13 @@ def keep_latest(typed: DataFrame) -> DataFrame:
     Merging new typed rows into a stored typed table is ``keep_latest`` over
     both, which is why replaying the same rows changes nothing.
     """
-    ranked = _rank_by_key(typed.where(F.col("scraped_date").isNotNull()))
+    ranked = _rank_by_key(_distinct_rows(typed))
     return ranked.where(F.col(_RANK) == 1).select(*LISTING_COLUMNS, "source_file", "delivered_at")
 
 
 def silver_facts(raw: DataFrame) -> DataFrame:
     """One typed row per (listing_id, scraped_date), the latest scrape winning."""
-    ranked = ranked_listing_rows(raw)
+    ranked = _rank_by_key(_distinct_rows(typed_listing_rows(raw)))
     return ranked.where(F.col(_RANK) == 1).select(*LISTING_COLUMNS, "source_file", "delivered_at")
 
 
@@ -119,18 +145,34 @@ def fact_quarantine(raw: DataFrame) -> DataFrame:
     listing and date has a higher scrape_id. ``duplicate``: same scrape_id, and
     a copy or a later delivery of it was kept. Quarantined rows plus typed rows
     account for every raw row exactly once.
+
+    Computed on distinct rows with their copy counts: the winning row's copies
+    but one, and every copy of the other rows, are regenerated with
+    :func:`replicate`, so the result does not depend on row order and a huge
+    group of copies is spread over many tasks.
     """
-    ranked = ranked_listing_rows(raw)
+    typed = typed_listing_rows(raw).select(
+        "listing_id", "scrape_id", "scraped_date", "scraped_date_text", "source_file",
+        "delivered_at", *[c for c in _TIE_BREAK if c not in ("source_file", "delivered_at")],
+    )
+    ranked = _rank_by_key(_distinct_rows(typed, dated_only=False))
+    left_out = (
+        F.when(F.col("scraped_date").isNull(), F.col(_COPIES))
+        .when(F.col(_RANK) == 1, F.col(_COPIES) - 1)
+        .otherwise(F.col(_COPIES))
+    )
     reason = (
         F.when(F.col("scraped_date").isNull(), F.lit("bad_date"))
         .when(F.col("scrape_id") < F.col(_TOP_SCRAPE), F.lit("superseded"))
         .otherwise(F.lit("duplicate"))
     )
-    return ranked.where(F.col(_RANK).isNull() | (F.col(_RANK) > 1)).select(
+    rows = ranked.select(
         "listing_id",
         "scrape_id",
         "scraped_date_text",
         "source_file",
         "delivered_at",
         reason.alias("reason"),
-    )
+        left_out.alias("_left_out"),
+    ).where(F.col("_left_out") > 0)
+    return replicate(rows, "_left_out")

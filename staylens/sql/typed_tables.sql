@@ -40,7 +40,7 @@ ranked_rows AS (
     CASE WHEN scraped_date IS NOT NULL THEN row_number() OVER (
       PARTITION BY listing_id, scraped_date
       ORDER BY scrape_id DESC NULLS LAST, delivered_at DESC NULLS LAST, source_file DESC NULLS LAST,
-        host_id DESC NULLS LAST, host_name DESC NULLS LAST, host_since DESC NULLS LAST, host_is_superhost DESC NULLS LAST, host_neighbourhood DESC NULLS LAST, listing_neighbourhood DESC NULLS LAST, property_type DESC NULLS LAST, room_type DESC NULLS LAST, accommodates DESC NULLS LAST, price DESC NULLS LAST, has_availability DESC NULLS LAST, availability_30 DESC NULLS LAST, number_of_reviews DESC NULLS LAST, review_scores_rating DESC NULLS LAST, review_scores_accuracy DESC NULLS LAST, review_scores_cleanliness DESC NULLS LAST, review_scores_checkin DESC NULLS LAST, review_scores_communication DESC NULLS LAST, review_scores_value DESC NULLS LAST
+        host_id DESC NULLS LAST, host_name DESC NULLS LAST, host_since DESC NULLS LAST, host_is_superhost DESC NULLS LAST, host_neighbourhood DESC NULLS LAST, listing_neighbourhood DESC NULLS LAST, property_type DESC NULLS LAST, room_type DESC NULLS LAST, accommodates DESC NULLS LAST, price DESC NULLS LAST, has_availability DESC NULLS LAST, availability_30 DESC NULLS LAST, number_of_reviews DESC NULLS LAST, review_scores_rating DESC NULLS LAST, review_scores_accuracy DESC NULLS LAST, review_scores_cleanliness DESC NULLS LAST, review_scores_checkin DESC NULLS LAST, review_scores_communication DESC NULLS LAST, review_scores_value DESC NULLS LAST, scraped_date_text DESC NULLS LAST
     ) END AS scrape_rank,
     CASE WHEN scraped_date IS NOT NULL THEN max(scrape_id) OVER (
       PARTITION BY listing_id, scraped_date

@@ -119,3 +119,14 @@ def test_attributes_as_of_pick_one_version_per_listing(spark):
     facts = FX.silver_facts(raw_listings(spark, _rows(5)))
     view = H.attributes_as_of(H.listing_snapshot(facts), "2020-06-15")
     assert view.count() == view.select("listing_id").distinct().count()
+
+
+def test_a_huge_group_of_copies_keeps_one_row(spark):
+    # One row delivered 3,000 times over, beside an ordinary rescrape.
+    copies = [{"listing_id": "9", "scrape_id": "5"}] * 3000
+    others = [{"listing_id": "9", "scrape_id": "4"}, {"listing_id": "8", "scrape_id": "4"}]
+    raw = raw_listings(spark, copies + others).repartition(16)
+    kept = FX.silver_facts(raw)
+    assert sorted((r.listing_id, r.scrape_id) for r in kept.collect()) == [(8, 4), (9, 5)]
+    reasons = Counter(r.reason for r in FX.fact_quarantine(raw).collect())
+    assert reasons == {"duplicate": 2999, "superseded": 1}

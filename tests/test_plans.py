@@ -44,3 +44,13 @@ def test_reports_on_stored_typed_facts_read_only_needed_columns(spark, scratch_d
     read = plan[plan.index("ReadSchema") :].split("\n")[0]
     for unused in ("host_name", "review_scores_rating", "scrape_id", "source_file"):
         assert unused not in read
+
+
+def test_copies_collapse_map_side_before_the_ranking_shuffle(spark):
+    from staylens.operators.facts import silver_facts
+    from staylens.sources.tables import Inputs
+
+    plan = _plan(silver_facts(Inputs(spark, data_dir("sf0.001")).listing_scrapes))
+    window_at = plan.index("Window")
+    # A partial (map-side) and a final aggregate on every column sit below the window.
+    assert plan[window_at:].count("HashAggregate(keys=[listing_id") >= 2
