@@ -6,6 +6,10 @@
 depends on, and returns a lazy DataFrame; jobs whose purpose is to store a
 table write it under the session's shared folder (``spark.checkpoint.dir``)
 and return the stored table.
+
+Jobs over typed tables also accept ``typed=``: pass
+``Typed.from_warehouse(warehouse)`` to run a report over the typed tables a
+warehouse refresh already stored, instead of deriving them from raw rows.
 """
 
 from __future__ import annotations
@@ -37,6 +41,25 @@ class Typed:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.inputs = Inputs(spark, tables_dir)
 
+    @classmethod
+    def from_warehouse(cls, warehouse: W.Warehouse, run_id: str | None = None) -> "Typed":
+        """Typed tables read from a committed warehouse run instead of computed
+        from raw rows: how reports run once ``refresh_warehouse`` has built them."""
+        typed = cls.__new__(cls)
+        typed.inputs = None
+        def read(name: str) -> DataFrame:
+            return warehouse.read_derived(name, run_id)
+
+        typed.__dict__.update(
+            facts=read("silver_facts").drop("scrape_month"),
+            history=read("listing_snapshot"),
+            codes=read("silver_lga_codes"),
+            suburbs=read("silver_lga_suburbs"),
+            g01=read("silver_census_g01"),
+            g02=read("silver_census_g02"),
+        )
+        return typed
+
     @cached_property
     def facts(self) -> DataFrame:
         """Typed facts, stored once per job: most reports read them in several
@@ -111,244 +134,344 @@ def fact_cell_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.fact_cell_errors(Inputs(spark, tables_dir).listing_scrapes)
 
 
-def listing_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Typed(spark, tables_dir)
+def listing_snapshot(
+    spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
+) -> DataFrame:
+    t = typed or Typed(spark, tables_dir)
     wh = W.Warehouse.in_shared_dir(spark)
     return wh.write_derived(t.history, "listing_snapshot")
 
 
-def listing_asof_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Typed(spark, tables_dir)
+def listing_asof_snapshot(
+    spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
+) -> DataFrame:
+    t = typed or Typed(spark, tables_dir)
     return H.attach_valid_version(t.facts, t.history)
 
 
-def current_listing_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Typed(spark, tables_dir)
+def current_listing_attributes(
+    spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
+) -> DataFrame:
+    t = typed or Typed(spark, tables_dir)
     return H.current_listing_attributes(t.history, t.facts)
 
 
 def listing_attributes_as_of(
-    spark: SparkSession, tables_dir: str, as_of: date | str = "2021-01-01"
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: date | str = "2021-01-01",
+    typed: "Typed | None" = None,
 ) -> DataFrame:
-    return H.attributes_as_of(Typed(spark, tables_dir).history, as_of)
+    return H.attributes_as_of((typed or Typed(spark, tables_dir)).history, as_of)
 
 
-def listing_attribute_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return H.listing_attribute_changes(Typed(spark, tables_dir).history)
+def listing_attribute_changes(
+    spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
+) -> DataFrame:
+    return H.listing_attribute_changes((typed or Typed(spark, tables_dir)).history)
 
 
-def silver_lga_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Typed(spark, tables_dir).codes
+def silver_lga_codes(
+    spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
+) -> DataFrame:
+    return (typed or Typed(spark, tables_dir)).codes
 
 
-def silver_lga_suburbs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Typed(spark, tables_dir).suburbs
+def silver_lga_suburbs(
+    spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
+) -> DataFrame:
+    return (typed or Typed(spark, tables_dir)).suburbs
 
 
-def silver_census_g01(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Typed(spark, tables_dir).g01
+def silver_census_g01(
+    spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
+) -> DataFrame:
+    return (typed or Typed(spark, tables_dir)).g01
 
 
-def silver_census_g02(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Typed(spark, tables_dir).g02
+def silver_census_g02(
+    spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
+) -> DataFrame:
+    return (typed or Typed(spark, tables_dir)).g02
 
 
-def census_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Typed(spark, tables_dir).profile
+def census_profile(
+    spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
+) -> DataFrame:
+    return (typed or Typed(spark, tables_dir)).profile
 
 
-def lga_annual_mortgage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Typed(spark, tables_dir)
+def lga_annual_mortgage(
+    spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
+) -> DataFrame:
+    t = typed or Typed(spark, tables_dir)
     return D.lga_annual_mortgage(t.g02, t.codes)
 
 
-def census_code_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Typed(spark, tables_dir)
+def census_code_coverage(
+    spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
+) -> DataFrame:
+    t = typed or Typed(spark, tables_dir)
     return D.census_code_coverage(t.codes, t.g01, t.g02)
 
 
 # --- area attribution checks -------------------------------------------------
 
 
-def neighbourhood_lga_map(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Typed(spark, tables_dir)
+def neighbourhood_lga_map(
+    spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
+) -> DataFrame:
+    t = typed or Typed(spark, tables_dir)
     return A.neighbourhood_lga_map(t.facts, t.lookup, t.codes)
 
 
-def unmapped_neighbourhoods(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Typed(spark, tables_dir)
+def unmapped_neighbourhoods(
+    spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
+) -> DataFrame:
+    t = typed or Typed(spark, tables_dir)
     return A.unmapped_neighbourhoods(t.facts, t.suburbs, t.lookup)
 
 
-def ambiguous_suburbs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.ambiguous_suburbs(Typed(spark, tables_dir).suburbs)
+def ambiguous_suburbs(
+    spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
+) -> DataFrame:
+    return A.ambiguous_suburbs((typed or Typed(spark, tables_dir)).suburbs)
 
 
 # --- revenue -----------------------------------------------------------------
 
 
-def lga_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Typed(spark, tables_dir).lga_revenue
+def lga_revenue(
+    spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
+) -> DataFrame:
+    return (typed or Typed(spark, tables_dir)).lga_revenue
 
 
-def lga_revenue_intended(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Typed(spark, tables_dir).lga_revenue_intended
+def lga_revenue_intended(
+    spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
+) -> DataFrame:
+    return (typed or Typed(spark, tables_dir)).lga_revenue_intended
 
 
-def lga_revenue_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Typed(spark, tables_dir)
+def lga_revenue_rank(
+    spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
+) -> DataFrame:
+    t = typed or Typed(spark, tables_dir)
     return RV.lga_revenue_rank(t.lga_revenue_intended, t.codes)
 
 
-def lga_revenue_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Typed(spark, tables_dir)
+def lga_revenue_demographics(
+    spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
+) -> DataFrame:
+    t = typed or Typed(spark, tables_dir)
     return RV.lga_revenue_demographics(t.lga_revenue_intended, t.codes, t.g01, t.g02)
 
 
-def neighbourhood_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RV.neighbourhood_revenue(Typed(spark, tables_dir).facts)
+def neighbourhood_revenue(
+    spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
+) -> DataFrame:
+    return RV.neighbourhood_revenue((typed or Typed(spark, tables_dir)).facts)
 
 
-def neighbourhood_revenue_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Typed(spark, tables_dir)
+def neighbourhood_revenue_by_host(
+    spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
+) -> DataFrame:
+    t = typed or Typed(spark, tables_dir)
     return RV.neighbourhood_revenue_by_host(t.facts, t.history)
 
 
-def lga_month_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Typed(spark, tables_dir)
+def lga_month_revenue(
+    spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
+) -> DataFrame:
+    t = typed or Typed(spark, tables_dir)
     return RV.lga_month_revenue(t.facts, t.lookup)
 
 
-def approx_listings_by_lga_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Typed(spark, tables_dir)
+def approx_listings_by_lga_month(
+    spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
+) -> DataFrame:
+    t = typed or Typed(spark, tables_dir)
     return RV.approx_listings_by_lga_month(t.facts, t.lookup)
 
 
-def listing_month_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RV.listing_month_revenue(Typed(spark, tables_dir).facts)
+def listing_month_revenue(
+    spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
+) -> DataFrame:
+    return RV.listing_month_revenue((typed or Typed(spark, tables_dir)).facts)
 
 
-def lga_listing_type_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Typed(spark, tables_dir)
+def lga_listing_type_revenue(
+    spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
+) -> DataFrame:
+    t = typed or Typed(spark, tables_dir)
     return RV.lga_listing_type_revenue(t.facts, t.lookup)
 
 
-def host_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Typed(spark, tables_dir)
+def host_portfolio(
+    spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
+) -> DataFrame:
+    t = typed or Typed(spark, tables_dir)
     return RV.host_portfolio(t.facts, t.lookup)
 
 
-def top_hosts_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Typed(spark, tables_dir)
+def top_hosts_by_revenue(
+    spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
+) -> DataFrame:
+    t = typed or Typed(spark, tables_dir)
     return RV.top_hosts_by_revenue(RV.host_portfolio(t.facts, t.lookup))
 
 
 # --- reports -----------------------------------------------------------------
 
 
-def top_lga_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Typed(spark, tables_dir)
+def top_lga_demographics(
+    spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
+) -> DataFrame:
+    t = typed or Typed(spark, tables_dir)
     return R.lga_demographics_by_text(t.lga_revenue, t.profile, highest=True)
 
 
-def bottom_lga_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Typed(spark, tables_dir)
+def bottom_lga_demographics(
+    spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
+) -> DataFrame:
+    t = typed or Typed(spark, tables_dir)
     return R.lga_demographics_by_text(t.lga_revenue, t.profile, highest=False)
 
 
-def top_lga_demographics_intended(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Typed(spark, tables_dir)
+def top_lga_demographics_intended(
+    spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
+) -> DataFrame:
+    t = typed or Typed(spark, tables_dir)
     return R.lga_demographics_by_value(t.lga_revenue_intended, t.profile, highest=True)
 
 
-def bottom_lga_demographics_intended(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Typed(spark, tables_dir)
+def bottom_lga_demographics_intended(
+    spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
+) -> DataFrame:
+    t = typed or Typed(spark, tables_dir)
     return R.lga_demographics_by_value(t.lga_revenue_intended, t.profile, highest=False)
 
 
-def lga_revenue_vs_age(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Typed(spark, tables_dir)
+def lga_revenue_vs_age(
+    spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
+) -> DataFrame:
+    t = typed or Typed(spark, tables_dir)
     return R.lga_revenue_vs_age(t.facts, t.history, t.suburbs, t.codes, t.g02)
 
 
-def lga_revenue_vs_age_intended(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Typed(spark, tables_dir)
+def lga_revenue_vs_age_intended(
+    spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
+) -> DataFrame:
+    t = typed or Typed(spark, tables_dir)
     return R.lga_revenue_vs_age_intended(t.lga_revenue_intended, t.codes, t.g02)
 
 
-def best_listing_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Typed(spark, tables_dir)
+def best_listing_type(
+    spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
+) -> DataFrame:
+    t = typed or Typed(spark, tables_dir)
     return R.best_listing_type(t.facts, t.history)
 
 
-def best_listing_type_intended(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.best_listing_type_intended(Typed(spark, tables_dir).facts)
+def best_listing_type_intended(
+    spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
+) -> DataFrame:
+    return R.best_listing_type_intended((typed or Typed(spark, tables_dir)).facts)
 
 
-def best_listing_type_all_neighbourhoods(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.best_listing_type_all_neighbourhoods(Typed(spark, tables_dir).facts)
+def best_listing_type_all_neighbourhoods(
+    spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
+) -> DataFrame:
+    return R.best_listing_type_all_neighbourhoods((typed or Typed(spark, tables_dir)).facts)
 
 
-def host_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Typed(spark, tables_dir)
+def host_concentration(
+    spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
+) -> DataFrame:
+    t = typed or Typed(spark, tables_dir)
     return R.host_concentration(t.facts, t.history, t.lookup)
 
 
-def host_lga_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Typed(spark, tables_dir)
+def host_lga_spread(
+    spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
+) -> DataFrame:
+    t = typed or Typed(spark, tables_dir)
     return R.host_lga_spread(t.facts, t.lookup)
 
 
-def host_concentration_intended(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Typed(spark, tables_dir)
+def host_concentration_intended(
+    spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
+) -> DataFrame:
+    t = typed or Typed(spark, tables_dir)
     return R.host_concentration_intended(R.host_lga_spread(t.facts, t.lookup))
 
 
-def mortgage_cover_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Typed(spark, tables_dir)
+def mortgage_cover_by_host(
+    spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
+) -> DataFrame:
+    t = typed or Typed(spark, tables_dir)
     return R.mortgage_cover_by_host(t.facts, t.history, t.lookup, t.g02)
 
 
-def top_mortgage_cover_lga(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Typed(spark, tables_dir)
+def top_mortgage_cover_lga(
+    spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
+) -> DataFrame:
+    t = typed or Typed(spark, tables_dir)
     return R.top_mortgage_cover_lga(t.facts, t.history, t.lookup, t.g02)
 
 
-def mortgage_cover_by_host_intended(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Typed(spark, tables_dir).cover_by_host_intended
+def mortgage_cover_by_host_intended(
+    spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
+) -> DataFrame:
+    return (typed or Typed(spark, tables_dir)).cover_by_host_intended
 
 
-def mortgage_cover_by_lga(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.mortgage_cover_by_lga(Typed(spark, tables_dir).cover_by_host_intended)
+def mortgage_cover_by_lga(
+    spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
+) -> DataFrame:
+    return R.mortgage_cover_by_lga((typed or Typed(spark, tables_dir)).cover_by_host_intended)
 
 
-def top_mortgage_cover_lga_intended(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.top_mortgage_cover_lga_intended(Typed(spark, tables_dir).cover_by_host_intended)
+def top_mortgage_cover_lga_intended(
+    spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
+) -> DataFrame:
+    t = typed or Typed(spark, tables_dir)
+    return R.top_mortgage_cover_lga_intended(t.cover_by_host_intended)
 
 
 # --- marts -------------------------------------------------------------------
 
 
-def _stored_mart(spark: SparkSession, tables_dir: str, mart: str) -> DataFrame:
-    facts = Typed(spark, tables_dir).facts
+def _stored_mart(
+    spark: SparkSession, tables_dir: str, mart: str, typed: "Typed | None" = None
+) -> DataFrame:
+    facts = (typed or Typed(spark, tables_dir)).facts
     wh = W.Warehouse.in_shared_dir(spark)
     return wh.write_derived(MT.monthly_mart(facts, MT.MARTS[mart]), mart)
 
 
-def dm_listing_neighbourhood(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _stored_mart(spark, tables_dir, "dm_listing_neighbourhood")
+def dm_listing_neighbourhood(
+    spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
+) -> DataFrame:
+    return _stored_mart(spark, tables_dir, "dm_listing_neighbourhood", typed)
 
 
-def dm_property_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _stored_mart(spark, tables_dir, "dm_property_type")
+def dm_property_type(
+    spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
+) -> DataFrame:
+    return _stored_mart(spark, tables_dir, "dm_property_type", typed)
 
 
-def dm_host_neighbourhood(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _stored_mart(spark, tables_dir, "dm_host_neighbourhood")
+def dm_host_neighbourhood(
+    spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
+) -> DataFrame:
+    return _stored_mart(spark, tables_dir, "dm_host_neighbourhood", typed)
 
 
-def dm_listing_neighbourhood_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    facts = Typed(spark, tables_dir).facts
+def dm_listing_neighbourhood_approx(
+    spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
+) -> DataFrame:
+    facts = (typed or Typed(spark, tables_dir)).facts
     return MT.approximate_mart(facts, "listing_neighbourhood")
 
 
@@ -441,6 +564,8 @@ def snapshot_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFram
     batch_typed = FX.typed_listing_rows(batch).drop("scraped_date_text")
     merged = UP.merged_facts_of_touched(state_facts, batch_typed)
     return wh.write_derived(
-        H.merge_listing_history(stored, merged, batch_typed.where(F.col("scraped_date").isNotNull())),
+        H.merge_listing_history(
+            stored, merged, batch_typed.where(F.col("scraped_date").isNotNull())
+        ),
         "listing_snapshot",
     )

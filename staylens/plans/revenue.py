@@ -171,11 +171,11 @@ def lga_month_revenue(facts: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def approx_listings_by_lga_month(
-    facts: DataFrame, lookup: DataFrame, rsd: float = 0.01
+    facts: DataFrame, lookup: DataFrame, rsd: float = 0.02
 ) -> DataFrame:
     """Estimated distinct listings and hosts per area and month (HyperLogLog++).
 
-    ``rsd=0.01`` keeps about 95% of estimates within 2% of the exact count,
+    ``rsd=0.02`` keeps about 95% of estimates within 4% of the exact count,
     with a fixed-size sketch per group instead of a per-group distinct set.
     """
     rows = area_rows(facts, lookup).withColumn("month", M.scrape_month())
