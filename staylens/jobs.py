@@ -17,6 +17,7 @@ from __future__ import annotations
 from datetime import date
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,12 +116,14 @@ def silver_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     quarantine of left-out rows stored beside them."""
     raw = Inputs(spark, tables_dir).listing_scrapes
     wh = W.Warehouse.in_shared_dir(spark)
+    ranked = FX.ranked_rows(raw).persist(StorageLevel.MEMORY_AND_DISK)
     stored = wh.write_derived(
-        FX.silver_facts(raw).withColumn("scrape_month", M.scrape_month()),
+        FX.silver_from_ranked(ranked).withColumn("scrape_month", M.scrape_month()),
         "silver_facts",
         ["scrape_month"],
     )
-    wh.write_derived(FX.fact_quarantine(raw), "fact_quarantine")
+    wh.write_derived(FX.quarantine_from_ranked(ranked), "fact_quarantine")
+    ranked.unpersist()
     return stored.drop("scrape_month")
 
 

@@ -132,30 +132,25 @@ def keep_latest(typed: DataFrame) -> DataFrame:
     return ranked.where(F.col(_RANK) == 1).select(*LISTING_COLUMNS, "source_file", "delivered_at")
 
 
-def silver_facts(raw: DataFrame) -> DataFrame:
-    """One typed row per (listing_id, scraped_date), the latest scrape winning."""
-    ranked = _rank_by_key(_distinct_rows(typed_listing_rows(raw)))
-    return ranked.where(F.col(_RANK) == 1).select(*LISTING_COLUMNS, "source_file", "delivered_at")
+def ranked_rows(raw: DataFrame) -> DataFrame:
+    """Distinct typed rows with their copy counts, dated rows ranked within
+    their (listing_id, scraped_date). The common input of :func:`silver_facts`
+    and :func:`fact_quarantine`; persist it when both are written."""
+    distinct = _distinct_rows(typed_listing_rows(raw), dated_only=False)
+    dated = F.col("scraped_date").isNotNull()
+    undated = distinct.where(~dated).withColumn(_RANK, F.lit(None).cast("int")).withColumn(
+        _TOP_SCRAPE, F.lit(None).cast("bigint")
+    )
+    return _rank_by_key(distinct.where(dated)).unionByName(undated)
 
 
-def fact_quarantine(raw: DataFrame) -> DataFrame:
-    """Raw rows that :func:`silver_facts` leaves out, with the reason.
+def silver_from_ranked(ranked: DataFrame) -> DataFrame:
+    """The winning row of each (listing_id, scraped_date)."""
+    return ranked.where(F.col(_RANK) == 1).select(*LISTING_COLUMNS, "source_file", "delivered_at")
 
-    ``bad_date``: no parseable scrape date. ``superseded``: a row of the same
-    listing and date has a higher scrape_id. ``duplicate``: same scrape_id, and
-    a copy or a later delivery of it was kept. Quarantined rows plus typed rows
-    account for every raw row exactly once.
 
-    Computed on distinct rows with their copy counts: the winning row's copies
-    but one, and every copy of the other rows, are regenerated with
-    :func:`replicate`, so the result does not depend on row order and a huge
-    group of copies is spread over many tasks.
-    """
-    typed = typed_listing_rows(raw).select(
-        "listing_id", "scrape_id", "scraped_date", "scraped_date_text", "source_file",
-        "delivered_at", *[c for c in _TIE_BREAK if c not in ("source_file", "delivered_at")],
-    )
-    ranked = _rank_by_key(_distinct_rows(typed, dated_only=False))
+def quarantine_from_ranked(ranked: DataFrame) -> DataFrame:
+    """Every raw row not kept, with its reason (see :func:`fact_quarantine`)."""
     left_out = (
         F.when(F.col("scraped_date").isNull(), F.col(_COPIES))
         .when(F.col(_RANK) == 1, F.col(_COPIES) - 1)
@@ -176,3 +171,24 @@ def fact_quarantine(raw: DataFrame) -> DataFrame:
         left_out.alias("_left_out"),
     ).where(F.col("_left_out") > 0)
     return replicate(rows, "_left_out")
+
+
+def silver_facts(raw: DataFrame) -> DataFrame:
+    """One typed row per (listing_id, scraped_date), the latest scrape winning."""
+    return silver_from_ranked(_rank_by_key(_distinct_rows(typed_listing_rows(raw))))
+
+
+def fact_quarantine(raw: DataFrame) -> DataFrame:
+    """Raw rows that :func:`silver_facts` leaves out, with the reason.
+
+    ``bad_date``: no parseable scrape date. ``superseded``: a row of the same
+    listing and date has a higher scrape_id. ``duplicate``: same scrape_id, and
+    a copy or a later delivery of it was kept. Quarantined rows plus typed rows
+    account for every raw row exactly once.
+
+    Computed on distinct rows with their copy counts: the winning row's copies
+    but one, and every copy of the other rows, are regenerated with
+    :func:`replicate`, so the result does not depend on row order and a huge
+    group of copies is spread over many tasks.
+    """
+    return quarantine_from_ranked(ranked_rows(raw))

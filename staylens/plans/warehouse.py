@@ -23,6 +23,7 @@ import uuid
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -165,7 +166,10 @@ def refresh_warehouse(
 ) -> DataFrame:
     """Rebuild every derived table from the raw tables; return their row counts.
 
-    Typed facts are written partitioned by scrape month and then read back,
+    The ranked raw rows feed both the typed facts and the quarantine, so they
+    are persisted for the two writes (a lost executor's share is recomputed
+    from lineage). Typed facts are written partitioned by scrape month and then
+    read back,
     so the history and the marts start from the stored table instead of
     recomputing the parse and de-duplication (a lineage cut on shared storage).
     Any failure propagates to the caller before the run is committed.
@@ -177,12 +181,14 @@ def refresh_warehouse(
         counts.append((name, stored.count()))
         return stored
 
+    ranked = FX.ranked_rows(listing_raw).persist(StorageLevel.MEMORY_AND_DISK)
     facts = save(
-        FX.silver_facts(listing_raw).withColumn("scrape_month", M.scrape_month()),
+        FX.silver_from_ranked(ranked).withColumn("scrape_month", M.scrape_month()),
         "silver_facts",
         ["scrape_month"],
     ).drop("scrape_month")
-    save(FX.fact_quarantine(listing_raw), "fact_quarantine")
+    save(FX.quarantine_from_ranked(ranked), "fact_quarantine")
+    ranked.unpersist()
     save(H.listing_snapshot(facts), "listing_snapshot")
     save(D.silver_lga_codes(lga_code_raw), "silver_lga_codes")
     save(D.silver_lga_suburbs(lga_suburb_raw), "silver_lga_suburbs")
