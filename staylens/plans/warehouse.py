@@ -43,6 +43,8 @@ from staylens.schemas import (
 from staylens.sources import landing as L
 
 COMMIT_MARKER = "_committed"
+# Catalog database holding the bucketed derived tables.
+CATALOG_DATABASE = "staylens"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -115,15 +117,37 @@ class Warehouse:
         return f"{self.root}/derived/{run_id or self.run_id}"
 
     def write_derived(
-        self, df: DataFrame, table: str, partition_by: list[str] | None = None
+        self,
+        df: DataFrame,
+        table: str,
+        partition_by: list[str] | None = None,
+        bucket_by: str | None = None,
+        buckets: int | None = None,
     ) -> DataFrame:
-        """Write one derived table of this run and return it read back."""
+        """Write one derived table of this run and return it read back.
+
+        ``bucket_by`` stores the table hash-bucketed (and sorted) by that
+        column and registers it in the catalog, so later joins, windows and
+        aggregations on the column read co-partitioned buckets instead of
+        shuffling. ``buckets`` defaults to the session's shuffle partitions.
+        """
         path = f"{self.run_path()}/{table}"
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        return self.spark.read.parquet(path)
+        if bucket_by is None:
+            writer.parquet(path)
+            return self.spark.read.parquet(path)
+        count = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        name = self.catalog_name(table)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {CATALOG_DATABASE}")
+        writer.bucketBy(count, bucket_by).sortBy(bucket_by).option("path", path).saveAsTable(name)
+        return self.spark.table(name)
+
+    def catalog_name(self, table: str, run_id: str | None = None) -> str:
+        """Catalog name of a bucketed derived table of a run."""
+        run = (run_id or self.run_id).replace("-", "_")
+        return f"{CATALOG_DATABASE}.{table}_{run}"
 
     def commit_run(self) -> None:
         """Mark this run's derived tables as complete (written last)."""
@@ -138,7 +162,17 @@ class Warehouse:
         return markers.agg(F.max("run_id")).first()[0]
 
     def read_derived(self, table: str, run_id: str | None = None) -> DataFrame:
-        return self.spark.read.parquet(f"{self.run_path(run_id or self.latest_run())}/{table}")
+        """A derived table of a run (default: the latest committed one).
+
+        Bucketed tables are read through the catalog, which keeps their
+        bucketing; a session whose catalog does not know the table reads the
+        same files by path.
+        """
+        run = run_id or self.latest_run()
+        name = self.catalog_name(table, run)
+        if self.spark.catalog.tableExists(name):
+            return self.spark.table(name)
+        return self.spark.read.parquet(f"{self.run_path(run)}/{table}")
 
 
 # --- refresh ----------------------------------------------------------------
@@ -166,7 +200,10 @@ def refresh_warehouse(
 ) -> DataFrame:
     """Rebuild every derived table from the raw tables; return their row counts.
 
-    The ranked raw rows feed both the typed facts and the quarantine, so they
+    Typed facts and the listing history are stored bucketed by ``listing_id``:
+    the history window, per-listing totals and joins on listing then read
+    co-partitioned buckets. The ranked raw rows feed both the typed facts and
+    the quarantine, so they
     are persisted for the two writes (a lost executor's share is recomputed
     from lineage). Typed facts are written partitioned by scrape month and then
     read back,
@@ -176,8 +213,8 @@ def refresh_warehouse(
     """
     counts: list[tuple[str, int]] = []
 
-    def save(df: DataFrame, name: str, partition_by=None) -> DataFrame:
-        stored = warehouse.write_derived(df, name, partition_by)
+    def save(df: DataFrame, name: str, partition_by=None, bucket_by=None) -> DataFrame:
+        stored = warehouse.write_derived(df, name, partition_by, bucket_by)
         counts.append((name, stored.count()))
         return stored
 
@@ -186,10 +223,11 @@ def refresh_warehouse(
         FX.silver_from_ranked(ranked).withColumn("scrape_month", M.scrape_month()),
         "silver_facts",
         ["scrape_month"],
+        bucket_by="listing_id",
     ).drop("scrape_month")
     save(FX.quarantine_from_ranked(ranked), "fact_quarantine")
     ranked.unpersist()
-    save(H.listing_snapshot(facts), "listing_snapshot")
+    save(H.listing_snapshot(facts), "listing_snapshot", bucket_by="listing_id")
     save(D.silver_lga_codes(lga_code_raw), "silver_lga_codes")
     save(D.silver_lga_suburbs(lga_suburb_raw), "silver_lga_suburbs")
     save(D.silver_census_g01(census_g01_raw), "silver_census_g01")

@@ -53,3 +53,42 @@ def test_a_failing_step_stops_the_run_and_keeps_the_last_committed_tables(spark,
         load_and_refresh(Warehouse(spark, wh.root), dims, [broken])
     assert Warehouse(spark, wh.root).latest_run() == committed
     assert wh.read_derived("silver_facts").count() == 4
+
+
+REPORTS = [
+    "lga_revenue",
+    "top_lga_demographics",
+    "lga_revenue_vs_age",
+    "best_listing_type",
+    "host_concentration",
+    "mortgage_cover_by_host",
+    "top_mortgage_cover_lga",
+    "mortgage_cover_by_host_intended",
+    "listing_asof_snapshot",
+    "current_listing_attributes",
+    "host_portfolio",
+]
+
+
+def test_reports_over_the_stored_warehouse_equal_reports_from_raw_rows(spark, scratch_dir):
+    from collections import Counter
+
+    from conftest import data_dir
+    from staylens import jobs
+    from staylens.plans.warehouse import refresh_warehouse
+    from staylens.sources.tables import Inputs
+
+    tables = data_dir("sf0.001")
+    inputs = Inputs(spark, tables)
+    wh = Warehouse(spark, f"{scratch_dir}/warehouse")
+    refresh_warehouse(
+        wh, inputs.listing_scrapes, inputs.lga_codes, inputs.lga_suburbs,
+        inputs.census_g01, inputs.census_g02,
+    ).collect()
+    stored = jobs.Typed.from_warehouse(wh)
+    current = jobs.current_listing_attributes(spark, tables, typed=stored)
+    plan = current._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan and "Exchange hashpartitioning" not in plan
+    for name in REPORTS:
+        job = getattr(jobs, name)
+        assert Counter(job(spark, tables, typed=stored).collect()) == Counter(job(spark, tables).collect()), name
