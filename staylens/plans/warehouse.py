@@ -132,13 +132,18 @@ class Warehouse:
         shuffling. ``buckets`` defaults to the session's shuffle partitions.
         """
         path = f"{self.run_path()}/{table}"
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
         if bucket_by is None:
+            writer = df.write.mode("overwrite")
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
             writer.parquet(path)
             return self.spark.read.parquet(path)
         count = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        # One task per bucket, so each bucket is one file per partition value
+        # instead of one file per writing task.
+        writer = df.repartition(count, bucket_by).write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
         name = self.catalog_name(table)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {CATALOG_DATABASE}")
         writer.bucketBy(count, bucket_by).sortBy(bucket_by).option("path", path).saveAsTable(name)
