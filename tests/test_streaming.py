@@ -66,3 +66,29 @@ def test_streams_survive_restarts_with_late_and_repeated_files(spark, scratch_di
     assert Counter(SM.read_mart(spark, mart).collect()) == expected
     january = SM.read_mart(spark, mart).where(F.col("month") == dt.date(2021, 1, 1))
     assert {r.listing_neighbourhood: r.total_stays for r in january.collect()} == {"Alpha": 30, "Beta": 30}
+
+
+def test_a_replayed_micro_batch_changes_nothing(spark, scratch_dir):
+    from builders import raw_listings
+
+    batch = raw_listings(
+        spark,
+        [
+            {"listing_id": "1", "scraped_date": "2021-01-10"},
+            {"listing_id": "2", "scraped_date": "2021-01-11", "listing_neighbourhood": "Beta"},
+            {"listing_id": "2", "scraped_date": "2021-01-11", "listing_neighbourhood": "Beta"},
+        ],
+    )
+    raw_root = f"{scratch_dir}/raw"
+    write = SI._write_deliveries(raw_root)
+    write(batch, 0)
+    write(batch, 0)  # the same batch again, as after a crash before the checkpoint commit
+    assert spark.read.parquet(f"{raw_root}/{L.LISTING_RAW_TABLE}").count() == 3
+
+    mart_path = f"{scratch_dir}/mart"
+    refresh = SM._refresh_months(f"{scratch_dir}/mart-raw", mart_path)
+    refresh(batch, 0)
+    first = Counter(SM.read_mart(spark, mart_path).collect())
+    refresh(batch, 0)
+    assert Counter(SM.read_mart(spark, mart_path).collect()) == first
+    assert sum(r.distinct_listings for r in first) == 2
