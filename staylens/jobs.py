@@ -25,6 +25,7 @@ from staylens.operators import areas as A
 from staylens.operators import dimensions as D
 from staylens.operators import facts as FX
 from staylens.operators import history as H
+from staylens.plans import activity as AC
 from staylens.plans import marts as MT
 from staylens.plans import quality as Q
 from staylens.plans import reports as R
@@ -572,3 +573,19 @@ def snapshot_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFram
         ),
         "listing_snapshot",
     )
+
+
+# --- host and area activity -----------------------------------------------------
+
+
+def superhost_revenue_by_lga(
+    spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
+) -> DataFrame:
+    t = typed or Typed(spark, tables_dir)
+    return RV.superhost_revenue_by_lga(t.facts, t.lookup)
+
+
+def host_churn_by_month(
+    spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
+) -> DataFrame:
+    return AC.host_churn_by_month((typed or Typed(spark, tables_dir)).facts)

@@ -268,3 +268,26 @@ def top_hosts_by_revenue(portfolio: DataFrame, k: int = 10) -> DataFrame:
         "estimated_revenue",
     )
 
+
+
+def superhost_revenue_by_lga(facts: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Monthly revenue per area split by the host's superhost flag.
+
+    Shows whether superhosts earn more per active listing than other hosts in
+    the same area and month; an unknown flag is its own group.
+    """
+    rows = area_rows(facts, lookup).withColumn("month", M.scrape_month())
+    return _measured(
+        rows,
+        ["lga_code", "month", "host_is_superhost"],
+        [F.count_distinct("listing_id").alias("distinct_listings")],
+    ).select(
+        "lga_code",
+        "month",
+        "host_is_superhost",
+        "distinct_listings",
+        "active_listings",
+        "total_stays",
+        "estimated_revenue",
+        _RATIO,
+    )
