@@ -56,7 +56,8 @@ def parse_bool(col: Column) -> Column:
 def parse_integer(col: Column, sql_type: str = "int") -> Column:
     """Integer text (``4`` or ``4.0``) as ``sql_type``; overflow gives null."""
     text = strip_edges(col)
-    digits = F.regexp_extract(text, r"^([+-]?\d+)", 1)
+    # Once the text matches, everything before a point is the integer.
+    digits = F.substring_index(text, ".", 1)
     return F.when(text.rlike(_INTEGER), digits.try_cast(sql_type))
 
 
