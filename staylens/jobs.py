@@ -589,3 +589,9 @@ def host_churn_by_month(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
     return AC.host_churn_by_month((typed or Typed(spark, tables_dir)).facts)
+
+
+def review_score_revenue(
+    spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
+) -> DataFrame:
+    return RV.review_score_revenue((typed or Typed(spark, tables_dir)).facts)

@@ -291,3 +291,26 @@ def superhost_revenue_by_lga(facts: DataFrame, lookup: DataFrame) -> DataFrame:
         "estimated_revenue",
         _RATIO,
     )
+
+
+def review_score_revenue(facts: DataFrame) -> DataFrame:
+    """Revenue per active listing by guest rating band and room type.
+
+    The band is the rating's lower ten (a 96 falls in 90, a 100 in 100); scrapes
+    without a rating form their own band (null). Relates guest ratings to
+    bookings and earnings for each kind of room.
+    """
+    band = (F.floor(F.col("review_scores_rating") / 10) * 10).cast("int").alias("rating_band")
+    return _measured(
+        facts.withColumn("rating_band", band),
+        ["room_type", "rating_band"],
+        [F.count_distinct("listing_id").alias("distinct_listings")],
+    ).select(
+        "room_type",
+        "rating_band",
+        "distinct_listings",
+        "active_listings",
+        "total_stays",
+        "estimated_revenue",
+        _RATIO,
+    )
