@@ -170,22 +170,51 @@ def lga_month_revenue(facts: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def approx_listings_by_lga_month(
-    facts: DataFrame, lookup: DataFrame, rsd: float = 0.02
-) -> DataFrame:
-    """Estimated distinct listings and hosts per area and month (HyperLogLog++).
+def area_month_sketches(facts: DataFrame, lookup: DataFrame, lg_k: int = 12) -> DataFrame:
+    """Per area and month: exact attributed rows and mergeable HyperLogLog
+    sketches of the listings and hosts.
 
-    ``rsd=0.02`` keeps about 95% of estimates within 4% of the exact count,
-    with a fixed-size sketch per group instead of a per-group distinct set.
+    The sketches are small and fixed in size, can be stored, and union into
+    any coarser period (quarter, year, whole history) without rescanning the
+    scrapes; ``lg_k=12`` gives about 1.6% relative standard error.
     """
     rows = area_rows(facts, lookup).withColumn("month", M.scrape_month())
     return rows.groupBy("lga_code", "month").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("listing_id", rsd).alias("distinct_listings"),
-        F.approx_count_distinct("host_id", rsd).alias("distinct_hosts"),
+        F.hll_sketch_agg("listing_id", lg_k).alias("listing_sketch"),
+        F.hll_sketch_agg("host_id", lg_k).alias("host_sketch"),
     )
 
 
+def estimate_sketches(sketches: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows and estimated distinct listings and hosts from stored sketches."""
+    return sketches.select(
+        *keys,
+        "rows",
+        F.hll_sketch_estimate("listing_sketch").alias("distinct_listings"),
+        F.hll_sketch_estimate("host_sketch").alias("distinct_hosts"),
+    )
+
+
+def roll_up_sketches(sketches: DataFrame, period: str | None = "quarter") -> DataFrame:
+    """Union monthly area sketches into ``period`` ('quarter', 'year') per area,
+    or into one row per area for the whole history when ``period`` is None."""
+    keys = [F.col("lga_code")]
+    if period is not None:
+        keys.append(F.trunc("month", period).alias(period))
+    return sketches.groupBy(*keys).agg(
+        F.sum("rows").alias("rows"),
+        F.hll_union_agg("listing_sketch").alias("listing_sketch"),
+        F.hll_union_agg("host_sketch").alias("host_sketch"),
+    )
+
+
+def approx_listings_by_lga_month(facts: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Estimated distinct listings and hosts per area and month, with exact rows,
+    from the mergeable sketches of :func:`area_month_sketches`."""
+    return estimate_sketches(area_month_sketches(facts, lookup), ["lga_code", "month"])
+
+
 def listing_month_revenue(facts: DataFrame) -> DataFrame:
     """Per listing and month: scrapes, latest host, stays and revenue."""
     rows = facts.withColumn("month", M.scrape_month())

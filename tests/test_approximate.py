@@ -49,3 +49,24 @@ def test_approximate_area_counts_keep_exact_rows(spark):
     pairs = joined.select(F.col("a.distinct_listings").alias("al"), F.col("e.distinct_listings").alias("el"))
     assert _share_within(pairs, "al", "el") >= 0.95
     assert pairs.where("el > 0 AND al < 1").count() == 0
+
+
+def test_area_sketches_roll_up_to_the_whole_history(spark):
+    from staylens.plans.revenue import area_month_sketches, area_rows, estimate_sketches, roll_up_sketches
+
+    typed = jobs.Typed(spark, data_dir("sf0.01"))
+    sketches = area_month_sketches(typed.facts, typed.lookup)
+    overall = estimate_sketches(roll_up_sketches(sketches, None), ["lga_code"]).alias("a")
+    exact = (
+        area_rows(typed.facts, typed.lookup)
+        .groupBy("lga_code")
+        .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("listing_id").alias("el"))
+        .alias("e")
+    )
+    joined = overall.join(exact, "lga_code")
+    assert joined.count() == exact.count()
+    pairs = joined.select(F.col("a.distinct_listings").alias("al"), "el", F.col("a.rows").alias("ar"), F.col("e.rows").alias("er"))
+    assert _share_within(pairs, "al", "el") >= 0.95
+    assert pairs.where("ar <> er").count() == 0
+    quarters = roll_up_sketches(sketches, "quarter")
+    assert quarters.select("quarter").distinct().count() <= 5
