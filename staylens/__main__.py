@@ -47,13 +47,18 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--output", help="write the result here as Parquet instead of showing it")
 
     commands.add_parser("list", help="list the jobs")
+    parser.add_argument("--ui", action="store_true", help="start the Spark web UI (off by default)")
     args = parser.parse_args(argv)
 
     if args.command == "list":
         print("\n".join(job_names()))
         return 0
 
-    spark = SparkSession.builder.appName(f"staylens {args.command}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"staylens {args.command}")
+        .config("spark.ui.enabled", "true" if args.ui else "false")
+        .getOrCreate()
+    )
     if args.command == "load-and-refresh":
         counts = load_and_refresh(Warehouse(spark, args.warehouse), args.dimensions, args.listings)
         counts.show(100, truncate=False)
