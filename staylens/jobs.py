@@ -129,18 +129,21 @@ def silver_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fact_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw listing rows the typed table leaves out, with the reason, stored."""
     raw = Inputs(spark, tables_dir).listing_scrapes
     wh = W.Warehouse.in_shared_dir(spark)
     return wh.write_derived(FX.fact_quarantine(raw), "fact_quarantine")
 
 
 def fact_cell_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per typed column: cells that fail to parse, NaN cells, empty cells and an example."""
     return Q.fact_cell_errors(Inputs(spark, tables_dir).listing_scrapes)
 
 
 def listing_snapshot(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
+    """The versioned listing history, stored."""
     t = typed or Typed(spark, tables_dir)
     wh = W.Warehouse.in_shared_dir(spark)
     return wh.write_derived(t.history, "listing_snapshot")
@@ -149,6 +152,7 @@ def listing_snapshot(
 def listing_asof_snapshot(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
+    """Each typed scrape with the listing-history version valid on its date."""
     t = typed or Typed(spark, tables_dir)
     return H.attach_valid_version(t.facts, t.history)
 
@@ -156,6 +160,7 @@ def listing_asof_snapshot(
 def current_listing_attributes(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
+    """Each listing's current host, neighbourhood and types, with its last scrape date."""
     t = typed or Typed(spark, tables_dir)
     return H.current_listing_attributes(t.history, t.facts)
 
@@ -166,48 +171,56 @@ def listing_attributes_as_of(
     as_of: date | str = "2021-01-01",
     typed: "Typed | None" = None,
 ) -> DataFrame:
+    """Each listing's history version valid on ``as_of``."""
     return H.attributes_as_of((typed or Typed(spark, tables_dir)).history, as_of)
 
 
 def listing_attribute_changes(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
+    """Change log of listing hosts, neighbourhoods and types."""
     return H.listing_attribute_changes((typed or Typed(spark, tables_dir)).history)
 
 
 def silver_lga_codes(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
+    """Typed area codes and trimmed names."""
     return (typed or Typed(spark, tables_dir)).codes
 
 
 def silver_lga_suburbs(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
+    """Cleaned suburb-to-area map."""
     return (typed or Typed(spark, tables_dir)).suburbs
 
 
 def silver_census_g01(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
+    """Typed census person counts per area code."""
     return (typed or Typed(spark, tables_dir)).g01
 
 
 def silver_census_g02(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
+    """Typed census medians per area code."""
     return (typed or Typed(spark, tables_dir)).g02
 
 
 def census_profile(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
+    """Age bands, household size, median age and household income per census area."""
     return (typed or Typed(spark, tables_dir)).profile
 
 
 def lga_annual_mortgage(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
+    """Monthly and annual median mortgage repayment per area."""
     t = typed or Typed(spark, tables_dir)
     return D.lga_annual_mortgage(t.g02, t.codes)
 
@@ -215,6 +228,7 @@ def lga_annual_mortgage(
 def census_code_coverage(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
+    """Area codes missing from the code table or either census table."""
     t = typed or Typed(spark, tables_dir)
     return D.census_code_coverage(t.codes, t.g01, t.g02)
 
@@ -225,6 +239,7 @@ def census_code_coverage(
 def neighbourhood_lga_map(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
+    """Each neighbourhood spelling in the facts with the area codes it resolves to."""
     t = typed or Typed(spark, tables_dir)
     return A.neighbourhood_lga_map(t.facts, t.lookup, t.codes)
 
@@ -232,6 +247,7 @@ def neighbourhood_lga_map(
 def unmapped_neighbourhoods(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
+    """Neighbourhood spellings that resolve to no area, why, and the rows they lose."""
     t = typed or Typed(spark, tables_dir)
     return A.unmapped_neighbourhoods(t.facts, t.suburbs, t.lookup)
 
@@ -239,6 +255,7 @@ def unmapped_neighbourhoods(
 def ambiguous_suburbs(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
+    """Suburb names the map assigns to two or more areas, with those areas."""
     return A.ambiguous_suburbs((typed or Typed(spark, tables_dir)).suburbs)
 
 
@@ -248,18 +265,21 @@ def ambiguous_suburbs(
 def lga_revenue(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
+    """Revenue and revenue per active listing per area, as the original reports join."""
     return (typed or Typed(spark, tables_dir)).lga_revenue
 
 
 def lga_revenue_intended(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
+    """Revenue and revenue per active listing per area, each scrape counted once."""
     return (typed or Typed(spark, tables_dir)).lga_revenue_intended
 
 
 def lga_revenue_rank(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
+    """Areas ranked by revenue per active listing, ties sharing a rank."""
     t = typed or Typed(spark, tables_dir)
     return RV.lga_revenue_rank(t.lga_revenue_intended, t.codes)
 
@@ -267,6 +287,7 @@ def lga_revenue_rank(
 def lga_revenue_demographics(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
+    """Area revenue beside population, age, income, household size and mortgage."""
     t = typed or Typed(spark, tables_dir)
     return RV.lga_revenue_demographics(t.lga_revenue_intended, t.codes, t.g01, t.g02)
 
@@ -274,12 +295,14 @@ def lga_revenue_demographics(
 def neighbourhood_revenue(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
+    """Revenue and revenue per active listing per listing neighbourhood."""
     return RV.neighbourhood_revenue((typed or Typed(spark, tables_dir)).facts)
 
 
 def neighbourhood_revenue_by_host(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
+    """Revenue per neighbourhood crediting each host's revenue to all its neighbourhoods."""
     t = typed or Typed(spark, tables_dir)
     return RV.neighbourhood_revenue_by_host(t.facts, t.history)
 
@@ -287,6 +310,7 @@ def neighbourhood_revenue_by_host(
 def lga_month_revenue(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
+    """Monthly distinct listings, stays and revenue per area."""
     t = typed or Typed(spark, tables_dir)
     return RV.lga_month_revenue(t.facts, t.lookup)
 
@@ -294,6 +318,7 @@ def lga_month_revenue(
 def approx_listings_by_lga_month(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
+    """Estimated distinct listings and hosts per area and month, with exact row counts."""
     t = typed or Typed(spark, tables_dir)
     return RV.approx_listings_by_lga_month(t.facts, t.lookup)
 
@@ -301,12 +326,14 @@ def approx_listings_by_lga_month(
 def listing_month_revenue(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
+    """Per listing and month: scrapes, latest host, stays and revenue."""
     return RV.listing_month_revenue((typed or Typed(spark, tables_dir)).facts)
 
 
 def lga_listing_type_revenue(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
+    """Stays and revenue per area, property type and room type."""
     t = typed or Typed(spark, tables_dir)
     return RV.lga_listing_type_revenue(t.facts, t.lookup)
 
@@ -314,6 +341,7 @@ def lga_listing_type_revenue(
 def host_portfolio(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
+    """Per host: listings, areas, activity span, active rows and revenue."""
     t = typed or Typed(spark, tables_dir)
     return RV.host_portfolio(t.facts, t.lookup)
 
@@ -321,6 +349,7 @@ def host_portfolio(
 def top_hosts_by_revenue(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
+    """The ten hosts with the highest estimated revenue."""
     t = typed or Typed(spark, tables_dir)
     return RV.top_hosts_by_revenue(RV.host_portfolio(t.facts, t.lookup))
 
@@ -331,6 +360,8 @@ def top_hosts_by_revenue(
 def top_lga_demographics(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
+    """Census profile of the three top-ranked areas, ranked by money text as the original
+    report does."""
     t = typed or Typed(spark, tables_dir)
     return R.lga_demographics_by_text(t.lga_revenue, t.profile, highest=True)
 
@@ -338,6 +369,8 @@ def top_lga_demographics(
 def bottom_lga_demographics(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
+    """Census profile of the three lowest-ranked areas, ranked by money text as the original
+    report does."""
     t = typed or Typed(spark, tables_dir)
     return R.lga_demographics_by_text(t.lga_revenue, t.profile, highest=False)
 
@@ -345,6 +378,7 @@ def bottom_lga_demographics(
 def top_lga_demographics_intended(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
+    """Census profile of the three areas earning most per active listing."""
     t = typed or Typed(spark, tables_dir)
     return R.lga_demographics_by_value(t.lga_revenue_intended, t.profile, highest=True)
 
@@ -352,6 +386,7 @@ def top_lga_demographics_intended(
 def bottom_lga_demographics_intended(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
+    """Census profile of the three areas earning least per active listing."""
     t = typed or Typed(spark, tables_dir)
     return R.lga_demographics_by_value(t.lga_revenue_intended, t.profile, highest=False)
 
@@ -359,6 +394,8 @@ def bottom_lga_demographics_intended(
 def lga_revenue_vs_age(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
+    """Revenue per active listing per suburb-map area name beside median age, as the original
+    report computes it."""
     t = typed or Typed(spark, tables_dir)
     return R.lga_revenue_vs_age(t.facts, t.history, t.suburbs, t.codes, t.g02)
 
@@ -366,6 +403,7 @@ def lga_revenue_vs_age(
 def lga_revenue_vs_age_intended(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
+    """Revenue per active listing per area beside its median age."""
     t = typed or Typed(spark, tables_dir)
     return R.lga_revenue_vs_age_intended(t.lga_revenue_intended, t.codes, t.g02)
 
@@ -373,6 +411,8 @@ def lga_revenue_vs_age_intended(
 def best_listing_type(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
+    """Most-booked listing type and size in the top five neighbourhoods, as the original report
+    ranks and pairs them."""
     t = typed or Typed(spark, tables_dir)
     return R.best_listing_type(t.facts, t.history)
 
@@ -380,18 +420,24 @@ def best_listing_type(
 def best_listing_type_intended(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
+    """Most-booked listing type and size in the five neighbourhoods earning most per active
+    listing."""
     return R.best_listing_type_intended((typed or Typed(spark, tables_dir)).facts)
 
 
 def best_listing_type_all_neighbourhoods(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
+    """Most-booked listing type and size in every neighbourhood, beside its revenue per active
+    listing."""
     return R.best_listing_type_all_neighbourhoods((typed or Typed(spark, tables_dir)).facts)
 
 
 def host_concentration(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
+    """Single-area against multi-area hosts and their listings, as the original report pairs
+    them."""
     t = typed or Typed(spark, tables_dir)
     return R.host_concentration(t.facts, t.history, t.lookup)
 
@@ -399,6 +445,7 @@ def host_concentration(
 def host_lga_spread(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
+    """Per host: areas, listings across them, and whether it is a single-area host."""
     t = typed or Typed(spark, tables_dir)
     return R.host_lga_spread(t.facts, t.lookup)
 
@@ -406,6 +453,7 @@ def host_lga_spread(
 def host_concentration_intended(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
+    """Single-area against multi-area hosts, each scrape attributed by its own neighbourhood."""
     t = typed or Typed(spark, tables_dir)
     return R.host_concentration_intended(R.host_lga_spread(t.facts, t.lookup))
 
@@ -413,6 +461,8 @@ def host_concentration_intended(
 def mortgage_cover_by_host(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
+    """Whether once-joined listings' revenue covers a year of the area's median mortgage, as
+    the original report counts."""
     t = typed or Typed(spark, tables_dir)
     return R.mortgage_cover_by_host(t.facts, t.history, t.lookup, t.g02)
 
@@ -420,6 +470,7 @@ def mortgage_cover_by_host(
 def top_mortgage_cover_lga(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
+    """The area whose coverage text ranks first, as the original report ranks it."""
     t = typed or Typed(spark, tables_dir)
     return R.top_mortgage_cover_lga(t.facts, t.history, t.lookup, t.g02)
 
@@ -427,18 +478,22 @@ def top_mortgage_cover_lga(
 def mortgage_cover_by_host_intended(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
+    """Whether single-listing hosts' twelve-month revenue covers the area's annual median
+    mortgage."""
     return (typed or Typed(spark, tables_dir)).cover_by_host_intended
 
 
 def mortgage_cover_by_lga(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
+    """Per area: single-listing hosts, how many cover the mortgage, and the share."""
     return R.mortgage_cover_by_lga((typed or Typed(spark, tables_dir)).cover_by_host_intended)
 
 
 def top_mortgage_cover_lga_intended(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
+    """The area with the highest share of single-listing hosts covering the mortgage."""
     t = typed or Typed(spark, tables_dir)
     return R.top_mortgage_cover_lga_intended(t.cover_by_host_intended)
 
@@ -457,24 +512,28 @@ def _stored_mart(
 def dm_listing_neighbourhood(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
+    """Monthly mart per listing neighbourhood, stored."""
     return _stored_mart(spark, tables_dir, "dm_listing_neighbourhood", typed)
 
 
 def dm_property_type(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
+    """Monthly mart per property type, stored."""
     return _stored_mart(spark, tables_dir, "dm_property_type", typed)
 
 
 def dm_host_neighbourhood(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
+    """Monthly mart per host neighbourhood, stored."""
     return _stored_mart(spark, tables_dir, "dm_host_neighbourhood", typed)
 
 
 def dm_listing_neighbourhood_approx(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
+    """Monthly listing-neighbourhood mart with estimated distinct counts."""
     facts = (typed or Typed(spark, tables_dir)).facts
     return MT.approximate_mart(facts, "listing_neighbourhood")
 
@@ -483,18 +542,22 @@ def dm_listing_neighbourhood_approx(
 
 
 def duplicate_fact_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw listing rows delivered more than once, identical in every column."""
     return Q.duplicate_fact_rows(Inputs(spark, tables_dir).listing_scrapes)
 
 
 def same_day_rescrapes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings scraped more than once on a day and the scrape kept."""
     return Q.same_day_rescrapes(Inputs(spark, tables_dir).listing_scrapes)
 
 
 def delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file: scrape-date range and days until it landed."""
     return Q.delivery_lag(Inputs(spark, tables_dir).listing_scrapes)
 
 
 def delivery_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery: row count and whether it is loaded, loaded but not archived, or pending."""
     inputs = Inputs(spark, tables_dir)
     return Q.delivery_status(inputs.listing_scrapes, inputs.archived_files)
 
@@ -581,6 +644,7 @@ def snapshot_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFram
 def superhost_revenue_by_lga(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
+    """Monthly revenue per area split by the host's superhost flag."""
     t = typed or Typed(spark, tables_dir)
     return RV.superhost_revenue_by_lga(t.facts, t.lookup)
 
@@ -588,10 +652,12 @@ def superhost_revenue_by_lga(
 def host_churn_by_month(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
+    """Per month: active, new and departed hosts."""
     return AC.host_churn_by_month((typed or Typed(spark, tables_dir)).facts)
 
 
 def review_score_revenue(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
+    """Revenue per active listing by guest-rating band and room type."""
     return RV.review_score_revenue((typed or Typed(spark, tables_dir)).facts)
