@@ -46,3 +46,52 @@ def test_delivery_lag_counts_days_to_landing(spark):
         dt.date(2021, 1, 12),
         2,
     )
+
+
+def test_area_dimension_checks(spark):
+    from builders import census_g01, census_g02, lga_codes, lga_suburbs
+    from staylens.operators import areas as A
+    from staylens.operators import dimensions as D
+    from staylens.operators.facts import silver_facts
+
+    codes = D.silver_lga_codes(lga_codes(spark, [(100, " Area One "), (200, "Area Two")]))
+    suburbs = D.silver_lga_suburbs(
+        lga_suburbs(
+            spark,
+            [
+                ("Area One", "SHARED"),
+                ("AREA TWO", "Shared"),
+                ("Area One", "SHARED"),
+                ("Area Nine", "LOST"),
+                ("Area One", None),
+                ("Area Two", "ÉMU"),
+            ],
+        )
+    )
+    assert suburbs.count() == 4
+    ambiguous = A.ambiguous_suburbs(suburbs).collect()
+    assert [(r.suburb_key, r.lga_count, r.lga_names) for r in ambiguous] == [
+        ("shared", 2, ["area one", "area two"])
+    ]
+    g01 = D.silver_census_g01(census_g01(spark, [100, 300]))
+    g02 = D.silver_census_g02(census_g02(spark, [(100, 40, 1000), (200, 40, 1000)]))
+    coverage = {(r.lga_code, r.in_codes, r.in_g01, r.in_g02) for r in D.census_code_coverage(codes, g01, g02).collect()}
+    assert coverage == {(200, True, False, True), (300, False, True, False)}
+
+    lookup = A.area_lookup(suburbs, codes)
+    facts = silver_facts(
+        raw_listings(
+            spark,
+            [
+                {"listing_id": "1", "listing_neighbourhood": "Shared"},
+                {"listing_id": "2", "listing_neighbourhood": "Lost"},
+                {"listing_id": "3", "listing_neighbourhood": "Shared "},
+                {"listing_id": "4", "listing_neighbourhood": None},
+                {"listing_id": "5", "listing_neighbourhood": "émû"},
+            ],
+        )
+    )
+    unmapped = {(r.listing_neighbourhood, r.reason) for r in A.unmapped_neighbourhoods(facts, suburbs, lookup).collect()}
+    assert unmapped == {("Lost", "no_area"), ("Shared ", "no_suburb"), (None, "missing"), ("émû", "no_suburb")}
+    mapped = {(r.listing_neighbourhood, r.lga_code) for r in A.neighbourhood_lga_map(facts, lookup, codes).collect()}
+    assert ("Shared", 100) in mapped and ("Shared", 200) in mapped and ("Lost", None) in mapped
