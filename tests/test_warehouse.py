@@ -92,3 +92,17 @@ def test_reports_over_the_stored_warehouse_equal_reports_from_raw_rows(spark, sc
     for name in REPORTS:
         job = getattr(jobs, name)
         assert Counter(job(spark, tables, typed=stored).collect()) == Counter(job(spark, tables).collect()), name
+
+
+def test_stored_tables_read_by_path_when_the_catalog_lacks_them(spark, scratch_dir):
+    dims, listings = _stage(scratch_dir)
+    wh = Warehouse(spark, f"{scratch_dir}/warehouse")
+    load_and_refresh(wh, dims, [listings])
+    run = wh.latest_run()
+    name = wh.catalog_name("silver_facts", run)
+    before = wh.read_derived("silver_facts").count()
+    # The tables are external (stored at the run's path): dropping the catalog
+    # entry, as a new session without a shared catalog would see it, keeps the files.
+    spark.sql(f"DROP TABLE {name}")
+    assert not spark.catalog.tableExists(name)
+    assert Warehouse(spark, wh.root).read_derived("silver_facts").count() == before == 4
