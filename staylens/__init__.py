@@ -14,6 +14,9 @@ Layout:
 - ``plans``: the reports, marts, data-quality views and warehouse refresh.
 - ``streaming``: Structured Streaming ingest and mart maintenance.
 - ``jobs``: one function per query taking ``(spark, tables_dir)``.
+- ``sql``: DuckDB SQL stating what each query returns, used by the tests.
+
+``python -m staylens`` runs the scheduled load or any job from the command line.
 """
 
 __all__ = ["__version__"]
