@@ -101,3 +101,16 @@ def words(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> tuple[n
     last[borders - 1] = inside[borders - 1]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
     return starts, ends, np.searchsorted(starts, offsets)
+
+
+def hashed_words(texts: pd.Series, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every lower-case word of all texts, and how many words stand before each text."""
+    data, offsets = column_bytes(texts)
+    hashes, firsts, seen = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)], 0
+    for a, b in slices(offsets, 4 << 20):
+        part = LOWER[data[offsets[a] : offsets[b]]]
+        starts, ends, first = words(part, offsets[a : b + 1] - offsets[a], in_word)
+        hashes.append(span_hashes(part, starts, ends))
+        firsts.append(first[1:] + seen)
+        seen += len(starts)
+    return np.concatenate(hashes), np.concatenate(firsts)

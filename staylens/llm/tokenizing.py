@@ -24,7 +24,7 @@ from staylens.llm.byte_text import column_bytes, distinct, slices, span_hashes
 #: Pieces that a worker remembers; beyond it starts afresh.
 REMEMBERED_PIECES = 1_500_000
 #: Bytes of text that are split at a time.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 4 << 20
 
 _BYTES = np.arange(256)
 _VISIBLE = (_BYTES > 32) & (_BYTES < 127)
