@@ -8,7 +8,7 @@ of maximal total weight.
 
 How often clean text of a given length holds a passage beyond some total follows
 an extreme-value law. Its two parameters, and the final step to a probability, are
-fitted on training documents, each weighed by words learned from the other half.
+fitted on training documents, each weighed by words learned from all the others.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ PRIOR_DOCUMENTS = 100.0
 #: A weight is the estimate less so many standard errors.
 ERRORS_BELOW = 2.0
 #: Words below this weight are neutral.
-LEAST_WEIGHT = 1.5
+LEAST_WEIGHT = 1.2
 #: What a word without a weight takes from a passage.
 NEUTRAL_COST = 0.01
 STEM_LETTERS = (6, 5, 4)
@@ -143,10 +143,10 @@ class ToxicityModel:
 def _count_units(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         counts = Counter()
-        for text, half, toxic in zip(batch.text, batch.half, batch.toxic, strict=True):
-            counts.update((unit, half, toxic) for unit in units_of(words_of(text)))
+        for text, toxic in zip(batch.text, batch.toxic, strict=True):
+            counts.update((unit, toxic) for unit in units_of(words_of(text)))
         rows = [(*key, n) for key, n in counts.items()]
-        yield pd.DataFrame(rows, columns=["unit", "half", "toxic", "documents"])
+        yield pd.DataFrame(rows, columns=["unit", "toxic", "documents"])
 
 
 def _logistic_fit(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -163,7 +163,7 @@ def _logistic_fit(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 
 def training_documents(docs: DataFrame, labels: DataFrame, usable: Column) -> DataFrame:
-    """Texts with their label, each text once, in two halves; about 20,000 at most.
+    """Texts with their label, each text once; about 20,000 at most.
 
     ``usable`` is a condition on the labels' doc_id. Rows without a label or id
     are left out; a document labelled more than once is toxic if any label says so.
@@ -173,12 +173,7 @@ def training_documents(docs: DataFrame, labels: DataFrame, usable: Column) -> Da
     share = min(1.0, TRAINING_DOCUMENTS / max(marked.count(), 1))
     picked = marked.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003)
     texts = docs.select("doc_id", "text").where("text is not null")
-    return (
-        texts.join(F.broadcast(picked), "doc_id")
-        .groupBy("text")
-        .agg(F.max("toxic").alias("toxic"))
-        .withColumn("half", F.pmod(F.xxhash64("text"), F.lit(2)).cast("int"))
-    )
+    return texts.join(F.broadcast(picked), "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic"))
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, usable: Column) -> ToxicityModel:
@@ -188,46 +183,42 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, usable: Column) -> Toxici
     ones as its score (0 without any label).
     """
     train = stored(training_documents(docs, labels, usable), "toxicity-training")
-    sizes = {(r.half, r.toxic): r["count"] for r in train.groupBy("half", "toxic").count().collect()}
-    n_toxic, n_clean = (sum(n for (_, t), n in sizes.items() if t == kind) for kind in (1, 0))
+    sizes = {r.toxic: r["count"] for r in train.groupBy("toxic").count().collect()}
+    n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
     if not n_toxic or not n_clean:
         share = n_toxic / max(n_toxic + n_clean, 1)
         return ToxicityModel({}, 1.0, 1.0, math.log(max(share, 1e-9) / max(1 - share, 1e-9)), 0.0)
 
-    counted = train.mapInPandas(_count_units, "unit string, half int, toxic int, documents long")
-    group = lambda half, toxic: F.sum(  # a column of counts of one half and kind
-        F.when((F.col("half") == half) & (F.col("toxic") == toxic), F.col("documents")).otherwise(0)
-    ).cast("double")
-    halves = [(h, t) for h in (0, 1) for t in (1, 0)]
-    units = counted.groupBy("unit").agg(*(group(h, t).alias(f"n{h}{t}") for h, t in halves))
+    counted = train.mapInPandas(_count_units, "unit string, toxic int, documents long")
+    of_kind = [F.sum(F.when(F.col("toxic") == k, F.col("documents")).otherwise(0)) for k in (1, 0)]
+    units = counted.groupBy("unit").agg(of_kind[0].alias("toxic"), of_kind[1].alias("clean"))
 
-    def weights(n01: pd.Series, n00: pd.Series, n11: pd.Series, n10: pd.Series) -> pd.DataFrame:
-        size = lambda h, t: sizes.get((h, t), 0)
+    def weights(toxic: pd.Series, clean: pd.Series) -> pd.DataFrame:
+        fewer = (clean - 1).clip(0)
         return pd.DataFrame({
-            "both": word_weights(n01 + n11, n00 + n10, n_toxic, n_clean),
-            "first": word_weights(n01, n00, size(0, 1), size(0, 0)),
-            "second": word_weights(n11, n10, size(1, 1), size(1, 0)),
+            "all": word_weights(toxic, clean, n_toxic, n_clean),
+            "but_a_clean": word_weights(toxic, fewer, n_toxic, n_clean - 1),
+            "but_a_toxic": word_weights(toxic - 1, clean, n_toxic - 1, n_clean),
         })
 
-    of_units = F.pandas_udf(weights, "both double, first double, second double")
+    of_units = F.pandas_udf(weights, "all double, but_a_clean double, but_a_toxic double")
     best = (
-        units.where("n01 + n11 > 1")
-        .select("unit", of_units("n01", "n00", "n11", "n10").alias("w"))
+        units.where("toxic > 1")
+        .select("unit", of_units("toxic", "clean").alias("w"))
         .select("unit", "w.*")
-        .withColumn("top", F.greatest("both", "first", "second"))
-        .where(F.col("top") >= LEAST_WEIGHT)
-        .orderBy(F.desc("top"), "unit")
+        .where(F.col("but_a_clean") >= LEAST_WEIGHT)
+        .orderBy(F.desc("but_a_clean"), "unit")
         .limit(LEXICON_SIZE)
         .collect()
     )
     kept = lambda k: {r.unit: r[k] for r in best if r[k] >= LEAST_WEIGHT}
-    from_other_half = [kept("second"), kept("first")]
+    from_others = [kept("but_a_clean"), kept("but_a_toxic")]
 
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lexicons = [Weights(units) for units in from_other_half]
+        lexicons = [Weights(units) for units in from_others]
         for batch in batches:
             words = [words_of(text) for text in batch.text]
-            found = [passages(lexicons[h], w) for h, w in zip(batch.half, words, strict=True)]
+            found = [passages(lexicons[t], w) for t, w in zip(batch.toxic, words, strict=True)]
             totals = [[total for *_, total in f] for f in found]
             yield pd.DataFrame({"toxic": batch.toxic, "n": list(map(len, words)), "totals": totals})
 
@@ -235,7 +226,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, usable: Column) -> Toxici
     clean = held[held.toxic == 0]
     by_chance = np.concatenate([np.ones(1), *clean.totals])
     model = ToxicityModel(
-        kept("both"), len(by_chance) / (1 + clean.n.sum()), len(by_chance) / by_chance.sum(), 0, 1
+        kept("all"), len(by_chance) / (1 + clean.n.sum()), len(by_chance) / by_chance.sum(), 0, 1
     )
     evidence = [
         model.evidence([(0, 0, t) for t in totals], n)
