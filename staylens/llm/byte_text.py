@@ -7,6 +7,8 @@ words and hashed without a Python object per word.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -54,6 +56,13 @@ def column_bytes(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8), offsets
 
 
+def portions(texts: pd.Series, characters: int = 6_000_000) -> Iterator[slice]:
+    """Cut a batch of texts into rows of about so many characters, to bound what they take."""
+    lengths = texts.str.len().fillna(0).to_numpy(np.int64)
+    offsets = np.concatenate([[0], np.cumsum(lengths)])
+    return (slice(a, b) for a, b in slices(offsets, characters))
+
+
 def slices(offsets: np.ndarray, limit: int) -> list[tuple[int, int]]:
     """Cut a batch into runs of texts of about ``limit`` bytes, so that memory stays bounded."""
     cuts, start = [], 0

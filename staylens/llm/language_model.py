@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.llm.byte_text import IS_SPACE, distinct, hashed_words
+from staylens.llm.byte_text import IS_SPACE, distinct, hashed_words, portions
 from staylens.llm.elias_fano import EliasFano, encode, from_bytes, to_bytes
 from staylens.llm.frames import shared_folder, stored
 from staylens.llm.shared_files import read_file, write_file
@@ -31,6 +31,8 @@ from staylens.llm.shared_files import read_file, write_file
 END = np.uint64(1)
 DISCOUNT = 0.75
 LEAST_PAIR_COUNT = 2
+#: Text that a task counts at a time; more merges more repeats but takes more memory.
+COUNTED_CHARACTERS = 16_000_000
 #: One step of a stored logarithm (base 10); a byte reaches to 10**-8.
 LOG_STEP = 1 / 32
 
@@ -204,8 +206,9 @@ def learn_language_model(docs: DataFrame) -> LanguageModel:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            shares = list(_share_counts(tokens_of(batch.text)[0], file_bits))
-            yield pd.DataFrame(shares, columns=["part", "share"])
+            for rows in portions(batch.text, COUNTED_CHARACTERS):
+                shares = list(_share_counts(tokens_of(batch.text[rows])[0], file_bits))
+                yield pd.DataFrame(shares, columns=["part", "share"])
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
         data, tokens, words = build_trie([np.frombuffer(x, np.uint8) for x in rows.share])
@@ -228,7 +231,8 @@ def text_score(model: LanguageModel, text: str = "text") -> Column:
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         tries = {k: TrieFile(read_file(file)) for k, file in model.files.items()}
         for texts in batches:
-            yield model.score(tries, texts)
+            for rows in portions(texts):
+                yield model.score(tries, texts[rows])
 
     return F.pandas_udf(score, SCORES)(text)
 
