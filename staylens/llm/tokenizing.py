@@ -23,8 +23,10 @@ from staylens.llm.byte_text import column_bytes, distinct, slices, span_hashes
 
 #: Pieces that a worker remembers; beyond it starts afresh.
 REMEMBERED_PIECES = 1_500_000
+#: Pieces encoded in one call; the tokenizer's answer takes far more memory than the ids.
+PIECES_AT_A_TIME = 5_000
 #: Bytes of text that are split at a time.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _BYTES = np.arange(256)
 _VISIBLE = (_BYTES > 32) & (_BYTES < 127)
@@ -61,7 +63,9 @@ class PieceEncoder:
         return [np.array(x.ids, np.uint32) for x in found]
 
     def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
-        new = self.encode_whole(pieces)
+        new = []
+        for k in range(0, len(pieces), PIECES_AT_A_TIME):
+            new += self.encode_whole(pieces[k : k + PIECES_AT_A_TIME])
         count = np.fromiter(map(len, new), np.int64, len(new))
         where = len(self.ids) + np.cumsum(count) - count
         self.ids = np.concatenate([self.ids, *new])
