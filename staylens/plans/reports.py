@@ -257,7 +257,7 @@ def host_concentration(facts: DataFrame, history: DataFrame, lookup: DataFrame)
         .agg(F.count_distinct("listing_id").alias("n"))
     )
     per_host = per_area.groupBy("host_id").agg(
-        F.count_distinct("lga_code").alias("distinct_lgas"),
+        F.count("lga_code").alias("distinct_lgas"),
         F.sum("n").alias("total_listings"),
     )
     return per_host.groupBy(_label(F.col("distinct_lgas")).alias("lga_distribution")).agg(
@@ -354,7 +354,7 @@ def mortgage_cover_by_host(
         "estimated_revenue_12m",
         "annual_median_mortgage_repay",
         F.when(covers, F.lit("Yes")).otherwise(F.lit("No")).alias("can_cover_mortgage"),
-    ).orderBy("host_id")
+    ).orderBy(F.col("host_id").asc_nulls_last())
 
 
 def top_mortgage_cover_lga(

@@ -251,7 +251,7 @@ def load_and_refresh(
     dimension_landing: str,
     listing_folders: list[str],
     earlier_loads: DataFrame | None = None,
-    multi_line: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Load the dimension files, then new listing deliveries, then rebuild.
 
@@ -264,9 +264,13 @@ def load_and_refresh(
     """
     spark = warehouse.spark
     raw_root = warehouse.raw_path("").rstrip("/")
+    L.create_raw_tables(spark, raw_root)
     for file_name in L.DIMENSION_FILES:
         L.load_dimension_file(spark, dimension_landing, file_name, raw_root, multi_line)
-    landed = L.read_listing_files(spark, listing_folders, multi_line)
+    loaded = L.read_registry(spark, raw_root).select("source_file", "delivered_at")
+    if earlier_loads is not None:
+        loaded = loaded.union(earlier_loads.select(earlier_loads["file_name"], "delivered_at"))
+    landed = L.read_listing_files(spark, listing_folders, multi_line, loaded)
     if landed is not None:
         L.ingest_new_deliveries(spark, landed, raw_root, earlier_loads)
 

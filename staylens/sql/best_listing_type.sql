@@ -1,30 +1,26 @@
-, nb_host AS (
-  SELECT fs.listing_neighbourhood,
-    CAST(sum(CASE WHEN f.has_availability THEN (30 - f.availability_30) * f.price END) AS DECIMAL(38,2)) AS estimated_revenue,
-    count(CASE WHEN f.has_availability THEN 1 END) AS active_listings
-  FROM silver_facts f
-  JOIN listing_snapshot fs ON f.host_id = fs.host_id
-  GROUP BY fs.listing_neighbourhood
-), neighbourhood_revenue AS (
-  SELECT listing_neighbourhood, estimated_revenue, active_listings, CASE WHEN active_listings > 0 AND estimated_revenue IS NOT NULL THEN CAST(CAST(sign(estimated_revenue) * ((2 * abs(CAST(estimated_revenue * 100 AS HUGEINT)) + active_listings) // (2 * active_listings)) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(38,2)) END AS revenue_per_active_listing FROM nb_host
-)
-, top5 AS (
-  SELECT listing_neighbourhood, revenue_per_active_listing
-  FROM neighbourhood_revenue
-  ORDER BY revenue_per_active_listing DESC NULLS FIRST, listing_neighbourhood ASC NULLS LAST
+, credited AS (
+  SELECT place.listing_neighbourhood AS name,
+    CAST(100 * sum((30 - stay.availability_30) * stay.price) FILTER (stay.has_availability) AS HUGEINT) AS cents,
+    count(*) FILTER (stay.has_availability) AS active
+  FROM listing_snapshot place JOIN silver_facts stay USING (host_id)
+  GROUP BY name
+), best_five AS (
+  -- Cents per active row, rounded half up.
+  SELECT name,
+    CASE WHEN active > 0 THEN sign(cents) * ((2 * abs(cents) + active) // (2 * active)) END AS ratio
+  FROM credited
+  ORDER BY ratio DESC NULLS FIRST, name NULLS LAST
   LIMIT 5
-), stays AS (
-  SELECT fs.listing_neighbourhood, fs.property_type, fs.room_type, f.accommodates,
-    CAST(sum(30 - f.availability_30) AS BIGINT) AS total_stays, t.revenue_per_active_listing
-  FROM silver_facts f
-  JOIN listing_snapshot fs ON f.listing_id = fs.listing_id
-  JOIN top5 t ON fs.listing_neighbourhood = t.listing_neighbourhood
-  GROUP BY fs.listing_neighbourhood, fs.property_type, fs.room_type, f.accommodates, t.revenue_per_active_listing
-), ranked AS (
-  SELECT *, rank() OVER (PARTITION BY listing_neighbourhood ORDER BY total_stays DESC NULLS FIRST) AS stay_rank
-  FROM stays
 )
-SELECT listing_neighbourhood, property_type, room_type, accommodates, total_stays,
-  CASE WHEN revenue_per_active_listing IS NULL THEN NULL WHEN abs(revenue_per_active_listing) >= 1000000 THEN '$###,###.##' ELSE '$' || CASE WHEN revenue_per_active_listing < 0 THEN '-' ELSE '' END || CASE WHEN floor(abs(revenue_per_active_listing)) = 0 THEN '' ELSE format('{:,}', CAST(floor(abs(revenue_per_active_listing)) AS BIGINT)) END || '.' || lpad(CAST(CAST(round((abs(revenue_per_active_listing) - floor(abs(revenue_per_active_listing))) * 100) AS INTEGER) AS VARCHAR), 2, '0') END AS revenue_per_active_listing
-FROM ranked WHERE stay_rank = 1
-ORDER BY listing_neighbourhood
+SELECT name AS listing_neighbourhood, place.property_type, place.room_type, stay.accommodates,
+  CAST(sum(30 - stay.availability_30) AS BIGINT) AS total_stays,
+  CASE
+    WHEN abs(ratio) >= 100000000 THEN '$###,###.##'
+    ELSE '$' || if(ratio < 0, '-', '') || ltrim(format('{:,}', CAST(abs(ratio) // 100 AS BIGINT)), '0')
+      || printf('.%02d', CAST(abs(ratio) % 100 AS BIGINT))
+  END AS revenue_per_active_listing
+FROM best_five
+JOIN listing_snapshot place ON place.listing_neighbourhood = name
+JOIN silver_facts stay USING (listing_id)
+GROUP BY name, ratio, place.property_type, place.room_type, stay.accommodates
+QUALIFY rank() OVER (PARTITION BY name ORDER BY total_stays DESC NULLS FIRST) = 1

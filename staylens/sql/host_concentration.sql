@@ -1,14 +1,16 @@
-, host_listing_lga AS (
-  SELECT f.host_id, l.lga_code, count(DISTINCT f.listing_id) AS total_listings
-  FROM silver_facts f
-  JOIN listing_snapshot fs ON f.listing_id = fs.listing_id
-  JOIN silver_lga_suburbs s ON lower(fs.listing_neighbourhood) = lower(s.suburb_name)
-  JOIN silver_lga_codes l ON lower(s.lga_name) = lower(l.lga_name)
-  GROUP BY f.host_id, l.lga_code
-), per_host AS (
-  SELECT host_id, count(DISTINCT lga_code) AS distinct_lgas, sum(total_listings) AS total_listings
-  FROM host_listing_lga GROUP BY host_id
+, listing_areas AS (
+  SELECT DISTINCT place.listing_id, area.lga_code
+  FROM listing_snapshot place, silver_lga_suburbs suburb, silver_lga_codes area
+  WHERE lower(suburb.suburb_name) = lower(place.listing_neighbourhood)
+    AND lower(area.lga_name) = lower(suburb.lga_name)
+), owned AS (
+  SELECT DISTINCT host_id, listing_id, lga_code FROM silver_facts JOIN listing_areas USING (listing_id)
+), hosts AS (
+  SELECT host_id, count(*) AS listings, min(lga_code) < max(lga_code) AS spread FROM owned GROUP BY host_id
 )
-SELECT CASE WHEN distinct_lgas = 1 THEN 'same lga' ELSE 'multiple lgas' END AS lga_distribution,
-  count(host_id) AS host_count, CAST(sum(total_listings) AS BIGINT) AS total_listings
-FROM per_host GROUP BY 1
+SELECT
+  if(spread, 'multiple lgas', 'same lga') AS lga_distribution,
+  count(host_id) AS host_count,
+  CAST(sum(listings) AS BIGINT) AS total_listings
+FROM hosts
+GROUP BY spread

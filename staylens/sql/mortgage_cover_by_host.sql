@@ -1,17 +1,20 @@
-, single_listing_hosts AS (
-  SELECT f.host_id, f.listing_id,
-    CAST(sum(CASE WHEN f.has_availability THEN (30 - f.availability_30) * f.price END) AS DECIMAL(38,2)) AS estimated_revenue_12m,
-    l.lga_code, fs.listing_neighbourhood
-  FROM silver_facts f
-  JOIN listing_snapshot fs ON f.listing_id = fs.listing_id
-  JOIN silver_lga_suburbs s ON lower(fs.listing_neighbourhood) = lower(s.suburb_name)
-  JOIN silver_lga_codes l ON lower(s.lga_name) = lower(l.lga_name)
-  GROUP BY f.host_id, f.listing_id, l.lga_code, fs.listing_neighbourhood
-  HAVING count(f.listing_id) = 1
+, placed AS (
+  SELECT stay.host_id, stay.listing_id, place.listing_neighbourhood, area.lga_code,
+    CASE WHEN stay.has_availability THEN (30 - stay.availability_30) * stay.price END AS earned,
+    count(*) OVER (
+      PARTITION BY stay.host_id, stay.listing_id, area.lga_code, place.listing_neighbourhood
+    ) AS combinations
+  FROM listing_snapshot place
+  JOIN silver_facts stay USING (listing_id)
+  JOIN silver_lga_suburbs suburb ON lower(suburb.suburb_name) = lower(place.listing_neighbourhood)
+  JOIN silver_lga_codes area ON lower(area.lga_name) = lower(suburb.lga_name)
+), compared AS (
+  SELECT *, 12 * CAST(median_mortgage_repay_monthly AS BIGINT) AS repayment
+  FROM placed JOIN silver_census_g02 USING (lga_code)
+  WHERE combinations = 1
 )
-SELECT h.host_id, h.listing_id, h.listing_neighbourhood, h.estimated_revenue_12m,
-  CAST(g.median_mortgage_repay_monthly AS BIGINT) * 12 AS annual_median_mortgage_repay,
-  CASE WHEN h.estimated_revenue_12m >= CAST(g.median_mortgage_repay_monthly AS BIGINT) * 12 THEN 'Yes' ELSE 'No' END AS can_cover_mortgage
-FROM single_listing_hosts h
-JOIN silver_census_g02 g ON h.lga_code = g.lga_code
-ORDER BY h.host_id
+SELECT host_id, listing_id, listing_neighbourhood,
+  CAST(earned AS DECIMAL(38,2)) AS estimated_revenue_12m,
+  repayment AS annual_median_mortgage_repay,
+  if(coalesce(earned >= repayment, false), 'Yes', 'No') AS can_cover_mortgage
+FROM compared

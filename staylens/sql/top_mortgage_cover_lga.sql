@@ -1,22 +1,22 @@
-, single_listing_hosts AS (
-  SELECT f.host_id, f.listing_id,
-    CAST(sum(CASE WHEN f.has_availability THEN (30 - f.availability_30) * f.price END) AS DECIMAL(38,2)) AS estimated_revenue_12m,
-    l.lga_code
-  FROM silver_facts f
-  JOIN listing_snapshot fs ON f.listing_id = fs.listing_id
-  JOIN silver_lga_suburbs s ON lower(fs.listing_neighbourhood) = lower(s.suburb_name)
-  JOIN silver_lga_codes l ON lower(s.lga_name) = lower(l.lga_name)
-  GROUP BY f.host_id, f.listing_id, l.lga_code
-  HAVING count(f.listing_id) = 1
-), flagged AS (
-  SELECT h.lga_code, h.host_id,
-    CASE WHEN h.estimated_revenue_12m >= CAST(g.median_mortgage_repay_monthly AS BIGINT) * 12 THEN 1 ELSE 0 END AS flag
-  FROM single_listing_hosts h
-  JOIN silver_census_g02 g ON h.lga_code = g.lga_code
-), per_area AS (
-  SELECT lga_code, sum(flag) AS covering, count(host_id) AS hosts FROM flagged GROUP BY lga_code
+, placed AS (
+  SELECT stay.host_id, area.lga_code,
+    CASE WHEN stay.has_availability THEN (30 - stay.availability_30) * stay.price END AS earned,
+    count(*) OVER (PARTITION BY stay.host_id, stay.listing_id, area.lga_code) AS combinations
+  FROM listing_snapshot place
+  JOIN silver_facts stay USING (listing_id)
+  JOIN silver_lga_suburbs suburb ON lower(suburb.suburb_name) = lower(place.listing_neighbourhood)
+  JOIN silver_lga_codes area ON lower(area.lga_name) = lower(suburb.lga_name)
+), areas AS (
+  SELECT lga_code, count(host_id) AS hosts,
+    count(*) FILTER (earned >= 12 * CAST(median_mortgage_repay_monthly AS BIGINT)) AS covered
+  FROM placed JOIN silver_census_g02 USING (lga_code)
+  WHERE combinations = 1
+  GROUP BY lga_code
+), shares AS (
+  -- Hundredths of a percent, rounded half up.
+  SELECT lga_code, CASE WHEN hosts > 0 THEN (20000 * covered + hosts) // (2 * hosts) END AS share FROM areas
 )
-SELECT lga_code, CASE WHEN hosts > 0 THEN CAST(((20000 * CAST(covering AS HUGEINT) + hosts) // (2 * hosts)) // 100 AS VARCHAR) || '.' || lpad(CAST(((20000 * CAST(covering AS HUGEINT) + hosts) // (2 * hosts)) % 100 AS VARCHAR), 2, '0') || '%' END AS coverage_percentage
-FROM per_area
-ORDER BY coverage_percentage DESC NULLS FIRST, lga_code ASC
+SELECT lga_code, printf('%d.%02d%%', share // 100, share % 100) AS coverage_percentage
+FROM shares
+ORDER BY coverage_percentage DESC NULLS FIRST, lga_code
 LIMIT 1

@@ -36,6 +36,8 @@ def listing_file_stream(
         .option("header", True)
         .option("enforceSchema", False)
         .option("escape", '"')
+        .option("multiLine", True)
+        .option("maxFileAge", "36500d")  # a file may land with an old modification time
         .option("maxFilesPerTrigger", files_per_batch)
         .load(landing_glob)
     )
@@ -68,6 +70,7 @@ def start_listing_ingest(
 
     ``available_now`` consumes every landed file and stops (a scheduled
     catch-up run); otherwise the stream polls every ``processing_time``.
+    The stream reads each path once; see :func:`catch_up_listing_ingest`.
     """
     writer = (
         listing_file_stream(spark, landing_glob, files_per_batch)
@@ -80,3 +83,11 @@ def start_listing_ingest(
         else writer.trigger(processingTime=processing_time)
     )
     return writer.start()
+
+
+def catch_up_listing_ingest(
+    spark: SparkSession, landing_glob: str, raw_root: str, checkpoint: str, files_per_batch: int = 1
+) -> None:
+    """Ingest everything that has landed, newer copies at known paths included."""
+    start_listing_ingest(spark, landing_glob, raw_root, checkpoint, files_per_batch).awaitTermination()
+    L.load_missed_deliveries(spark, landing_glob, raw_root)

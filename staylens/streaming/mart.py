@@ -14,6 +14,7 @@ unfinished batch, which rewrites the same partitions.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -83,6 +84,32 @@ def start_neighbourhood_mart(
     return writer.start()
 
 
+def catch_up_neighbourhood_mart(
+    spark: SparkSession,
+    landing_glob: str,
+    raw_path: str,
+    mart_path: str,
+    checkpoint: str,
+    files_per_batch: int = 100,
+) -> None:
+    """Bring the mart up to date with everything that has landed.
+
+    The stream takes many files per batch, so a month is recomputed once for all
+    of them. It reads each path once; newer copies at known paths are found by
+    comparing the folder with the stored deliveries.
+    """
+    start_neighbourhood_mart(
+        spark, landing_glob, raw_path, mart_path, checkpoint, files_per_batch
+    ).awaitTermination()
+    try:
+        stored = spark.read.parquet(raw_path).select("source_file", "delivered_at").distinct()
+    except AnalysisException:
+        stored = None
+    missed = L.read_listing_files(spark, [landing_glob], loaded=stored)
+    if missed is not None:
+        _refresh_months(raw_path, mart_path)(missed, -1)
+
+
 def read_mart(spark: SparkSession, mart_path: str) -> DataFrame:
     """The maintained mart, with the columns of the batch-built mart."""
     return spark.read.parquet(mart_path).select(KEY, "month", *MART_MEASURES)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from test_ingest import _listing_csv, _write
 from staylens.operators.facts import silver_facts
 from staylens.plans.marts import monthly_mart
+from staylens.plans.warehouse import Warehouse, load_and_refresh
 from staylens.sources import landing as L
 from staylens.streaming import ingest as SI
 from staylens.streaming import mart as SM
@@ -92,3 +93,43 @@ def test_a_replayed_micro_batch_changes_nothing(spark, scratch_dir):
     refresh(batch, 0)
     assert Counter(SM.read_mart(spark, mart_path).collect()) == first
     assert sum(r.distinct_listings for r in first) == 2
+
+
+def test_catch_up_finds_old_files_and_newer_copies_at_known_paths(spark, scratch_dir):
+    landing, raw_root = f"{scratch_dir}/landing", f"{scratch_dir}/raw"
+    mart_raw, mart = f"{scratch_dir}/mart-raw", f"{scratch_dir}/mart"
+
+    def catch_up():
+        SI.catch_up_listing_ingest(spark, f"{landing}/*.csv", raw_root, f"{scratch_dir}/c1")
+        SM.catch_up_neighbourhood_mart(spark, f"{landing}/*.csv", mart_raw, mart, f"{scratch_dir}/c2")
+
+    _write(f"{landing}/march.csv", _delivery(3, range(4), "100", "1"), dt.datetime(2021, 3, 12))
+    catch_up()
+    # A month older than what the streams have read, and march.csv replaced.
+    _write(f"{landing}/january.csv", _delivery(1, range(4), "90", "2"), dt.datetime(2021, 2, 1))
+    _write(f"{landing}/march.csv", _delivery(3, range(2), "200", "3"), dt.datetime(2021, 3, 20))
+    catch_up()
+    catch_up()  # nothing new
+
+    raw = spark.read.parquet(f"{raw_root}/{L.LISTING_RAW_TABLE}")
+    assert Counter(r.source_file for r in raw.collect()) == {"march.csv": 6, "january.csv": 4}
+    expected = monthly_mart(silver_facts(raw), "listing_neighbourhood")
+    assert Counter(SM.read_mart(spark, mart).collect()) == Counter(expected.collect())
+
+
+def test_line_breaks_in_quotes_stay_in_the_text(spark, scratch_dir):
+    # A made-up host name with a line break.
+    row = {"listing_id": "1", "scraped_date": "2021-03-10", "host_name": "Ann\nLee"}
+    _write(f"{scratch_dir}/landing/a.csv", _listing_csv([row]), dt.datetime(2021, 3, 12))
+    folder = f"{scratch_dir}/landing"
+    SI.catch_up_listing_ingest(spark, f"{folder}/*.csv", f"{scratch_dir}/stream", f"{scratch_dir}/c")
+    streamed = spark.read.parquet(f"{scratch_dir}/stream/{L.LISTING_RAW_TABLE}")
+    loaded = L.load_listing_folders(spark, [folder], f"{scratch_dir}/batch")
+    assert [r.host_name for r in streamed.collect()] == ["Ann\nLee"]
+    assert [r.host_name for r in loaded.collect()] == ["Ann\nLee"]
+
+
+def test_scheduled_run_without_listing_files_succeeds(spark, scratch_dir):
+    warehouse = Warehouse(spark, f"{scratch_dir}/warehouse")
+    counts = load_and_refresh(warehouse, f"{scratch_dir}/none", [f"{scratch_dir}/none"])
+    assert {r.row_count for r in counts.collect()} == {0}
