@@ -14,12 +14,14 @@ table without it. Each candidate is checked on the full sets.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.llm.byte_text import IS_SPACE, hashed_words, mix
+from staylens.llm.byte_text import IS_SPACE, hashed_words, mix, portions
 from staylens.llm.frames import stored
 
 SHINGLE_WORDS = 5
@@ -52,8 +54,14 @@ def shingles(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     return out, starts
 
 
-def signatures(texts: pd.Series) -> pd.DataFrame:
+def signatures(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     """Size and digest of each text's set of runs, and its two collections of keys."""
+    for texts in batches:
+        for rows in portions(texts):
+            yield _signed(texts[rows])
+
+
+def _signed(texts: pd.Series) -> pd.DataFrame:
     runs, starts = shingles(texts)
     sizes, digests = np.zeros(len(texts), np.int64), np.zeros((2, len(texts)), np.uint64)
     for k in range(len(texts)):
@@ -96,8 +104,14 @@ def _candidates(distinct: DataFrame) -> DataFrame:
     return met.where(a != b).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
 
 
-def _are_near(one: pd.Series, other: pd.Series) -> pd.Series:
+def are_near(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
     """Whether two texts share enough of their runs of words."""
+    for one, other in batches:
+        for rows in portions(one):
+            yield _near(one[rows], other[rows])
+
+
+def _near(one: pd.Series, other: pd.Series) -> pd.Series:
     (a, a_starts), (b, b_starts) = shingles(one), shingles(other)
     near = []
     for k in range(len(one)):
@@ -154,10 +168,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     distinct = stored(distinct, "distinct-sets")
     pairs = stored(_candidates(distinct), "near-candidates")
     asked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    asked = asked.hint("merge")  # grows with the corpus, so it is never sent to all executors
     texts = stored(docs.join(asked, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "near-texts")
     one, other = texts.toDF("a", "one"), texts.toDF("b", "other")
     checked = pairs.join(one, "a").join(other, "b")
-    links = checked.where(F.pandas_udf(_are_near, "boolean")("one", "other")).select("a", "b")
+    links = checked.where(F.pandas_udf(are_near, "boolean")("one", "other")).select("a", "b")
 
     reached = distinct.select("digest", "id").join(components(stored(links, "links")), "id", "left")
     reached = reached.select("digest", F.coalesce("component", "id").alias("component"))
