@@ -264,7 +264,6 @@ def load_and_refresh(
     """
     spark = warehouse.spark
     raw_root = warehouse.raw_path("").rstrip("/")
-    L.create_raw_tables(spark, raw_root)
     for file_name in L.DIMENSION_FILES:
         L.load_dimension_file(spark, dimension_landing, file_name, raw_root, multi_line)
     loaded = L.read_registry(spark, raw_root).select("source_file", "delivered_at")
@@ -280,7 +279,10 @@ def load_and_refresh(
         except AnalysisException:
             return spark.createDataFrame([], ", ".join(f"`{c}` string" for c in columns))
 
-    listing = warehouse.read_raw(L.LISTING_RAW_TABLE).select(*RAW_LISTING_COLUMNS)
+    try:
+        listing = warehouse.read_raw(L.LISTING_RAW_TABLE).select(*RAW_LISTING_COLUMNS)
+    except AnalysisException:  # no listing file has landed yet
+        listing = spark.createDataFrame([], L.RAW_LISTING_SCHEMA)
     dims = {
         "lga_code_raw": raw("lga_code_raw", LGA_CODE_COLUMNS),
         "lga_suburb_raw": raw("lga_suburb_raw", LGA_SUBURB_COLUMNS),
