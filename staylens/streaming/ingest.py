@@ -16,7 +16,6 @@ dimension files are loaded by the batch loaders.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -37,15 +36,12 @@ def listing_file_stream(
         .option("enforceSchema", False)
         .option("escape", '"')
         .option("multiLine", True)
+        .option("nullValue", L.NULL_TEXT)
         .option("maxFileAge", "36500d")  # a file may land with an old modification time
         .option("maxFilesPerTrigger", files_per_batch)
         .load(landing_glob)
     )
-    return stream.select(
-        *LISTING_COLUMNS,
-        F.col("_metadata.file_name").alias("source_file"),
-        F.col("_metadata.file_modification_time").alias("delivered_at"),
-    )
+    return stream.select(*LISTING_COLUMNS, *L.delivery_identity())
 
 
 def _write_deliveries(raw_root: str):
