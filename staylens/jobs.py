@@ -17,7 +17,6 @@ from __future__ import annotations
 from datetime import date
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,14 +116,12 @@ def silver_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     quarantine of left-out rows stored beside them."""
     raw = Inputs(spark, tables_dir).listing_scrapes
     wh = W.Warehouse.in_shared_dir(spark)
-    ranked = FX.ranked_rows(raw).persist(StorageLevel.MEMORY_AND_DISK)
     stored = wh.write_derived(
-        FX.silver_from_ranked(ranked).withColumn("scrape_month", M.scrape_month()),
+        FX.silver_facts(raw).withColumn("scrape_month", M.scrape_month()),
         "silver_facts",
         ["scrape_month"],
     )
-    wh.write_derived(FX.quarantine_from_ranked(ranked), "fact_quarantine")
-    ranked.unpersist()
+    wh.write_derived(FX.fact_quarantine(raw), "fact_quarantine")
     return stored.drop("scrape_month")
 
 
@@ -623,19 +620,14 @@ def silver_facts_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def snapshot_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extend a stored listing history (built from committed deliveries) with the
-    deliveries not yet committed, rebuilding only the listings they touch."""
+    deliveries not yet committed; returns the stored history after the merge."""
     committed, batch = _split_by_registry(spark, tables_dir)
     wh = W.Warehouse.in_shared_dir(spark)
     state_facts = wh.write_derived(FX.silver_facts(committed), "silver_facts_committed")
-    stored = wh.write_derived(H.listing_snapshot(state_facts), "listing_snapshot_committed")
-    batch_typed = FX.typed_listing_rows(batch).drop("scraped_date_text")
-    merged = UP.merged_facts_of_touched(state_facts, batch_typed)
-    return wh.write_derived(
-        H.merge_listing_history(
-            stored, merged, batch_typed.where(F.col("scraped_date").isNotNull())
-        ),
-        "listing_snapshot",
-    )
+    table = f"{wh.root}/listing_history"
+    UP.store_history(H.listing_snapshot(state_facts), table)
+    UP.merge_into_history(spark, table, state_facts, batch, staging=f"{wh.root}/staging")
+    return spark.read.parquet(table).drop(UP.LISTING_PART)
 
 
 # --- host and area activity -----------------------------------------------------

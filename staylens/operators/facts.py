@@ -7,12 +7,11 @@ delivered_at, then the greatest source_file. Rows without a parseable date and
 rows that lose are not dropped silently: :func:`fact_quarantine` lists them
 with the reason.
 
-Exact copies are collapsed first by an aggregation on every column, which
-partial (map-side) aggregation applies inside each input split, so a huge
-group of copies never reaches one task. The remaining distinct rows are
-ranked per (listing_id, scraped_date); that key holds a handful of rescrapes
-and re-deliveries, so the window is never skewed, even when one host owns a
-large share of listings.
+The typed table is one aggregation: the greatest row per (listing_id,
+scraped_date) in order of precedence. Partial (map-side) aggregation keeps one
+row per key and input split, so rows are shuffled once and a huge group of copies
+never reaches one task. The quarantine has a pass of its own: it counts copies by
+an aggregation on every column and ranks the distinct rows that remain.
 """
 
 from __future__ import annotations
@@ -91,7 +90,7 @@ def _rank_by_key(typed: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_rows(typed: DataFrame, dated_only: bool = True) -> DataFrame:
+def _distinct_rows(typed: DataFrame) -> DataFrame:
     """Typed rows with exact copies collapsed, and ``_copies`` counting them.
 
     A group of copies can be very large (a file delivered many times, or a
@@ -99,8 +98,7 @@ def _distinct_rows(typed: DataFrame, dated_only: bool = True) -> DataFrame:
     aggregation collapse copies within each input split before the shuffle,
     so no task ever receives a whole group of copies.
     """
-    rows = typed.where(F.col("scraped_date").isNotNull()) if dated_only else typed
-    return rows.groupBy(*typed.columns).agg(F.count(F.lit(1)).alias(_COPIES))
+    return typed.groupBy(*typed.columns).agg(F.count(F.lit(1)).alias(_COPIES))
 
 
 def replicate(df: DataFrame, count_col: str, chunk: int = 65536) -> DataFrame:
@@ -128,15 +126,19 @@ def keep_latest(typed: DataFrame) -> DataFrame:
     Merging new typed rows into a stored typed table is ``keep_latest`` over
     both, which is why replaying the same rows changes nothing.
     """
-    ranked = _rank_by_key(_distinct_rows(typed))
-    return ranked.where(F.col(_RANK) == 1).select(*LISTING_COLUMNS, "source_file", "delivered_at")
+    order = [c for c in _PRECEDENCE + _TIE_BREAK + _TEXT_TIE_BREAK if c in typed.columns]
+    latest = (
+        typed.where(F.col("scraped_date").isNotNull())
+        .groupBy(*_KEYS)
+        .agg(F.max(F.struct(*order)).alias("latest"))
+    )
+    return latest.select(*_KEYS, "latest.*").select(*LISTING_COLUMNS, "source_file", "delivered_at")
 
 
 def ranked_rows(raw: DataFrame) -> DataFrame:
     """Distinct typed rows with their copy counts, dated rows ranked within
-    their (listing_id, scraped_date). The common input of :func:`silver_facts`
-    and :func:`fact_quarantine`; persist it when both are written."""
-    distinct = _distinct_rows(typed_listing_rows(raw), dated_only=False)
+    their (listing_id, scraped_date)."""
+    distinct = _distinct_rows(typed_listing_rows(raw))
     dated = F.col("scraped_date").isNotNull()
     undated = distinct.where(~dated).withColumn(_RANK, F.lit(None).cast("int")).withColumn(
         _TOP_SCRAPE, F.lit(None).cast("bigint")
@@ -144,13 +146,25 @@ def ranked_rows(raw: DataFrame) -> DataFrame:
     return _rank_by_key(distinct.where(dated)).unionByName(undated)
 
 
-def silver_from_ranked(ranked: DataFrame) -> DataFrame:
-    """The winning row of each (listing_id, scraped_date)."""
-    return ranked.where(F.col(_RANK) == 1).select(*LISTING_COLUMNS, "source_file", "delivered_at")
+def silver_facts(raw: DataFrame) -> DataFrame:
+    """One typed row per (listing_id, scraped_date), the latest scrape winning."""
+    return keep_latest(typed_listing_rows(raw))
 
 
-def quarantine_from_ranked(ranked: DataFrame) -> DataFrame:
-    """Every raw row not kept, with its reason (see :func:`fact_quarantine`)."""
+def fact_quarantine(raw: DataFrame) -> DataFrame:
+    """Raw rows that :func:`silver_facts` leaves out, with the reason.
+
+    ``bad_date``: no parseable scrape date. ``superseded``: a row of the same
+    listing and date has a higher scrape_id. ``duplicate``: same scrape_id, and
+    a copy or a later delivery of it was kept. Quarantined rows plus typed rows
+    account for every raw row exactly once.
+
+    Computed on distinct rows with their copy counts: the winning row's copies
+    but one, and every copy of the other rows, are regenerated with
+    :func:`replicate`, so the result does not depend on row order and a huge
+    group of copies is spread over many tasks.
+    """
+    ranked = ranked_rows(raw)
     left_out = (
         F.when(F.col("scraped_date").isNull(), F.col(_COPIES))
         .when(F.col(_RANK) == 1, F.col(_COPIES) - 1)
@@ -171,24 +185,3 @@ def quarantine_from_ranked(ranked: DataFrame) -> DataFrame:
         left_out.alias("_left_out"),
     ).where(F.col("_left_out") > 0)
     return replicate(rows, "_left_out")
-
-
-def silver_facts(raw: DataFrame) -> DataFrame:
-    """One typed row per (listing_id, scraped_date), the latest scrape winning."""
-    return silver_from_ranked(_rank_by_key(_distinct_rows(typed_listing_rows(raw))))
-
-
-def fact_quarantine(raw: DataFrame) -> DataFrame:
-    """Raw rows that :func:`silver_facts` leaves out, with the reason.
-
-    ``bad_date``: no parseable scrape date. ``superseded``: a row of the same
-    listing and date has a higher scrape_id. ``duplicate``: same scrape_id, and
-    a copy or a later delivery of it was kept. Quarantined rows plus typed rows
-    account for every raw row exactly once.
-
-    Computed on distinct rows with their copy counts: the winning row's copies
-    but one, and every copy of the other rows, are regenerated with
-    :func:`replicate`, so the result does not depend on row order and a huge
-    group of copies is spread over many tasks.
-    """
-    return quarantine_from_ranked(ranked_rows(raw))

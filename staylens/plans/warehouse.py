@@ -23,7 +23,6 @@ import uuid
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -207,11 +206,8 @@ def refresh_warehouse(
 
     Typed facts and the listing history are stored bucketed by ``listing_id``:
     the history window, per-listing totals and joins on listing then read
-    co-partitioned buckets. The ranked raw rows feed both the typed facts and
-    the quarantine, so they
-    are persisted for the two writes (a lost executor's share is recomputed
-    from lineage). Typed facts are written partitioned by scrape month and then
-    read back,
+    co-partitioned buckets. Typed facts are written partitioned by scrape month and
+    then read back,
     so the history and the marts start from the stored table instead of
     recomputing the parse and de-duplication (a lineage cut on shared storage).
     Any failure propagates to the caller before the run is committed.
@@ -223,15 +219,13 @@ def refresh_warehouse(
         counts.append((name, stored.count()))
         return stored
 
-    ranked = FX.ranked_rows(listing_raw).persist(StorageLevel.MEMORY_AND_DISK)
     facts = save(
-        FX.silver_from_ranked(ranked).withColumn("scrape_month", M.scrape_month()),
+        FX.silver_facts(listing_raw).withColumn("scrape_month", M.scrape_month()),
         "silver_facts",
         ["scrape_month"],
         bucket_by="listing_id",
     ).drop("scrape_month")
-    save(FX.quarantine_from_ranked(ranked), "fact_quarantine")
-    ranked.unpersist()
+    save(FX.fact_quarantine(listing_raw), "fact_quarantine")
     save(H.listing_snapshot(facts), "listing_snapshot", bucket_by="listing_id")
     save(D.silver_lga_codes(lga_code_raw), "silver_lga_codes")
     save(D.silver_lga_suburbs(lga_suburb_raw), "silver_lga_suburbs")

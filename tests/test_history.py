@@ -5,12 +5,14 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from builders import raw_listings
 from conftest import data_dir
 from staylens.operators import facts as FX
 from staylens.operators import history as H
+from staylens.operators import upsert as UP
 from staylens.operators.upsert import merged_facts_of_touched, upsert_typed_facts
 from staylens.functions import measures as M
 from staylens.sources.tables import Inputs
@@ -110,6 +112,43 @@ def test_upsert_rewrites_touched_months_and_is_idempotent(spark, scratch_dir):
     assert Counter(spark.read.parquet(table).drop("scrape_month").collect()) == expected
 
 
+def _stop_halfway(spark, table, staging, run, partition):
+    """Stands for a run that ends when each partition has lost some of its rows."""
+    staged = spark.read.parquet(f"{staging}/{run}").dropDuplicates([partition])
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        partition
+    ).parquet(table)
+    raise RuntimeError("stopped")
+
+
+def test_merges_stopped_midway_are_completed_by_the_next_run(spark, scratch_dir, monkeypatch):
+    raw = raw_listings(spark, _rows(11))
+    late = F.col("scraped_date") > "2020-07"
+    old, batch = raw.where(~late), raw.where(late).union(raw.where("listing_id = 2"))
+    facts, history = f"{scratch_dir}/facts", f"{scratch_dir}/history"
+    state = FX.silver_facts(old)
+    state.withColumn(UP.MONTH, M.scrape_month()).write.partitionBy(UP.MONTH).parquet(facts)
+    UP.store_history(H.listing_snapshot(state), history)
+
+    def merge():
+        upsert_typed_facts(spark, facts, batch, f"{scratch_dir}/s1")
+
+    def merge_history():
+        UP.merge_into_history(spark, history, state, batch, f"{scratch_dir}/s2")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(UP, "_replace", _stop_halfway)
+        for stopped in (merge, merge_history):
+            with pytest.raises(RuntimeError, match="stopped"):
+                stopped()
+    merge()
+    merge_history()
+    full = FX.silver_facts(raw)
+    assert Counter(spark.read.parquet(facts).drop(UP.MONTH).collect()) == Counter(full.collect())
+    stored = spark.read.parquet(history).drop(UP.LISTING_PART)
+    assert Counter(stored.collect()) == Counter(H.listing_snapshot(full).collect())
+
+
 def test_quarantine_and_typed_rows_account_for_every_raw_row(spark):
     raw = Inputs(spark, data_dir("sf0.001")).listing_scrapes
     assert FX.silver_facts(raw).count() + FX.fact_quarantine(raw).count() == raw.count()

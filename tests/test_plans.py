@@ -46,11 +46,20 @@ def test_reports_on_stored_typed_facts_read_only_needed_columns(spark, scratch_d
         assert unused not in read
 
 
-def test_copies_collapse_map_side_before_the_ranking_shuffle(spark):
+def test_typed_facts_shuffle_once_after_collapsing_copies(spark):
     from staylens.operators.facts import silver_facts
     from staylens.sources.tables import Inputs
 
     plan = _plan(silver_facts(Inputs(spark, data_dir("sf0.001")).listing_scrapes))
+    assert plan.count("Exchange hashpartitioning(listing_id") == plan.count("Exchange ") == 1
+    assert "partial_max" in plan[plan.index("Exchange ") :]
+
+
+def test_copies_collapse_map_side_before_the_ranking_shuffle(spark):
+    from staylens.operators.facts import fact_quarantine
+    from staylens.sources.tables import Inputs
+
+    plan = _plan(fact_quarantine(Inputs(spark, data_dir("sf0.001")).listing_scrapes))
     window_at = plan.index("Window")
     # A partial (map-side) and a final aggregate on every column sit below the window.
     assert plan[window_at:].count("HashAggregate(keys=[listing_id") >= 2
