@@ -6,10 +6,10 @@ collections of keys are made and every pair of them, one from each, is a table.
 Ten and ten keys so serve a hundred tables.
 
 Documents with equal sets of runs are one to all that follows. In each table a
-group's members are compared with one of them only, never with each other: with
-the one that shares most keys with others, so the least altered of many copies. If
-a document is near any of the group, it is near that one or meets the other in a
-table without it. Each candidate is checked on the full sets.
+group's members are first compared with one of them: with the one that shares most
+keys with others, so the least altered of many copies. That links most of them.
+Where a group isn't linked as a whole by then, all its pairs that aren't yet linked
+are compared too, block by block. Each candidate is checked on the full sets.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ PERCENT_SHARED = 85
 #: Keys in each collection, and equal minima behind one key.
 KEYS = 10
 MINIMA = 3
+#: Documents of a group that one task compares with as many others.
+BLOCK = 250
 
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, 2 * KEYS * MINIMA, np.uint64) * np.uint64(2)
 _FACTORS += np.uint64(1)
@@ -82,8 +84,8 @@ def _signed(texts: pd.Series) -> pd.DataFrame:
     })
 
 
-def _candidates(distinct: DataFrame) -> DataFrame:
-    """Pairs (a, b) of ids that may be near, from rows (id, keys)."""
+def _tables(distinct: DataFrame) -> DataFrame:
+    """The groups of all tables that each id is in, from rows (id, keys); ``l`` is the left key."""
     keys = distinct.select("id", F.posexplode("keys").alias("k", "key"))
     crowded = keys.groupBy("k", "key").agg(F.count("*").alias("many")).where("many > 1")
     shared = keys.join(crowded, ["k", "key"]).groupBy("id").agg(
@@ -91,11 +93,15 @@ def _candidates(distinct: DataFrame) -> DataFrame:
     )
     left = F.filter("keys", lambda x: x["k"] < KEYS)
     right = F.filter("keys", lambda x: x["k"] >= KEYS)
-    tables = (
+    return (
         shared.select("id", "popularity", F.explode(left).alias("l"), right.alias("right"))
         .select("id", "popularity", "l", F.explode("right").alias("r"))
-        .select(F.xxhash64("l.k", "l.key", "r.k", "r.key").alias("group"), "id", "popularity")
+        .select(F.xxhash64("l.k", "l.key", "r.k", "r.key").alias("group"), "l", "id", "popularity")
     )
+
+
+def _candidates(tables: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each group's most popular id and every other."""
     centre = tables.groupBy("group").agg(
         F.max(F.struct("popularity", "id")).alias("centre"), F.count("*").alias("many")
     )
@@ -122,6 +128,79 @@ def _near(one: pd.Series, other: pd.Series) -> pd.Series:
     return pd.Series(near, dtype=bool)
 
 
+def run_sets(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """Each text's set of runs, in order."""
+    for texts in batches:
+        for rows in portions(texts):
+            runs, starts = shingles(texts[rows])
+            own = (np.unique(runs[a:b]) for a, b in zip(starts, starts[1:], strict=False))
+            yield pd.Series([x.view(np.int64) for x in own], dtype=object)
+
+
+def link_blocks(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links between two blocks of documents with one left key, or within one block.
+
+    A pair is compared only under the first left key that it shares, if it shares a
+    right key too and nothing links it yet. Of the links that join the same
+    components, one is returned.
+    """
+    one, other = (rows[rows.own == rows[side].iloc[0]] for side in ("low", "high"))
+    within = rows.low.iloc[0] == rows.high.iloc[0]
+    if not len(one) or not len(other):
+        return pd.DataFrame({"a": [], "b": []}, dtype=np.int64)
+    keys, ids, sizes = np.stack(other["keys"]), other.id.to_numpy(), other.runs.str.len().to_numpy()
+    runs, owner = np.concatenate(other.runs.to_list()), np.repeat(np.arange(len(other)), sizes)
+    order = np.argsort(runs)
+    runs, owner = runs[order], owner[order]
+    component, links = other.component.to_numpy(copy=True), []
+    mine = component if within else one.component.to_numpy(copy=True)
+    for k, (a, own_keys, own) in enumerate(zip(one.id, one["keys"], one.runs, strict=True)):
+        same = keys == own_keys
+        asked = same[:, KEYS:].any(1) & (same[:, :KEYS].argmax(1) == rows.k.iloc[0])
+        asked &= component != mine[k]
+        if within:
+            asked[: k + 1] = False
+        if not asked.any():
+            continue
+        start = np.searchsorted(runs, own)
+        many = np.searchsorted(runs, own, "right") - start
+        at = np.repeat(start - np.cumsum(many) + many, many) + np.arange(many.sum())
+        both = np.bincount(owner[at], minlength=len(other))
+        near = asked & (100 * both >= PERCENT_SHARED * (len(own) + sizes - both))
+        joined, first = np.unique(component[near], return_index=True)
+        links += [(min(a, b), max(a, b)) for b in ids[near][first]]
+        for labels in (component, mine):
+            labels[np.isin(labels, joined)] = mine[k]
+    return pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
+
+
+def _further_links(
+    tables: DataFrame, reached: DataFrame, distinct: DataFrame, texts: DataFrame
+) -> DataFrame:
+    """Links (a, b) within groups of the tables that ``reached`` leaves in several components."""
+    placed = tables.join(reached, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    apart = placed.groupBy("group").agg(
+        F.count("*").alias("many"), F.min("component").alias("least"), F.max("component").alias("most")
+    )
+    apart = apart.where("many > 2 and least < most")  # of two, one was compared with the other
+    members = placed.join(apart, "group", "left_semi").select("id", "component", "l.*").distinct()
+    members = stored(members, "unlinked-members")
+
+    ids = members.select("id").distinct()
+    sets = texts.withColumnRenamed("doc_id", "id").join(ids, "id", "left_semi")
+    sets = sets.select("id", F.pandas_udf(run_sets, "array<long>")("text").alias("runs"))
+    blocks = members.groupBy("k", "key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    met = (
+        members.join(blocks, ["k", "key"])
+        .withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+        .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumns({"low": F.least("own", "with"), "high": F.greatest("own", "with")})
+        .join(distinct.select("id", "keys").join(sets, "id"), "id")
+        .select("k", "key", "low", "high", "own", "id", "component", "keys", "runs")
+    )
+    return met.groupBy("k", "key", "low", "high").applyInPandas(link_blocks, "a long, b long")
+
+
 def components(links: DataFrame) -> DataFrame:
     """Smallest id that each linked id reaches, as (id, component), from pairs (a, b).
 
@@ -166,15 +245,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     filled = signed.where("n_shingles > 0 and doc_id is not null")
     distinct = filled.groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("keys").alias("keys"))
     distinct = stored(distinct, "distinct-sets")
-    pairs = stored(_candidates(distinct), "near-candidates")
+    tables = stored(_tables(distinct), "near-tables")
+    pairs = stored(_candidates(tables), "near-candidates")
     asked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     asked = asked.hint("merge")  # grows with the corpus, so it is never sent to all executors
     texts = stored(docs.join(asked, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "near-texts")
     one, other = texts.toDF("a", "one"), texts.toDF("b", "other")
     checked = pairs.join(one, "a").join(other, "b")
     links = checked.where(F.pandas_udf(are_near, "boolean")("one", "other")).select("a", "b")
+    links = stored(links, "links")
+    linked = components(links)
+    further = stored(_further_links(tables, linked, distinct, texts), "further-links")
+    if not further.isEmpty():
+        linked = components(links.union(further))
 
-    reached = distinct.select("digest", "id").join(components(stored(links, "links")), "id", "left")
+    reached = distinct.select("digest", "id").join(linked, "id", "left")
     reached = reached.select("digest", F.coalesce("component", "id").alias("component"))
     component = F.when(F.col("n_shingles") > 0, F.col("component"))
     return (

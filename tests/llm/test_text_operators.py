@@ -101,6 +101,31 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_of_a_variant_are_found_in_a_crowd_of_copies(spark):
+    base, copies = words(8, 300).split(), []
+    for k in range(300):
+        copy = list(base)
+        for at in random.Random(k).sample(range(300), 4):
+            copy[at] = f"edit{k}x{at}"
+        copies.append(copy)
+    # Each is near one copy, of which it keeps the edits, but not near the text they come from.
+    further = []
+    for k in range(60):
+        copy = list(copies[k])
+        for at in random.Random(k + 1000).sample([x for x in range(300) if copy[x] == base[x]], 4):
+            copy[at] = f"more{k}x{at}"
+        further.append(copy)
+    texts = [" ".join(x) for x in (base, *copies, *further)]
+    sets = [{tuple(x[k : k + 5]) for k in range(296)} for x in (base, *copies, *further)]
+    near = lambda a, b: 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])
+    expected = {0}
+    while more := {k for k in range(361) if k not in expected and any(near(k, x) for x in expected)}:
+        expected |= more
+    assert sum(not near(0, k) for k in expected) > 20
+    rows = near_duplicates(documents(spark, texts)).where("component_id = 0").collect()
+    assert {r.doc_id for r in rows} == expected
+
+
 def test_slots_are_those_of_best_fit_over_single_pieces():
     chosen = random.Random(5)
     for _ in range(50):
