@@ -3,7 +3,8 @@
 Pages of one host come from a few templates. Each page's tree is reduced to its
 skeleton, in which repeated siblings are one. The skeletons of a host are aligned
 with its most frequent one by simple tree matching; nodes whose text is the same on
-all pages are template, the others are slots that pages fill.
+several different pages and on all that have them are template, the others are slots
+that pages fill. Copies of a page count once.
 
 A page's text is what stands in its article or main element. Pages without one give
 the slots of their body. Menus, forms, adverts, comments and the like are left out
@@ -13,6 +14,7 @@ of both by their tags and class names.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -32,6 +34,8 @@ BESIDE = re.compile(
     r"subscri(?:be|ption)|paywall|comments?|replies|respond|disqus|share|sharing|social|"
     r"related|recommended|pagination|pager|toolbar|login|search|skip-link)(?![a-z])"
 )
+#: Different pages that must show a text before it is template; two may be versions of one page.
+LEAST_PAGES = 3
 SLOTS = "array<struct<skeleton:string,template:array<int>>>"
 
 
@@ -101,20 +105,27 @@ def simple_tree_matching(one: list, other: list, a: int = 0, b: int = 0) -> tupl
 def induce_wrapper(texts: pd.DataFrame) -> pd.DataFrame:
     """Template nodes of each skeleton of a host.
 
-    Takes rows (host, skeleton, node, low, high, pages): the least and greatest
-    digest of a node's text over the pages with that skeleton.
+    Takes rows (host, skeleton, node, low, high, pages, different): the least and
+    greatest digest of a node's text over the pages with that skeleton, their number,
+    and a bit for each of 64 parts that pages are dealt to by their main text.
     """
     pages = texts.groupby("skeleton").pages.max().sort_index().sort_values(ascending=False, kind="stable")
     reference = read_form(pages.index[0])
     seen: dict[int, set[int]] = {}
+    different: dict[int, int] = {}
     matched = {}
     for skeleton, rows in texts.groupby("skeleton"):
         _, pairs = simple_tree_matching(read_form(skeleton), reference)
         matched[skeleton] = pairs
-        for node, low, high in zip(rows.node, rows.low, rows.high, strict=True):
+        for node, low, high, bits in zip(rows.node, rows.low, rows.high, rows.different, strict=True):
             if node in pairs:
                 seen.setdefault(pairs[node], set()).update((low, high))
-    template = {node for node, digests in seen.items() if len(digests) == 1 and pages.sum() > 1}
+                different[pairs[node]] = different.get(pairs[node], 0) | bits & (2**64 - 1)
+    template = {
+        node
+        for node, digests in seen.items()
+        if len(digests) == 1 and different[node].bit_count() >= LEAST_PAGES
+    }
     slots = [
         {"skeleton": s, "template": sorted(a for a, b in matched[s].items() if b in template)}
         for s in pages.index
@@ -164,18 +175,22 @@ def _node_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for host, page in zip(batch.host, batch.html, strict=True):
             skeleton = Skeleton(parse(page))
-            rows += [(host, skeleton.form, k, text) for k, text in enumerate(skeleton.texts) if text]
-        yield pd.DataFrame(rows, columns=["host", "skeleton", "node", "text"])
+            part = zlib.crc32(page_text(page, {}).encode("utf-8", "replace")) % 64
+            rows += [(host, skeleton.form, k, x, part) for k, x in enumerate(skeleton.texts) if x]
+        yield pd.DataFrame(rows, columns=["host", "skeleton", "node", "text", "part"])
 
 
 def learn_wrappers(pages: DataFrame) -> DataFrame:
     """One row per host with the template nodes of its pages' skeletons, from (host, html)."""
     texts = pages.where("html is not null").mapInPandas(
-        _node_texts, "host string, skeleton string, node int, text string"
+        _node_texts, "host string, skeleton string, node int, text string, part int"
     )
     digest = F.xxhash64("text")
     summary = texts.groupBy("host", "skeleton", "node").agg(
-        F.min(digest).alias("low"), F.max(digest).alias("high"), F.count("*").alias("pages")
+        F.min(digest).alias("low"),
+        F.max(digest).alias("high"),
+        F.count("*").alias("pages"),
+        F.bit_or(F.expr("shiftleft(1L, part)")).alias("different"),
     )
     return summary.groupBy("host").applyInPandas(induce_wrapper, f"host string, wrapper {SLOTS}")
 

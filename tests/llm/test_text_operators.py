@@ -264,6 +264,17 @@ def test_main_text_of_articles_and_of_template_pages(spark):
     assert found[12][0] == "Own 12\nMore 12"
 
 
+def test_what_one_page_or_its_copies_show_is_no_template(spark):
+    plain = "<body><div>Same on all</div><div id=x><p>Own {0}</p></div>{1}</body>"
+    pages = [(k, "http://b.example/", plain.format(k, "")) for k in range(10, 18)]
+    pages.append((20, "http://b.example/", plain.format(20, "<blockquote>Only here</blockquote>")))
+    pages += [(k, "http://copies.example/", plain.format(1, "")) for k in range(30, 35)]
+    rows = main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    found = {r.page_id: r.text for r in rows}
+    assert found[12] == "Own 12" and found[20] == "Own 20\nOnly here"
+    assert found[30] == found[34] == "Same on all\nOwn 1"
+
+
 def test_tree_matching_keeps_order():
     one = [("a", [1, 2]), ("b", []), ("c", [])]
     other = [("a", [1, 2, 3]), ("x", []), ("b", []), ("c", [])]
