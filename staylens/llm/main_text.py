@@ -6,9 +6,9 @@ with its most frequent one by simple tree matching; nodes whose text is the same
 several different pages and on all that have them are template, the others are slots
 that pages fill. Copies of a page count once.
 
-A page's text is what stands in its article or main element. Pages without one give
-the slots of their body. Menus, forms, adverts, comments and the like are left out
-of both by their tags and class names.
+A page's text is what fills the slots of its article or main element, or of its body
+if it has neither. Menus, forms, adverts, comments and the like are also left out by
+their tags and class names, which helps where a host has few pages to learn from.
 """
 
 from __future__ import annotations
@@ -148,7 +148,7 @@ def page_text(page: str | None, wrapper: dict[str, frozenset[int]]) -> str:
     find(root)
     dropped: frozenset[int] = frozenset()
     number: dict[int, int] = {}
-    if not regions and wrapper:
+    if wrapper:
         skeleton = Skeleton(root)
         number, dropped = skeleton.number, wrapper.get(skeleton.form, dropped)
     pieces: list[str] = []

@@ -264,6 +264,13 @@ def test_main_text_of_articles_and_of_template_pages(spark):
     assert found[12][0] == "Own 12\nMore 12"
 
 
+def test_template_text_inside_articles_is_left_out(spark):
+    article = "<body><article><h1>Title {0}</h1><div>Our magazine</div><p>Own {0}</p></article></body>"
+    pages = [(k, f"http://b.example/{k}", article.format(k)) for k in range(10, 18)]
+    rows = main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in rows}[12] == "Title 12\nOwn 12"
+
+
 def test_what_one_page_or_its_copies_show_is_no_template(spark):
     plain = "<body><div>Same on all</div><div id=x><p>Own {0}</p></div>{1}</body>"
     pages = [(k, "http://b.example/", plain.format(k, "")) for k in range(10, 18)]
