@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staylens.llm.contamination import without_benchmark_passages
 from staylens.llm.frames import stored
 from staylens.llm.near_duplicates import without_near_duplicates
-from staylens.llm.packing import packed_documents
+from staylens.llm.packing import training_sequences
 from staylens.llm.toxic_passages import without_toxic
 from staylens.sources.tables import read_table
 
@@ -33,8 +33,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's tokens in training sequences."""
-    return packed_documents(docs)
+    """Training sequences with the tokens of every document."""
+    return training_sequences(docs)
 
 
 STAGES = [

@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,8 +26,6 @@ from staylens.llm.tokenizing import default_tokenizer, encoder, read_tokenizer
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 
-PIECES = "array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint>>"
-
 
 class Slots(NamedTuple):
     """Pieces of one length, from ``rank`` on, laid into sequences from ``sequence`` on."""
@@ -82,23 +81,35 @@ def plan_slots(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> list[
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Tokenize documents (doc_id, text), end each with id 1, and cut those beyond the capacity."""
-    tokenizer_json = read_tokenizer(docs.sparkSession, tokenizer_path)
+    """Tokenize documents (doc_id, text), end each with id 1, and cut those beyond the capacity.
 
-    def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            rows = []
-            for counts, ids in encoder(tokenizer_json).encode(texts):
-                for own in np.split(ids, np.cumsum(counts)[:-1]):
-                    own = np.append(own, END_ID).astype("<u4")
-                    rows.append([
-                        (k, start, len(x := own[start : start + capacity]), zlib.crc32(x.tobytes()))
-                        for k, start in enumerate(range(0, len(own), capacity))
-                    ])
-            yield pd.Series(rows)
+    Returns doc_id, piece, start, length and the piece's token ids.
+    """
+    tokenizer_json = read_tokenizer(docs.sparkSession, tokenizer_path)
 
-    pieces = F.pandas_udf(cut, PIECES)("text")
-    return docs.select("doc_id", F.explode(pieces).alias("p")).select("doc_id", "p.*")
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen = 0
+            for counts, ids in encoder(tokenizer_json).encode(batch.column(1).to_pandas()):
+                ids = np.insert(ids, np.cumsum(counts), END_ID).astype(np.int32)
+                pieces = counts // capacity + 1
+                doc = np.repeat(np.arange(len(counts)), pieces)
+                piece = np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                length = np.minimum(counts[doc] + 1 - piece * capacity, capacity)
+                borders = np.append(0, np.cumsum(length)).astype(np.int32)
+                columns = {
+                    "doc_id": batch.column(0).take(pa.array(doc + seen)),
+                    "piece": pa.array(piece, pa.int32()),
+                    "start": pa.array(piece * capacity, pa.int64()),
+                    "length": pa.array(length, pa.int64()),
+                    "ids": pa.ListArray.from_arrays(borders, ids),
+                }
+                yield pa.RecordBatch.from_pydict(columns)
+                seen += len(counts)
+
+    docs = docs.select("doc_id", "text")
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return docs.mapInArrow(cut, f"doc_id {id_type}, piece int, start long, length long, ids array<int>")
 
 
 def ranked_within_length(pieces: DataFrame) -> DataFrame:
@@ -125,13 +136,13 @@ def ranked_within_length(pieces: DataFrame) -> DataFrame:
 
 
 def packed(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Per piece of each document: the sequence it goes to and its place there.
+    """Training sequences: sequence_id, tokens, and the pieces of documents in them.
 
-    Returns doc_id, piece, start, length, ids_crc32, sequence_id and offset. A
-    null text is an empty one and still has its end token. Repeated documents
-    are packed as often as they occur.
+    Each of ``pieces`` has the offset in the sequence, doc_id, piece, start and
+    length. A null text is an empty one and still has its end token. Repeated
+    documents are packed as often as they occur.
     """
-    pieces = stored(token_pieces(docs.select("doc_id", "text"), tokenizer_path, capacity), "pieces")
+    pieces = stored(token_pieces(docs, tokenizer_path, capacity), "pieces")
     counts = {r.length: r["count"] for r in pieces.groupBy("length").count().collect()}
     plan = np.array(sorted(plan_slots(counts, capacity)), np.int64).reshape(-1, len(Slots._fields))
 
@@ -146,13 +157,38 @@ def packed(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS
         })
 
     slot = F.pandas_udf(slots, "sequence_id long, offset long")("length", "rank")
+    placed = ranked_within_length(pieces).withColumn("slot", slot)
+    own = F.struct("slot.offset", "doc_id", "piece", "start", "length", "ids")
+    filled = placed.groupBy("slot.sequence_id").agg(F.sort_array(F.collect_list(own)).alias("own"))
+    return filled.select(
+        "sequence_id",
+        F.flatten("own.ids").alias("tokens"),
+        F.transform("own", lambda x: x.dropFields("ids")).alias("pieces"),
+    )
+
+
+def placements(sequences: DataFrame) -> DataFrame:
+    """Per piece of each document: the sequence it is in, its place there and its tokens' CRC-32.
+
+    Returns doc_id, piece, start, length, ids_crc32, sequence_id and offset.
+    """
+
+    def checksum(ids: pd.Series) -> pd.Series:
+        return pd.Series([zlib.crc32(x.astype("<u4").tobytes()) for x in ids], dtype=np.int64)
+
+    own = F.slice("tokens", F.col("p.offset").cast("int") + 1, F.col("p.length").cast("int"))
     return (
-        ranked_within_length(pieces)
-        .withColumn("slot", slot)
-        .select("doc_id", "piece", "start", "length", "ids_crc32", "slot.*")
+        sequences.select("sequence_id", "tokens", F.explode("pieces").alias("p"))
+        .withColumn("ids_crc32", F.pandas_udf(checksum, "long")(own))
+        .select("p.doc_id", "p.piece", "p.start", "p.length", "ids_crc32", "sequence_id", "p.offset")
     )
 
 
-def packed_documents(docs: DataFrame) -> DataFrame:
-    """All documents packed into sequences of 4096 tokens of the lower-case word vocabulary."""
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """All documents as sequences of 4096 tokens of the lower-case word vocabulary."""
     return packed(docs, default_tokenizer("word_bpe_49k.json"))
+
+
+def packed_documents(docs: DataFrame) -> DataFrame:
+    """Where each document's tokens are in the training sequences, which are stored first."""
+    return placements(stored(training_sequences(docs), "training-sequences"))

@@ -21,7 +21,7 @@ from staylens.llm.license_notices import license_notices
 from staylens.llm.main_text import main_text, simple_tree_matching
 from staylens.llm.near_duplicates import near_duplicates, without_near_duplicates
 from staylens.llm.nearest_vectors import nearest_vectors
-from staylens.llm.packing import packed_documents, plan_slots
+from staylens.llm.packing import packed_documents, plan_slots, training_sequences
 from staylens.llm.token_counts import token_counts
 from staylens.llm.token_files import token_file_round_trip
 from staylens.llm.tokenizing import PieceEncoder, default_tokenizer
@@ -152,6 +152,20 @@ def test_packing_is_gapless_and_whole(spark):
     assert (filled.cumsum() - in_order.length == in_order.offset).all() and filled.sum().max() <= 4096
 
 
+def test_training_sequences_hold_the_documents_tokens(spark):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(default_tokenizer("word_bpe_49k.json"))
+    found = {}
+    for row in training_sequences(documents(spark, ODD_TEXTS)).collect():
+        assert len(row.tokens) == sum(p.length for p in row.pieces) <= 4096
+        for p in row.pieces:
+            found[p.doc_id, p.start] = row.tokens[p.offset : p.offset + p.length]
+    for k, text in enumerate(ODD_TEXTS):
+        own = [ids for (doc, _), ids in sorted(found.items()) if doc == k]
+        assert sum(own, []) == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_piecewise_ids_are_the_tokenizers(name):
     import pandas as pd
