@@ -5,8 +5,8 @@ order, their counts, and pointers to where the words that follow each begin; the
 second level holds those successors. Hashes, counts and pointers only ascend (counts
 as running totals, successors after their context's place), so all are kept as
 Elias-Fano sequences. Probabilities are absolutely discounted and take one byte;
-what is discounted goes to the single-word model. Pairs seen only once are counted
-but not kept.
+what is discounted goes to the single-word model. All pairs are kept, also those seen
+only once.
 
 The trie is split by hash into files of even size. Tasks count their own documents
 and send each file's share as such sequences too, which is far less than the text.
@@ -30,7 +30,6 @@ from staylens.llm.shared_files import read_file, write_file
 #: Stands for the end of a text, and before its first word.
 END = np.uint64(1)
 DISCOUNT = 0.75
-LEAST_PAIR_COUNT = 2
 #: Text that a task counts at a time; more merges more repeats but takes more memory.
 COUNTED_CHARACTERS = 16_000_000
 #: One step of a stored logarithm (base 10); a byte reaches to 10**-8.
@@ -113,8 +112,6 @@ def build_trie(shares: list[np.ndarray]) -> tuple[bytes, int, int]:
     pairs, pair_counts = _summed(
         np.concatenate(keys), np.concatenate([_counts(p[9:12]) for p in parts])
     )
-    kept = pair_counts >= LEAST_PAIR_COUNT
-    pairs, pair_counts = pairs[kept], pair_counts[kept]
     context = (pairs >> _UP).astype(np.int64)
     share = (pair_counts - DISCOUNT) / counts[context]
     stored_share = _quantised(share)
@@ -145,7 +142,7 @@ class TrieFile:
         return (self.totals[at + 1] - self.totals[at]).astype(np.int64)
 
     def share(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """Discounted probability of words after known contexts; 0 for pairs not kept."""
+        """Discounted probability of words after known contexts; 0 for unknown pairs."""
         key = context.astype(np.uint64) << _UP | word & _LOW
         start, end = (self.pointers[context + k].astype(np.int64) for k in (0, 1))
         at = self.pairs.successor(key, start, end)

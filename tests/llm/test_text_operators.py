@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from staylens.llm.contamination import benchmark_hits, contamination_report, without_benchmark_passages
 from staylens.llm.elias_fano import EliasFano, encode
-from staylens.llm.language_model import language_model_scores
+from staylens.llm.language_model import TrieFile, _share_counts, build_trie, language_model_scores, tokens_of
 from staylens.llm.license_notices import license_notices
 from staylens.llm.main_text import main_text, simple_tree_matching
 from staylens.llm.near_duplicates import near_duplicates, without_near_duplicates
@@ -230,6 +230,21 @@ def test_language_model_beats_single_words_on_held_out_texts(spark):
     assert language_model_scores(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_language_model_keeps_pairs_seen_once():
+    import pandas as pd
+
+    tokens, _ = tokens_of(pd.Series(["red car", "blue sky"]))
+    known = 0
+    for _, share in _share_counts(tokens, 1):
+        trie = TrieFile(np.frombuffer(build_trie([np.frombuffer(share, np.uint8)])[0], np.uint8))
+        for first, second in (tokens[0:2], tokens[3:5]):
+            at = trie.find(np.array([first]))
+            if at[0] >= 0:
+                assert trie.share(at, np.array([second]))[0] == pytest.approx(0.25, rel=0.04)
+                known += 1
+    assert known == 2
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     vectors = np.random.default_rng(3).normal(size=(600, 8))
     vectors[100:400] = vectors[100]  # many ties
