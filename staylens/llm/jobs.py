@@ -32,7 +32,7 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
-    return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"))
+    return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"), 85)
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 MinHash signatures find candidates. A table key needs several equal minima, and
 good recall needs many tables; instead of hashing anew for each table, two small
 collections of keys are made and every pair of them, one from each, is a table.
-Ten and ten keys so serve a hundred tables.
+Ten and ten keys so serve a hundred tables. A lower threshold takes more keys.
 
 Documents with equal sets of runs are one to all that follows. In each table a
 group's members are first compared with one of them: with the one that shares most
@@ -14,6 +14,7 @@ are compared too, block by block. Each candidate is checked on the full sets.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,19 +26,23 @@ from staylens.llm.byte_text import IS_SPACE, hashed_words, mix, portions
 from staylens.llm.frames import stored
 
 SHINGLE_WORDS = 5
-#: Documents are linked if they share so many hundredths of their joint runs of words.
+#: Unless told otherwise, documents are linked if they share so many hundredths of their joint runs.
 PERCENT_SHARED = 85
-#: Keys in each collection, and equal minima behind one key.
-KEYS = 10
+#: Equal minima behind one key.
 MINIMA = 3
+#: Pairs at the threshold that may share no key of a collection.
+MISSED = 1e-4
 #: Documents of a group that one task compares with as many others.
 BLOCK = 250
 
-_FACTORS = np.random.default_rng(7).integers(1, 2**63, 2 * KEYS * MINIMA, np.uint64) * np.uint64(2)
-_FACTORS += np.uint64(1)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
+def keys_for(percent: int) -> int:
+    """Keys that each collection needs for pairs that share ``percent`` hundredths."""
+    return math.ceil(math.log(MISSED) / math.log(1 - (min(percent, 99) / 100) ** MINIMA))
+
+
 def shingles(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of five words, and where each text's begin.
 
@@ -56,14 +61,10 @@ def shingles(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     return out, starts
 
 
-def signatures(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+def _signed(texts: pd.Series, n_keys: int) -> pd.DataFrame:
     """Size and digest of each text's set of runs, and its two collections of keys."""
-    for texts in batches:
-        for rows in portions(texts):
-            yield _signed(texts[rows])
-
-
-def _signed(texts: pd.Series) -> pd.DataFrame:
+    factors = np.random.default_rng(7).integers(1, 2**63, 2 * n_keys * MINIMA, np.uint64)
+    factors = factors * np.uint64(2) + np.uint64(1)
     runs, starts = shingles(texts)
     sizes, digests = np.zeros(len(texts), np.int64), np.zeros((2, len(texts)), np.uint64)
     for k in range(len(texts)):
@@ -72,9 +73,9 @@ def _signed(texts: pd.Series) -> pd.DataFrame:
         sizes[k] = len(own)
         digests[:, k] = own.sum(), mix(own).sum()
     filled = np.flatnonzero(sizes)
-    keys = np.zeros((2 * KEYS, len(texts)), np.uint64)
-    for k in range(2 * KEYS if len(filled) else 0):
-        for factor in _FACTORS[k * MINIMA : (k + 1) * MINIMA]:
+    keys = np.zeros((2 * n_keys, len(texts)), np.uint64)
+    for k in range(2 * n_keys if len(filled) else 0):
+        for factor in factors[k * MINIMA : (k + 1) * MINIMA]:
             least = np.minimum.reduceat(runs * factor, starts[filled])
             keys[k, filled] = mix(keys[k, filled] * _STEP + least)
     return pd.DataFrame({
@@ -84,15 +85,15 @@ def _signed(texts: pd.Series) -> pd.DataFrame:
     })
 
 
-def _tables(distinct: DataFrame) -> DataFrame:
+def _tables(distinct: DataFrame, n_keys: int) -> DataFrame:
     """The groups of all tables that each id is in, from rows (id, keys); ``l`` is the left key."""
     keys = distinct.select("id", F.posexplode("keys").alias("k", "key"))
     crowded = keys.groupBy("k", "key").agg(F.count("*").alias("many")).where("many > 1")
     shared = keys.join(crowded, ["k", "key"]).groupBy("id").agg(
         F.sum("many").alias("popularity"), F.collect_list(F.struct("k", "key")).alias("keys")
     )
-    left = F.filter("keys", lambda x: x["k"] < KEYS)
-    right = F.filter("keys", lambda x: x["k"] >= KEYS)
+    left = F.filter("keys", lambda x: x["k"] < n_keys)
+    right = F.filter("keys", lambda x: x["k"] >= n_keys)
     return (
         shared.select("id", "popularity", F.explode(left).alias("l"), right.alias("right"))
         .select("id", "popularity", "l", F.explode("right").alias("r"))
@@ -110,21 +111,15 @@ def _candidates(tables: DataFrame) -> DataFrame:
     return met.where(a != b).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
 
 
-def are_near(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+def _near(one: pd.Series, other: pd.Series, percent: int) -> pd.Series:
     """Whether two texts share enough of their runs of words."""
-    for one, other in batches:
-        for rows in portions(one):
-            yield _near(one[rows], other[rows])
-
-
-def _near(one: pd.Series, other: pd.Series) -> pd.Series:
     (a, a_starts), (b, b_starts) = shingles(one), shingles(other)
     near = []
     for k in range(len(one)):
         x = np.unique(a[a_starts[k] : a_starts[k + 1]])
         y = np.unique(b[b_starts[k] : b_starts[k + 1]])
         both = len(np.intersect1d(x, y, assume_unique=True))
-        near.append(100 * both >= PERCENT_SHARED * (len(x) + len(y) - both))
+        near.append(100 * both >= percent * (len(x) + len(y) - both))
     return pd.Series(near, dtype=bool)
 
 
@@ -137,7 +132,7 @@ def run_sets(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             yield pd.Series([x.view(np.int64) for x in own], dtype=object)
 
 
-def link_blocks(rows: pd.DataFrame) -> pd.DataFrame:
+def link_blocks(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Links between two blocks of documents with one left key, or within one block.
 
     A pair is compared only under the first left key that it shares, if it shares a
@@ -150,13 +145,13 @@ def link_blocks(rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"a": [], "b": []}, dtype=np.int64)
     keys, ids, sizes = np.stack(other["keys"]), other.id.to_numpy(), other.runs.str.len().to_numpy()
     runs, owner = np.concatenate(other.runs.to_list()), np.repeat(np.arange(len(other)), sizes)
-    order = np.argsort(runs)
+    order, n_keys = np.argsort(runs), keys.shape[1] // 2
     runs, owner = runs[order], owner[order]
     component, links = other.component.to_numpy(copy=True), []
     mine = component if within else one.component.to_numpy(copy=True)
     for k, (a, own_keys, own) in enumerate(zip(one.id, one["keys"], one.runs, strict=True)):
         same = keys == own_keys
-        asked = same[:, KEYS:].any(1) & (same[:, :KEYS].argmax(1) == rows.k.iloc[0])
+        asked = same[:, n_keys:].any(1) & (same[:, :n_keys].argmax(1) == rows.k.iloc[0])
         asked &= component != mine[k]
         if within:
             asked[: k + 1] = False
@@ -166,7 +161,7 @@ def link_blocks(rows: pd.DataFrame) -> pd.DataFrame:
         many = np.searchsorted(runs, own, "right") - start
         at = np.repeat(start - np.cumsum(many) + many, many) + np.arange(many.sum())
         both = np.bincount(owner[at], minlength=len(other))
-        near = asked & (100 * both >= PERCENT_SHARED * (len(own) + sizes - both))
+        near = asked & (100 * both >= percent * (len(own) + sizes - both))
         joined, first = np.unique(component[near], return_index=True)
         links += [(min(a, b), max(a, b)) for b in ids[near][first]]
         for labels in (component, mine):
@@ -175,7 +170,7 @@ def link_blocks(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def _further_links(
-    tables: DataFrame, reached: DataFrame, distinct: DataFrame, texts: DataFrame
+    tables: DataFrame, reached: DataFrame, distinct: DataFrame, texts: DataFrame, percent: int
 ) -> DataFrame:
     """Links (a, b) within groups of the tables that ``reached`` leaves in several components."""
     placed = tables.join(reached, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -198,7 +193,8 @@ def _further_links(
         .join(distinct.select("id", "keys").join(sets, "id"), "id")
         .select("k", "key", "low", "high", "own", "id", "component", "keys", "runs")
     )
-    return met.groupBy("k", "key", "low", "high").applyInPandas(link_blocks, "a long, b long")
+    link = lambda rows: link_blocks(rows, percent)
+    return met.groupBy("k", "key", "low", "high").applyInPandas(link, "a long, b long")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -231,13 +227,26 @@ def components(links: DataFrame) -> DataFrame:
     return member.join(least, "to").select("id", "component")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = PERCENT_SHARED) -> DataFrame:
     """Per document (doc_id, text): n_shingles, component_id and kept.
 
+    Documents are linked that share ``percent`` hundredths of their joint runs or more.
     ``component_id`` is the smallest id that links reach, and the document that
     has it is kept. Documents without words, or with a null text or id, are linked
     with nothing and kept. Rows that repeat an id count as one document.
     """
+    n_keys = keys_for(percent)
+
+    def signatures(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            for rows in portions(texts):
+                yield _signed(texts[rows], n_keys)
+
+    def are_near(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for one, other in batches:
+            for rows in portions(one):
+                yield _near(one[rows], other[rows], percent)
+
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     found = F.pandas_udf(signatures, "n_shingles long, digest binary, keys array<long>")("text")
     signed = stored(docs.select("doc_id", found.alias("s")).select("doc_id", "s.*"), "signatures")
@@ -245,7 +254,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     filled = signed.where("n_shingles > 0 and doc_id is not null")
     distinct = filled.groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("keys").alias("keys"))
     distinct = stored(distinct, "distinct-sets")
-    tables = stored(_tables(distinct), "near-tables")
+    tables = stored(_tables(distinct, n_keys), "near-tables")
     pairs = stored(_candidates(tables), "near-candidates")
     asked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     asked = asked.hint("merge")  # grows with the corpus, so it is never sent to all executors
@@ -255,7 +264,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = checked.where(F.pandas_udf(are_near, "boolean")("one", "other")).select("a", "b")
     links = stored(links, "links")
     linked = components(links)
-    further = stored(_further_links(tables, linked, distinct, texts), "further-links")
+    further = stored(_further_links(tables, linked, distinct, texts, percent), "further-links")
     if not further.isEmpty():
         linked = components(links.union(further))
 
@@ -270,7 +279,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
-def without_near_duplicates(docs: DataFrame) -> DataFrame:
+def without_near_duplicates(docs: DataFrame, percent: int = PERCENT_SHARED) -> DataFrame:
     """The documents that are kept of each group, with their columns as they were."""
-    dropped = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("dropped_id"))
+    dropped = near_duplicates(docs, percent).where("not kept").select(F.col("doc_id").alias("dropped_id"))
     return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")

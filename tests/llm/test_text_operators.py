@@ -101,6 +101,16 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_the_pipeline_drops_copies_that_share_four_fifths(spark):
+    from corpus_pipeline import drop_near_duplicates
+
+    base = words(9, 204).split()
+    copy = [f"edit{k}" if k in (20, 60, 100, 140) else x for k, x in enumerate(base)]  # 180 of 220 shared
+    docs = documents(spark, [" ".join(base), " ".join(copy)])
+    assert without_near_duplicates(docs, 85).count() == 2
+    assert drop_near_duplicates(spark, docs, "").count() == 1
+
+
 def test_near_duplicates_of_a_variant_are_found_in_a_crowd_of_copies(spark):
     base, copies = words(8, 300).split(), []
     for k in range(300):
