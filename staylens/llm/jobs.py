@@ -6,16 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylens.llm import (
     contamination,
+    exact_duplicates,
     language_model,
     license_notices,
     main_text,
     near_duplicates,
     nearest_vectors,
     packing,
+    source_divergence,
+    token_alignment,
     token_counts,
     token_files,
     toxic_passages,
 )
+from staylens.llm.frames import shared_folder
 from staylens.sources.tables import read_table
 
 
@@ -69,3 +73,19 @@ def token_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nearest neighbours of every hundredth vector."""
     return nearest_vectors.nearest_of_every_hundredth(read_table(spark, tables_dir, "embeddings"))
+
+
+def equal_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each document, the one that stays of those with the same text; starts a new state."""
+    table = f"{tables_dir.rstrip('/')}/documents.parquet"
+    return exact_duplicates.exact_duplicates(spark, table, shared_folder(spark, "seen-state"))
+
+
+def vocabulary_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in each document."""
+    return token_alignment.byte_and_piece_alignment(read_table(spark, tables_dir, "documents"))
+
+
+def source_vocabulary_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the words of each source are from those of other sources of its language."""
+    return source_divergence.source_divergence(read_table(spark, tables_dir, "documents"))

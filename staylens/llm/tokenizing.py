@@ -145,6 +145,11 @@ def read_tokenizer(spark: SparkSession, path: str) -> str:
     return spark.read.text(_with_scheme(path), wholetext=True).first()[0]
 
 
+def read_binary(spark: SparkSession, path: str) -> bytes:
+    """The bytes of a vocabulary file, read through Spark too."""
+    return bytes(spark.read.format("binaryFile").load(_with_scheme(path)).first().content)
+
+
 def _with_scheme(path: str) -> str:
     return path if ":" in path else f"file://{os.path.abspath(path)}"
 
