@@ -26,15 +26,19 @@ _BYTE_CODES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
+#: Powers kept between calls; longer texts work out theirs anew.
+_KEPT_POWERS = 2 << 20
+#: Bytes of text that are split into words at a time.
+SLICE_BYTES = 1 << 20
 
 
 def _power(name: str, base: np.uint64, count: int) -> np.ndarray:
-    """The first ``count`` powers of ``base`` modulo 2**64, kept between calls."""
+    """The first ``count`` powers of ``base`` modulo 2**64."""
     have = _powers[name]
     while len(have) < count:
         step = np.uint64(pow(int(base), len(have), 2**64))
         have = np.concatenate([have, have * step])
-    _powers[name] = have
+    _powers[name] = have if len(have) <= _KEPT_POWERS else have[:_KEPT_POWERS].copy()
     return have[:count]
 
 
@@ -116,7 +120,7 @@ def hashed_words(texts: pd.Series, in_word: np.ndarray) -> tuple[np.ndarray, np.
     """Hash of every lower-case word of all texts, and how many words stand before each text."""
     data, offsets = column_bytes(texts)
     hashes, firsts, seen = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)], 0
-    for a, b in slices(offsets, 4 << 20):
+    for a, b in slices(offsets, SLICE_BYTES):
         part = LOWER[data[offsets[a] : offsets[b]]]
         starts, ends, first = words(part, offsets[a : b + 1] - offsets[a], in_word)
         hashes.append(span_hashes(part, starts, ends))

@@ -17,14 +17,18 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.llm.frames import stored
 from staylens.llm.tokenizing import default_tokenizer, encoder, read_tokenizer
+from staylens.operators.sizing import broadcast_if_small
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
+#: How ids are kept: two bytes each, the lower one first.
+ID_TYPE, ID_BYTES = "<u2", 2
 
 
 class Slots(NamedTuple):
@@ -83,64 +87,61 @@ def plan_slots(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> list[
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Tokenize documents (doc_id, text), end each with id 1, and cut those beyond the capacity.
 
-    Returns doc_id, piece, start, length and the piece's token ids.
+    Returns doc_id, piece, start, length and the piece's token ids, and its number
+    among the pieces of its length that the same task made.
     """
     tokenizer_json = read_tokenizer(docs.sparkSession, tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, made = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in batches:
             seen = 0
             for counts, ids in encoder(tokenizer_json).encode(batch.column(1).to_pandas()):
-                ids = np.insert(ids, np.cumsum(counts), END_ID).astype(np.int32)
+                if len(ids) and ids.max() >= 1 << 16:
+                    raise ValueError("The vocabulary has ids beyond two bytes.")
+                ids = np.insert(ids, np.cumsum(counts), END_ID).astype(ID_TYPE).tobytes()
                 pieces = counts // capacity + 1
                 doc = np.repeat(np.arange(len(counts)), pieces)
                 piece = np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
                 length = np.minimum(counts[doc] + 1 - piece * capacity, capacity)
-                borders = np.append(0, np.cumsum(length)).astype(np.int32)
-                columns = {
+                place = pd.Series(length).groupby(length).cumcount().to_numpy() + made[length]
+                made += np.bincount(length, minlength=capacity + 1)
+                ends = np.cumsum(length) * ID_BYTES
+                yield pa.RecordBatch.from_pydict({
                     "doc_id": batch.column(0).take(pa.array(doc + seen)),
                     "piece": pa.array(piece, pa.int32()),
                     "start": pa.array(piece * capacity, pa.int64()),
                     "length": pa.array(length, pa.int64()),
-                    "ids": pa.ListArray.from_arrays(borders, ids),
-                }
-                yield pa.RecordBatch.from_pydict(columns)
+                    "ids": pa.array([ids[x:y] for x, y in zip(ends - length * ID_BYTES, ends, strict=True)]),
+                    "task": pa.array(np.full(len(doc), task), pa.int32()),
+                    "place": pa.array(place, pa.int64()),
+                })
                 seen += len(counts)
 
     docs = docs.select("doc_id", "text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(cut, f"doc_id {id_type}, piece int, start long, length long, ids array<int>")
+    made = "piece int, start long, length long, ids binary, task int, place long"
+    return docs.mapInArrow(cut, f"doc_id {id_type}, {made}")
 
 
 def ranked_within_length(pieces: DataFrame) -> DataFrame:
-    """Number the pieces of each length from 0.
-
-    Each length is dealt over many groups, which are numbered by themselves and
-    then set one after another, so that a frequent length isn't one task's work.
-    """
-    groups = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    groups = max(groups, pieces.count() // 100_000)
-    dealt = pieces.withColumn("deal", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
-    sizes = dealt.groupBy("length", "deal").count()
-    before = Window.partitionBy("length").orderBy("deal").rowsBetween(Window.unboundedPreceding, -1)
-    firsts = sizes.select(
-        "length", "deal", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first")
+    """Number the pieces of each length from 0, the tasks that made them one after another."""
+    before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = pieces.groupBy("length", "task").count().select(
+        "length", "task", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first")
     )
-    within = Window.partitionBy("length", "deal").orderBy("doc_id", "piece")
-    return (
-        dealt.withColumn("place", F.row_number().over(within) - 1)
-        .join(firsts, ["length", "deal"])
-        .withColumn("rank", F.col("first") + F.col("place"))
-        .drop("deal", "place", "first")
+    return pieces.join(broadcast_if_small(firsts), ["length", "task"]).withColumn(
+        "rank", F.col("first") + F.col("place")
     )
 
 
 def packed(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Training sequences: sequence_id, tokens, and the pieces of documents in them.
 
-    Each of ``pieces`` has the offset in the sequence, doc_id, piece, start and
-    length. A null text is an empty one and still has its end token. Repeated
-    documents are packed as often as they occur.
+    ``tokens`` holds the ids, each as two bytes, the lower one first. Each of ``pieces``
+    has the offset in the sequence, doc_id, piece, start and length. A null text is an
+    empty one and still has its end token. Repeated documents are packed as often as
+    they occur; without documents there are no sequences.
     """
     pieces = stored(token_pieces(docs, tokenizer_path, capacity), "pieces")
     counts = {r.length: r["count"] for r in pieces.groupBy("length").count().collect()}
@@ -158,12 +159,14 @@ def packed(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS
 
     slot = F.pandas_udf(slots, "sequence_id long, offset long")("length", "rank")
     placed = ranked_within_length(pieces).withColumn("slot", slot)
-    own = F.struct("slot.offset", "doc_id", "piece", "start", "length", "ids")
-    filled = placed.groupBy("slot.sequence_id").agg(F.sort_array(F.collect_list(own)).alias("own"))
-    return filled.select(
-        "sequence_id",
-        F.flatten("own.ids").alias("tokens"),
-        F.transform("own", lambda x: x.dropFields("ids")).alias("pieces"),
+    own = F.struct("slot.offset", "doc_id", "piece", "start", "length")
+    return (
+        placed.select("slot.sequence_id", "ids", own.alias("own"))
+        .groupBy("sequence_id")
+        .agg(
+            F.expr("listagg(ids) WITHIN GROUP (ORDER BY own)").alias("tokens"),
+            F.sort_array(F.collect_list("own")).alias("pieces"),
+        )
     )
 
 
@@ -174,9 +177,10 @@ def placements(sequences: DataFrame) -> DataFrame:
     """
 
     def checksum(ids: pd.Series) -> pd.Series:
-        return pd.Series([zlib.crc32(x.astype("<u4").tobytes()) for x in ids], dtype=np.int64)
+        return pd.Series([zlib.crc32(np.frombuffer(x, ID_TYPE).astype("<u4").tobytes()) for x in ids], dtype=np.int64)
 
-    own = F.slice("tokens", F.col("p.offset").cast("int") + 1, F.col("p.length").cast("int"))
+    first, size = F.col("p.offset") * ID_BYTES + 1, F.col("p.length") * ID_BYTES
+    own = F.substring("tokens", first.cast("int"), size.cast("int"))
     return (
         sequences.select("sequence_id", "tokens", F.explode("pieces").alias("p"))
         .withColumn("ids_crc32", F.pandas_udf(checksum, "long")(own))

@@ -133,9 +133,7 @@ class Aligner:
     """Aligns the tokens of two vocabularies; a worker keeps it for its later tasks."""
 
     def __init__(self, tokenizer_json: str, model: bytes):
-        self.first = PieceEncoder(tokenizer_json)
-        self.first.tokenizer.encode_special_tokens = True  # their strings are plain text here
-        self.first.special = []
+        self.first = PieceEncoder(tokenizer_json, special_as_text=True)
         entries = {k: x for x, k in self.first.tokenizer.get_vocab(with_added_tokens=True).items()}
         self.a = Vocabulary(byte_level_bytes([entries.get(k, "") for k in range(max(entries) + 1)]))
         self.second = WordPieces(model)

@@ -35,22 +35,30 @@ _MARK = np.isin(_BYTES, list(b'.,;:!?"%*&$#()|'))
 
 
 class PieceEncoder:
-    """Encodes columns of text; remembers the ids of the pieces it has met."""
+    """Encodes columns of text; remembers the ids of the pieces it has met.
 
-    def __init__(self, tokenizer_json: str):
+    With ``special_as_text`` the tokenizer's special strings are plain text.
+    """
+
+    def __init__(self, tokenizer_json: str, special_as_text: bool = False):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        added = self.tokenizer.get_added_tokens_decoder()
+        self.special = [t.content for t in added.values()]
+        #: A special token that no piece holds, and which parts pieces encoded together.
+        self.border_id, self.border = next(((k, t.content) for k, t in added.items() if t.special), (None, None))
+        self.whole = Tokenizer.from_str(self.tokenizer.to_str()) if special_as_text else self.tokenizer
+        self.whole.encode_special_tokens = special_as_text
         self.forget()
 
     def forget(self) -> None:
         self.known = np.zeros(0, np.uint64)  # hashes of pieces, ascending
-        self.where = np.zeros(0, np.int64)  # where the ids of each begin in `ids`
-        self.count = np.zeros(0, np.int64)
+        self.where = np.zeros(0, np.int32)  # where the ids of each begin in `ids`
+        self.count = np.zeros(0, np.int32)
         self.ids = np.zeros(0, np.uint32)
 
     def _knows(self, hashes: np.ndarray) -> np.ndarray:
@@ -59,16 +67,28 @@ class PieceEncoder:
         return self.known[at] == hashes if len(self.known) else np.zeros(len(hashes), bool)
 
     def encode_whole(self, texts: list[str]) -> list[np.ndarray]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        found = self.whole.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, np.uint32) for x in found]
 
+    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Number of ids per piece, and all ids in a row."""
+        if self.border is None:
+            found = self.encode_whole(pieces)
+            return np.fromiter(map(len, found), np.int32, len(found)), np.concatenate(found)
+        (found,) = self.tokenizer.encode_batch_fast([self.border.join(pieces)], add_special_tokens=False)
+        ids = np.array(found.ids, np.uint32)
+        border = ids == self.border_id
+        ends = np.append(np.flatnonzero(border), len(ids))
+        return np.diff(ends, prepend=-1).astype(np.int32) - 1, ids[~border]
+
     def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
-        new = []
-        for k in range(0, len(pieces), PIECES_AT_A_TIME):
-            new += self.encode_whole(pieces[k : k + PIECES_AT_A_TIME])
-        count = np.fromiter(map(len, new), np.int64, len(new))
-        where = len(self.ids) + np.cumsum(count) - count
-        self.ids = np.concatenate([self.ids, *new])
+        new = [
+            self._encode_pieces(pieces[k : k + PIECES_AT_A_TIME])
+            for k in range(0, len(pieces), PIECES_AT_A_TIME)
+        ]
+        count = np.concatenate([x for x, _ in new])
+        where = (len(self.ids) + np.cumsum(count) - count).astype(np.int32)
+        self.ids = np.concatenate([self.ids, *(ids for _, ids in new)])
         known = np.concatenate([self.known, hashes])
         order = np.argsort(known)
         self.known = known[order]
@@ -97,7 +117,7 @@ class PieceEncoder:
             pieces = [raw[a:b].decode() for a, b in zip(starts[at], ends[at], strict=True)]
             self._learn(hashes[missing], pieces)
         found = np.searchsorted(self.known, hashes)
-        count = self.count[found][which]
+        count = self.count[found][which].astype(np.int64)
         ends_at = np.append(0, np.cumsum(count))
         borders = ends_at[np.searchsorted(starts, offsets)]
         if not want_ids:

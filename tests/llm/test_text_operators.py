@@ -155,6 +155,7 @@ def test_slots_are_those_of_best_fit_over_single_pieces():
 def test_packing_is_gapless_and_whole(spark):
     rows = packed_documents(documents(spark, ODD_TEXTS)).toPandas()
     assert set(rows.doc_id) == set(range(len(ODD_TEXTS)))
+    assert packed_documents(documents(spark, [])).count() == 0
     by_document = rows.sort_values("piece").groupby("doc_id")
     assert ((by_document.length.cumsum() - rows.length) == rows.start).all()
     in_order = rows.sort_values(["sequence_id", "offset"])
@@ -162,15 +163,34 @@ def test_packing_is_gapless_and_whole(spark):
     assert (filled.cumsum() - in_order.length == in_order.offset).all() and filled.sum().max() <= 4096
 
 
+def test_packing_uses_no_more_sequences_than_best_fit_over_all_pieces(spark):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(default_tokenizer("word_bpe_49k.json"))
+    chosen = random.Random(9)
+    texts = [words(k, chosen.randrange(1, 900)) for k in range(300)]
+    rows = packed_documents(documents(spark, texts).repartition(7)).toPandas()
+    rooms = []
+    for length in sorted(rows.length, reverse=True):
+        fits = [k for k, room in enumerate(rooms) if room >= length] or [len(rooms)]
+        rooms += [4096] * (fits[0] == len(rooms))
+        rooms[min(fits, key=rooms.__getitem__)] -= length
+    assert rows.sequence_id.nunique() <= len(rooms)
+    for row in rows[rows.piece == 0].head(20).itertuples():
+        ids = [*tokenizer.encode(texts[row.doc_id], add_special_tokens=False).ids, 1][:4096]
+        assert row.ids_crc32 == zlib.crc32(np.array(ids, "<u4").tobytes())
+
+
 def test_training_sequences_hold_the_documents_tokens(spark):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(default_tokenizer("word_bpe_49k.json"))
     found = {}
     for row in training_sequences(documents(spark, ODD_TEXTS)).collect():
-        assert len(row.tokens) == sum(p.length for p in row.pieces) <= 4096
+        tokens = np.frombuffer(row.tokens, "<u2").tolist()
+        assert len(tokens) == sum(p.length for p in row.pieces) <= 4096
         for p in row.pieces:
-            found[p.doc_id, p.start] = row.tokens[p.offset : p.offset + p.length]
+            found[p.doc_id, p.start] = tokens[p.offset : p.offset + p.length]
     for k, text in enumerate(ODD_TEXTS):
         own = [ids for (doc, _), ids in sorted(found.items()) if doc == k]
         assert sum(own, []) == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
