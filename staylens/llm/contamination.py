@@ -38,7 +38,8 @@ class PassageFinder:
 
         owners = defaultdict(set)
         for item_id, text in items:
-            words = WordLine(text).line.split()
+            words = WordLine(text).line.strip(" ").split(" ")
+            words = words if words[0] else []
             for k in range(max(1, len(words) - window_words + 1) if words else 0):
                 owners[f" {' '.join(words[k : k + window_words])} "].add(item_id)
         self.owners = [sorted(ids - {None}) for ids in owners.values()]

@@ -7,7 +7,7 @@ import re
 from dataclasses import dataclass, field
 
 _TAG = re.compile(
-    r"<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)", re.S
+    r"<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*)(?:>|$)", re.S
 )
 _ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|style)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
 
@@ -34,12 +34,17 @@ _ENDED_BY = {
 _WALLS = frozenset("table ul ol dl article section main div body td th blockquote".split())
 
 
+#: Elements further in are set beside one another, as browsers do; no text is lost.
+DEEPEST = 200
+
+
 @dataclass(slots=True)
 class Node:
-    """An element: its tag, the words of its class, id and role, and what it holds."""
+    """An element: its tag, the words of its class and role, its id, and what it holds."""
 
     tag: str
     words: str = ""
+    name: str = ""
     hidden: bool = False
     children: list = field(default_factory=list)
 
@@ -60,8 +65,10 @@ def _element(tag: str, attributes: str) -> Node:
         words = []
         for name, value in _ATTRIBUTE.findall(attributes):
             name, value = name.lower(), value.strip("\"'")
-            if name in ("class", "id", "role"):
+            if name in ("class", "role"):
                 words += value.lower().split()
+            elif name == "id":
+                node.name = value.lower().strip()
             elif name == "hidden" or "display:none" in value.replace(" ", "").lower():
                 node.hidden = True
         node.words = " ".join(words)
@@ -96,7 +103,7 @@ def parse(text: str) -> Node:
             end = re.compile(f"</{re.escape(tag)}\\b[^>]*>?", re.I).search(text, at)
             node.children.append(text[at : end.start() if end else len(text)])
             at = end.end() if end else len(text)
-        elif tag not in VOID:
+        elif tag not in VOID and len(open_) < DEEPEST:
             open_.append(node)
     if at < len(text):
         open_[-1].children.append(html.unescape(text[at:]))

@@ -32,8 +32,8 @@ END = np.uint64(1)
 DISCOUNT = 0.75
 #: Text that a task counts at a time; more merges more repeats but takes more memory.
 COUNTED_CHARACTERS = 16_000_000
-#: One step of a stored logarithm (base 10); a byte reaches to 10**-8.
-LOG_STEP = 1 / 32
+#: One step of a stored logarithm (base 10); two bytes reach to 10**-16.
+LOG_STEP = 1 / 4096
 
 _LOW = np.uint64(0xFFFFFFFF)
 _UP = np.uint64(32)
@@ -88,11 +88,12 @@ def _share_counts(tokens: np.ndarray, file_bits: int) -> Iterator[tuple[int, byt
 
 
 def _quantised(shares: np.ndarray) -> np.ndarray:
-    """Probabilities above 0 as one byte each."""
-    return np.round(-np.log10(shares.clip(1e-30)) / LOG_STEP).clip(0, 255).astype(np.uint8)
+    """Probabilities above 0 in two bytes each, rounded down so that none add up to more than 1."""
+    steps = -np.log10(shares.clip(1e-30)) / LOG_STEP
+    return np.ceil(steps - 1e-9).clip(0, 65535).astype("<u2").view(np.uint8)
 
 
-_SHARE_OF = 10.0 ** (-LOG_STEP * np.arange(256))
+_SHARE_OF = 10.0 ** (-LOG_STEP * np.arange(65536))
 
 
 def build_trie(shares: list[np.ndarray]) -> tuple[bytes, int, int]:
@@ -114,11 +115,11 @@ def build_trie(shares: list[np.ndarray]) -> tuple[bytes, int, int]:
     )
     context = (pairs >> _UP).astype(np.int64)
     share = (pair_counts - DISCOUNT) / counts[context]
-    stored_share = _quantised(share)
-    left = 1 - np.bincount(context, _SHARE_OF[stored_share], len(words))
+    # Every known pair leaves its discount to unknown ones.
+    left = DISCOUNT * np.bincount(context, minlength=len(words)) / counts
     pointers = np.searchsorted(context, np.arange(len(words) + 1))
     trie = [*encode(words), *_totals(counts), *encode(pointers), *encode(pairs)]
-    return to_bytes([*trie, stored_share, _quantised(left)]), int(counts.sum()), len(words)
+    return to_bytes([*trie, _quantised(share), _quantised(left)]), int(counts.sum()), len(words)
 
 
 class TrieFile:
@@ -129,7 +130,7 @@ class TrieFile:
         self.words, self.totals, self.pointers, self.pairs = (
             EliasFano(*parts[k : k + 3]) for k in (0, 3, 6, 9)
         )
-        self.shares, self.left = parts[12:]
+        self.shares, self.left = (x.view("<u2") for x in parts[12:])
 
     def find(self, words: np.ndarray) -> np.ndarray:
         """Places of words in the first level, -1 for unknown ones."""

@@ -26,14 +26,17 @@ from staylens.llm.html_tree import BLOCKS, RAW, Node, parse
 
 #: Tags that never hold main text; page headers may stand inside an article.
 NOT_TEXT = RAW | frozenset("head nav footer aside form button select dialog menu".split())
-#: Words of a class, id or role that mark parts beside the main text.
+#: Whole names of a class, id or role that mark parts beside the main text.
 BESIDE = re.compile(
-    r"(?<![a-z])(?:nav(?:bar|igation)?|menu|breadcrumbs?|sidebar|complementary|contentinfo|footer|"
+    r"(?:site-|page-|main-|top-)?"
+    r"(?:nav(?:bar|igation)?|menu|breadcrumbs?|sidebar|complementary|contentinfo|footer|"
     r"ads?|adverts?|advertisement|adsbygoogle|sponsor(?:ed)?|promo(?:tion)?|banner|"
     r"cookies?|consent|gdpr|notices?|notification|alert|popup|modal|overlay|newsletter|"
     r"subscri(?:be|ption)|paywall|comments?|replies|respond|disqus|share|sharing|social|"
-    r"related|recommended|pagination|pager|toolbar|login|search|skip-link)(?![a-z])"
+    r"related|recommended|pagination|pager|toolbar|login|search|skip-link)"
+    r"(?:-(?:area|bar|banner|block|box|button|container|form|inner|item|links?|list|section|slot|unit|widget|wrapper))?"
 )
+HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 #: Different pages that must show a text before it is template; two may be versions of one page.
 LEAST_PAGES = 3
 SLOTS = "array<struct<skeleton:string,template:array<int>>>"
@@ -44,7 +47,8 @@ def _beside(node: Node, in_article: bool) -> bool:
         node.hidden
         or node.tag in NOT_TEXT
         or (node.tag == "header" and not in_article)
-        or bool(node.words and node.tag not in ("html", "body") and BESIDE.search(node.words))
+        or (node.tag not in ("html", "body") and any(map(BESIDE.fullmatch, node.words.split())))
+        or (node.tag not in HEADINGS and bool(BESIDE.fullmatch(node.name)))  # headings are linked to by id
     )
 
 

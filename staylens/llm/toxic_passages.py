@@ -28,8 +28,6 @@ from staylens.llm.frames import free_name, stored
 
 #: Labelled documents that the word weights are learned from, at most (about).
 TRAINING_DOCUMENTS = 20_000
-#: Words and stems that the model keeps, those with the highest weights.
-LEXICON_SIZE = 50_000
 #: The prior counts as so many documents.
 PRIOR_DOCUMENTS = 100.0
 #: A weight is the estimate less so many standard errors.
@@ -88,24 +86,24 @@ def maximal_segments(scores: list[float]) -> list[tuple[int, int, float]]:
     Each is a run whose total no longer or shorter run within reach exceeds;
     they don't overlap. Runs of scores without a positive one yield nothing.
     """
-    found: list[tuple[int, int, float, float]] = []  # start, end, total before, total after
+    # Start, end, total before, total after, and the nearest earlier one that starts lower.
+    found: list[tuple[int, int, float, float, int]] = []
     total = 0.0
     for k, score in enumerate(scores):
         before, total = total, total + score
         if score <= 0:
             continue
         start, left = k, before
-        while found:
-            # Nearest earlier segment that starts lower; the ones between can't be extended.
-            j = len(found) - 1
-            while j >= 0 and found[j][2] >= left:
-                j -= 1
-            if j < 0 or found[j][3] >= total:
+        while True:
+            lower = len(found) - 1
+            while lower >= 0 and found[lower][2] >= left:
+                lower = found[lower][4]  # those in between don't start lower either
+            if lower < 0 or found[lower][3] >= total:
                 break
-            start, left = found[j][0], found[j][2]
-            del found[j:]
-        found.append((start, k + 1, left, total))
-    return [(start, end, after - before) for start, end, before, after in found]
+            start, left = found[lower][0], found[lower][2]
+            del found[lower:]
+        found.append((start, k + 1, left, total, lower))
+    return [(start, end, after - before) for start, end, before, after, _ in found]
 
 
 def passages(weights: Weights, words: list[str]) -> list[tuple[int, int, float]]:
@@ -207,8 +205,6 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, usable: Column) -> Toxici
         .select("unit", of_units("toxic", "clean").alias("w"))
         .select("unit", "w.*")
         .where(F.col("but_a_clean") >= LEAST_WEIGHT)
-        .orderBy(F.desc("but_a_clean"), "unit")
-        .limit(LEXICON_SIZE)
         .collect()
     )
     kept = lambda k: {r.unit: r[k] for r in best if r[k] >= LEAST_WEIGHT}

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from staylens.llm.contamination import benchmark_hits, contamination_report, without_benchmark_passages
 from staylens.llm.elias_fano import EliasFano, encode
-from staylens.llm.language_model import TrieFile, _share_counts, build_trie, language_model_scores, tokens_of
+from staylens.llm.language_model import LOG_STEP, TrieFile, _share_counts, build_trie, language_model_scores, tokens_of
 from staylens.llm.license_notices import license_notices
 from staylens.llm.main_text import main_text, simple_tree_matching
 from staylens.llm.near_duplicates import near_duplicates, without_near_duplicates
@@ -63,6 +63,30 @@ def test_benchmark_passages_are_found_and_mapped_to_the_text(spark):
     assert contamination_report(docs, benchmark.limit(0)).where("contaminated").count() == 0
 
 
+def test_benchmark_items_equal_brute_force_with_letters_beyond_ascii(spark):
+    import re
+
+    chosen = random.Random(11)
+    vocabulary = ["voilà", "хорошо", "Ça", "\x85", "\xa0x", "plain", "12", "été", "over"]
+    items = [" ".join(chosen.choices(vocabulary, k=n)) for n in (1, 2, 13, 14, 20, 30)]
+    texts = [None, "voilà une phrase", "хорошо!"]
+    texts += [" ".join([*chosen.choices(vocabulary, k=20), chosen.choice(items), "end"]) for _ in range(30)]
+    word = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
+    lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    split = lambda text: word.findall((text or "").translate(lower))
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    rows = {r.doc_id: r.hits for r in benchmark_hits(documents(spark, texts).drop("hits"), benchmark).collect()}
+    for doc, text in enumerate(texts):
+        own, hit, found = split(text), set(), set()
+        for k, item in enumerate(map(split, items)):
+            for size in {min(len(item), 13)}:
+                windows = {tuple(item[x : x + size]) for x in range(len(item) - size + 1)}
+                places = [x for x in range(len(own) - size + 1) if tuple(own[x : x + size]) in windows]
+                hit |= {y for x in places for y in range(x, x + size)}
+                found |= {str(k)} if places else set()
+        assert (rows[doc].n_words, rows[doc].n_hit, rows[doc]["items"]) == (len(own), len(hit), sorted(found))
+
+
 def test_licence_notices_exact_and_misspelt(spark):
     texts = [*ODD_TEXTS, "Under the MIT-License. MIT license!", "the gnu genral public licence", "submit license"]
     rows = {r.doc_id: r for r in license_notices(documents(spark, texts)).collect()}
@@ -275,6 +299,38 @@ def test_language_model_keeps_pairs_seen_once():
     assert known == 2
 
 
+def test_unseen_pairs_get_what_the_seen_ones_leave():
+    import pandas as pd
+
+    tokens, _ = tokens_of(pd.Series(["red car"] * 100))
+    for _, share in _share_counts(tokens, 1):
+        trie = TrieFile(np.frombuffer(build_trie([np.frombuffer(share, np.uint8)])[0], np.uint8))
+        at = trie.find(tokens[:1])
+        if at[0] >= 0:  # one pair, of which 0.75 of 100 is left to others
+            left = 10.0 ** -(float(trie.left[at[0]]) * LOG_STEP)
+            assert left == pytest.approx(0.0075, rel=0.01)
+            assert left + trie.share(at, tokens[1:2])[0] <= 1
+
+
+def test_single_word_scores_equal_brute_force(spark):
+    import math
+    from collections import Counter
+
+    chosen = random.Random(12)
+    texts = [None, "", *(" ".join(chosen.choices(["Red", "red", "É", "x,y", "new"], k=12)) for _ in range(60))]
+    own = [[*(t or "").lower().replace("É", "é").split(), None] for t in texts]
+    own = [[w.replace("é", "É") if w else w for w in x] for x in own]  # only A-Z are lower-cased
+    held = [zlib.crc32(str(k).encode()) % 7 == 2 for k in range(len(texts))]
+    counts = Counter(w for x, h in zip(own, held, strict=True) if not h for w in x)
+    total = sum(counts.values())
+    for r in language_model_scores(documents(spark, texts)).collect():
+        words_of_it = own[r.doc_id]
+        expected = sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in words_of_it)
+        assert (r.held_out, r.n_tokens, r.train_tokens) == (held[r.doc_id], len(words_of_it), total)
+        assert r.n_known == sum(counts[w] > 0 for w in words_of_it)
+        assert r.base_score == pytest.approx(expected)
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     vectors = np.random.default_rng(3).normal(size=(600, 8))
     vectors[100:400] = vectors[100]  # many ties
@@ -296,6 +352,15 @@ def test_segments_are_maximal():
     assert maximal_segments([-1, 0]) == []
 
 
+def test_segments_take_time_in_proportion():
+    import time
+
+    scores = [1.0, -1.5] * 200_000  # each segment starts lower than the one before
+    start = time.process_time()
+    assert len(maximal_segments(scores)) == 200_000
+    assert time.process_time() - start < 20
+
+
 def test_toxicity_is_learned_from_other_documents(spark):
     # Made-up insults, in texts that are invented too.
     texts = [f"{words(k, 40)} {'you zorgface and blimphead' if k % 4 == 0 else 'you there'}" for k in range(400)]
@@ -341,6 +406,22 @@ def test_what_one_page_or_its_copies_show_is_no_template(spark):
     assert found[30] == found[34] == "Same on all\nOwn 1"
 
 
+def test_ids_quotes_and_depth_lose_no_text(spark):
+    bodies = {
+        1: '<h2 id="related-work">Work</h2><section id="search-methods"><p>Methods</p></section>',
+        2: "<b>" * 1200 + "deep",
+        3: "<p><a title=it's>one</a> two</p><p>isn't three</p>",
+        4: '<p>text</p><div class="cookie-banner">Accept</div><div id="comments">No!</div>',
+        5: '<p>a <a href="x>y">b</a></p>',
+    }
+    pages = [(k, f"http://{k}.example/", f"<article>{body}</article>") for k, body in bodies.items()]
+    rows = main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in rows} == {
+        1: "Work\nMethods", 2: "deep", 3: "one two\nisn't three", 4: "text", 5: "a b"
+    }
+    assert main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 def test_tree_matching_keeps_order():
     one = [("a", [1, 2]), ("b", []), ("c", [])]
     other = [("a", [1, 2, 3]), ("x", []), ("b", []), ("c", [])]
