@@ -26,9 +26,11 @@ from staylens.operators import facts as FX
 from staylens.operators import history as H
 from staylens.plans import activity as AC
 from staylens.plans import marts as MT
+from staylens.plans import pricing as PR
 from staylens.plans import quality as Q
 from staylens.plans import reports as R
 from staylens.plans import revenue as RV
+from staylens.plans import trends as TR
 from staylens.plans import warehouse as W
 from staylens.functions import measures as M
 from staylens.operators import upsert as UP
@@ -535,6 +537,43 @@ def dm_listing_neighbourhood_approx(
     return MT.approximate_mart(facts, "listing_neighbourhood")
 
 
+# --- published reports -------------------------------------------------------
+
+PUBLISHED_REPORTS = [
+    top_lga_demographics,
+    bottom_lga_demographics,
+    lga_revenue_vs_age,
+    best_listing_type,
+    host_concentration,
+    mortgage_cover_by_host,
+    top_mortgage_cover_lga,
+]
+
+
+def publish_reports(
+    spark: SparkSession,
+    tables_dir: str,
+    typed: "Typed | None" = None,
+    library: W.Warehouse | None = None,
+) -> DataFrame:
+    """Run the seven business reports over one state of the typed tables and store each as a table.
+
+    The tables of a run become visible together, once all are written; readers see those
+    of the run before until then, and also if a report fails. ``library`` is where they are
+    kept. Returns each report's name and number of rows.
+    """
+    t = typed or Typed(spark, tables_dir)
+    if typed is None:
+        t.history = W.materialize(H.listing_snapshot(t.facts), "listing_snapshot")
+    library = library or W.Warehouse.in_shared_dir(spark, "reports")
+    counts = []
+    for report in PUBLISHED_REPORTS:
+        name = report.__name__
+        counts.append((name, library.write_derived(report(spark, tables_dir, typed=t), name).count()))
+    library.commit_run()
+    return spark.createDataFrame(counts, "report_name string, row_count bigint")
+
+
 # --- delivery checks ---------------------------------------------------------
 
 
@@ -611,11 +650,10 @@ def silver_facts_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     committed, batch = _split_by_registry(spark, tables_dir)
     wh = W.Warehouse.in_shared_dir(spark)
     table = f"{wh.root}/silver_facts"
-    FX.silver_facts(committed).withColumn("scrape_month", M.scrape_month()).write.partitionBy(
-        "scrape_month"
-    ).parquet(table)
+    state = FX.silver_facts(committed).withColumn("scrape_month", M.scrape_month())
+    state.write.partitionBy("scrape_month").parquet(table)
     UP.upsert_typed_facts(spark, table, batch, staging=f"{wh.root}/staging")
-    return spark.read.parquet(table).drop("scrape_month")
+    return spark.read.schema(state.schema).parquet(table).drop("scrape_month")
 
 
 def snapshot_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -625,9 +663,10 @@ def snapshot_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFram
     wh = W.Warehouse.in_shared_dir(spark)
     state_facts = wh.write_derived(FX.silver_facts(committed), "silver_facts_committed")
     table = f"{wh.root}/listing_history"
-    UP.store_history(H.listing_snapshot(state_facts), table)
+    history = H.listing_snapshot(state_facts)
+    UP.store_history(history, table)
     UP.merge_into_history(spark, table, state_facts, batch, staging=f"{wh.root}/staging")
-    return spark.read.parquet(table).drop(UP.LISTING_PART)
+    return spark.read.schema(history.schema).parquet(table).drop(UP.LISTING_PART)
 
 
 # --- host and area activity -----------------------------------------------------
@@ -653,3 +692,52 @@ def review_score_revenue(
 ) -> DataFrame:
     """Revenue per active listing by guest-rating band and room type."""
     return RV.review_score_revenue((typed or Typed(spark, tables_dir)).facts)
+
+
+def host_operator_groups(
+    spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
+) -> DataFrame:
+    """Host accounts that pass listings to one another, grouped as one operator."""
+    return AC.host_operator_groups((typed or Typed(spark, tables_dir)).facts)
+
+
+def neighbourhood_spelling_suggestions(
+    spark: SparkSession, tables_dir: str, max_distance: int = 2, typed: "Typed | None" = None
+) -> DataFrame:
+    """Closest suburb names for neighbourhoods that match no suburb."""
+    t = typed or Typed(spark, tables_dir)
+    unmapped = A.unmapped_neighbourhoods(t.facts, t.suburbs, t.lookup)
+    return Q.neighbourhood_spelling_suggestions(unmapped, t.suburbs, max_distance)
+
+
+# --- prices and trends ----------------------------------------------------------
+
+
+def price_spikes(
+    spark: SparkSession, tables_dir: str, factor: int = 5, typed: "Typed | None" = None
+) -> DataFrame:
+    """Scrapes priced far above the listing's usual price, and the revenue they add."""
+    return PR.price_spikes((typed or Typed(spark, tables_dir)).facts, factor)
+
+
+def suggested_listing_price(
+    spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
+) -> DataFrame:
+    """A market price for each current listing, from comparable listings' past prices."""
+    return PR.suggested_listing_price((typed or Typed(spark, tables_dir)).facts)
+
+
+def lga_occupancy_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average booked nights per area and month against the same month a year before."""
+    t = Typed(spark, tables_dir)
+    earlier = t.inputs.table("earlier_scrapes")
+    raw = t.inputs.listing_scrapes.unionByName(earlier, allowMissingColumns=True)
+    return TR.lga_occupancy_trend(FX.silver_facts(raw), t.lookup)
+
+
+def lga_revenue_correlations(
+    spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
+) -> DataFrame:
+    """How census measures of an area go with its revenue per active listing."""
+    t = typed or Typed(spark, tables_dir)
+    return TR.lga_revenue_correlations(t.lga_revenue_intended, t.g01, t.g02)

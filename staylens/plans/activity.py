@@ -1,11 +1,13 @@
-"""Host activity over time: who starts, stays and stops listing each month."""
+"""Hosts: who starts, stays and stops listing each month, and which accounts belong together."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions import measures as M
+from staylens.operators.components import connected_components
+from staylens.plans.warehouse import materialize
 
 
 def host_churn_by_month(facts: DataFrame) -> DataFrame:
@@ -45,3 +47,27 @@ def host_churn_by_month(facts: DataFrame) -> DataFrame:
             ).cast("bigint").alias("departed_hosts"),
         )
     )
+
+
+def host_operator_groups(facts: DataFrame) -> DataFrame:
+    """Group the hosts that have had a listing in common, directly or over other hosts.
+
+    Each host of a listing is linked with the listing's smallest host id, which connects
+    the same hosts as all pairs would. All hosts of a listing are then in one group, so a
+    group's listings are counted once each, at that host. ``group_id`` is the smallest
+    host id of the group; a host that shares no listing is a group of its own.
+    """
+    listing = Window.partitionBy("listing_id")  # few hosts each
+    pairs = facts.where("host_id is not null").select("listing_id", "host_id").distinct()
+    pairs = materialize(pairs.withColumn("first_host", F.min("host_id").over(listing)), "listing-hosts")
+    groups = connected_components(pairs.select("host_id", "first_host"), materialize)
+    owned = pairs.groupBy("host_id").agg(F.count(F.when(F.col("host_id") == F.col("first_host"), 1)).alias("listings"))
+    hosts = owned.join(groups.withColumnRenamed("node", "host_id"), "host_id", "left").select(
+        "host_id", F.coalesce("component", "host_id").alias("group_id"), "listings"
+    )
+    sizes = hosts.groupBy("group_id").agg(
+        F.count(F.lit(1)).alias("group_hosts"), F.sum("listings").alias("group_listings")
+    )
+    return hosts.drop("listings").join(sizes, "group_id").select(
+        "host_id", "group_id", "group_hosts", "group_listings"
+    )

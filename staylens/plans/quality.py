@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions import parsing as P
+from staylens.operators.spelling import closest_names, plain_spelling
 from staylens.schemas import DELIVERY_COLUMNS, LISTING_PARSED_COLUMNS, RAW_LISTING_COLUMNS
 
 
@@ -150,3 +151,21 @@ def delivery_status(landed: DataFrame, registry: DataFrame) -> DataFrame:
         "committed_at",
         (first_landing < F.col("delivered_at")).alias("redelivery"),
     )
+
+
+def neighbourhood_spelling_suggestions(
+    unmapped: DataFrame, suburbs: DataFrame, max_distance: int = 2
+) -> DataFrame:
+    """Suburb names closest to the neighbourhoods that match none, with the rows they'd recover.
+
+    ``unmapped`` is the table of unmapped neighbourhoods. Names are compared in plain
+    spelling; all suburbs at the smallest distance of at most ``max_distance`` edits are
+    listed, or a null if there is none.
+    """
+    lost = unmapped.where("reason = 'no_suburb'").select(
+        "listing_neighbourhood", "fact_rows", plain_spelling("listing_neighbourhood").alias("name")
+    )
+    known = suburbs.select(plain_spelling("suburb_name").alias("known"))
+    return lost.join(closest_names(lost.select("name"), known, max_distance), "name", "left").select(
+        "listing_neighbourhood", F.col("known").alias("suggested_suburb"), "distance", "fact_rows"
+    )

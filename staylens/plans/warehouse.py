@@ -25,20 +25,13 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from staylens.functions import measures as M
 from staylens.operators import dimensions as D
 from staylens.operators import facts as FX
 from staylens.operators import history as H
 from staylens.plans.marts import MARTS, monthly_mart
-from staylens.schemas import (
-    CENSUS_G01_COLUMNS,
-    CENSUS_G02_COLUMNS,
-    LGA_CODE_COLUMNS,
-    LGA_SUBURB_COLUMNS,
-    RAW_LISTING_COLUMNS,
-)
+from staylens.schemas import RAW_LISTING_COLUMNS
 from staylens.sources import landing as L
 
 COMMIT_MARKER = "_committed"
@@ -77,7 +70,7 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/staylens-stage-{uuid.uuid4().hex}/{name}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def new_run_id() -> str:
@@ -136,7 +129,7 @@ class Warehouse:
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(path)
-            return self.spark.read.parquet(path)
+            return self.spark.read.schema(df.schema).parquet(path)  # an empty table has no files to tell it
         count = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         # One task per bucket, so each bucket is one file per partition value
         # instead of one file per writing task.
@@ -247,8 +240,10 @@ def load_and_refresh(
     earlier_loads: DataFrame | None = None,
     multi_line: bool = True,
 ) -> DataFrame:
-    """Load the dimension files, then new listing deliveries, then rebuild.
+    """Create missing raw tables, load the dimension files, then new listing deliveries, then rebuild.
 
+    The first run may come before any listing file: pass no folders or empty ones, and
+    every table exists without rows.
     Steps run in order and any failure stops the run before later steps
     start. Rerunning is safe: the delivery registry under the warehouse's raw
     folder (plus ``earlier_loads``, deliveries committed by other means) keeps
@@ -258,31 +253,18 @@ def load_and_refresh(
     """
     spark = warehouse.spark
     raw_root = warehouse.raw_path("").rstrip("/")
+    L.create_raw_tables(spark, raw_root)
     for file_name in L.DIMENSION_FILES:
         L.load_dimension_file(spark, dimension_landing, file_name, raw_root, multi_line)
     loaded = L.read_registry(spark, raw_root).select("source_file", "delivered_at")
     if earlier_loads is not None:
         loaded = loaded.union(earlier_loads.select(earlier_loads["file_name"], "delivered_at"))
-    landed = L.read_listing_files(spark, listing_folders, multi_line, loaded)
+    landed = L.read_listing_files(spark, listing_folders, multi_line, loaded) if listing_folders else None
     if landed is not None:
         L.ingest_new_deliveries(spark, landed, raw_root, earlier_loads)
 
-    def raw(table: str, columns: list[str]) -> DataFrame:
-        try:
-            return warehouse.read_raw(table).select(*columns)
-        except AnalysisException:
-            return spark.createDataFrame([], ", ".join(f"`{c}` string" for c in columns))
-
-    try:
-        listing = warehouse.read_raw(L.LISTING_RAW_TABLE).select(*RAW_LISTING_COLUMNS)
-    except AnalysisException:  # no listing file has landed yet
-        listing = spark.createDataFrame([], L.RAW_LISTING_SCHEMA)
-    dims = {
-        "lga_code_raw": raw("lga_code_raw", LGA_CODE_COLUMNS),
-        "lga_suburb_raw": raw("lga_suburb_raw", LGA_SUBURB_COLUMNS),
-        "census_g01_raw": raw("census_g01_raw", CENSUS_G01_COLUMNS),
-        "census_g02_raw": raw("census_g02_raw", CENSUS_G02_COLUMNS),
-    }
+    listing = warehouse.read_raw(L.LISTING_RAW_TABLE).select(*RAW_LISTING_COLUMNS)
+    dims = {table: warehouse.read_raw(table).select(*columns) for table, columns in L.DIMENSION_FILES.values()}
     derived = refresh_warehouse(
         warehouse,
         listing,

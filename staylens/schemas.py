@@ -28,6 +28,23 @@ LISTING_COLUMNS = [
     "review_scores_value",
 ]
 
+# Columns of the listing files up to April 2020.
+EARLIER_LISTING_COLUMNS = [
+    "listing_id",
+    "scrape_id",
+    "scraped_date",
+    "host_id",
+    "host_name",
+    "listing_neighbourhood",
+    "property_type",
+    "room_type",
+    "accommodates",
+    "price",
+    "has_availability",
+    "availability_30",
+    "number_of_reviews",
+]
+
 # Identity of a delivery: the file name and when it landed.
 DELIVERY_COLUMNS = ["source_file", "delivered_at"]
 

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["listing_scrapes", "archived_files", "lga_codes", "lga_suburbs", "census_g01", "census_g02"]
+TABLES = ["listing_scrapes", "earlier_scrapes", "archived_files", "lga_codes", "lga_suburbs", "census_g01", "census_g02"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
