@@ -143,7 +143,7 @@ def packed(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS
     empty one and still has its end token. Repeated documents are packed as often as
     they occur; without documents there are no sequences.
     """
-    pieces = stored(token_pieces(docs, tokenizer_path, capacity), "pieces")
+    pieces = stored(token_pieces(docs, tokenizer_path, capacity), "pieces", compression="zstd")
     counts = {r.length: r["count"] for r in pieces.groupBy("length").count().collect()}
     plan = np.array(sorted(plan_slots(counts, capacity)), np.int64).reshape(-1, len(Slots._fields))
 
@@ -195,4 +195,4 @@ def training_sequences(docs: DataFrame) -> DataFrame:
 
 def packed_documents(docs: DataFrame) -> DataFrame:
     """Where each document's tokens are in the training sequences, which are stored first."""
-    return placements(stored(training_sequences(docs), "training-sequences"))
+    return placements(stored(training_sequences(docs), "training-sequences", compression="zstd"))
