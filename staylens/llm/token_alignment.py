@@ -158,7 +158,7 @@ class Aligner:
         """Columns with one value per text, then the id pairs (first id shifted by 32 bits)
         that overlap somewhere in these texts, and how often each does.
 
-        The column ``links`` holds, as 32-bit numbers, the place of each link's pair.
+        The column ``links`` holds the place of each link's pair, in two or four bytes.
         """
         spaced = texts.where(texts.isna() | (texts == ""), " " + texts)
         data, offsets = column_bytes(spaced)
@@ -191,8 +191,9 @@ class Aligner:
         pairs = (ids_a[links["a"]] << 32 | ids_b[links["b"]])[np.argsort(owner, kind="stable")]
         places, pairs = pd.factorize(pairs)
         n_links = np.bincount(owner, minlength=len(texts))
-        ends = np.cumsum(n_links) * 4
-        raw = places.astype("<i4").tobytes()
+        width = 2 if len(pairs) <= 1 << 16 else 4
+        ends = np.cumsum(n_links) * width
+        raw = places.astype(f"<u{width}").tobytes()
         common_a = np.isin(a["start"], b["start"], assume_unique=True)
         common_b = np.isin(b["start"], a["start"], assume_unique=True)
         columns = {
@@ -201,7 +202,7 @@ class Aligner:
             "n_groups": np.bincount(a["document"][common_a], minlength=len(texts)),
             "n_links": n_links,
             "groups_sha256": self._digests(ids_a, ids_b, common_a, common_b, n_a, n_b),
-            "links": [raw[x:y] for x, y in zip(ends - n_links * 4, ends, strict=True)],
+            "links": [raw[x:y] for x, y in zip(ends - n_links * width, ends, strict=True)],
         }
         return columns, pairs, np.bincount(places, minlength=len(pairs))
 
@@ -283,7 +284,10 @@ def token_alignment(docs: DataFrame, tokenizer_path: str, model_path: str) -> Da
     def look_up(documents: pa.Table, counts: pa.Table) -> pa.Table:
         order = np.argsort(counts["place"].to_numpy())
         count, best = counts["count"].to_numpy()[order], counts["best"].to_numpy()[order]
-        own = [np.frombuffer(x, "<i4") for x in documents["links"].to_pylist()]
+        own = [
+            np.frombuffer(x, f"<u{len(x) // n}") if n else np.zeros(0, np.int64)
+            for x, n in zip(documents["links"].to_pylist(), documents["n_links"].to_pylist(), strict=True)
+        ]
         columns = {
             "n_best": pa.array([int(best[x].sum()) for x in own], pa.int64()),
             "count_sum": pa.array([int(count[x].sum()) for x in own], pa.int64()),
