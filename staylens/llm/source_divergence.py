@@ -27,21 +27,25 @@ TERM = re.compile(rb"[a-z\x80-\xff]+")
 #: Entries that a partition's stripes may hold before they are handed on.
 STRIPE_ENTRIES = 400_000
 #: Terms times sources that one task compares at a time.
-COMPARED_CELLS = 2_000_000
+COMPARED_CELLS = 250_000
 LEAST_DOCUMENTS = 3
 TOP_TERMS = 200
 
-_STRIPE = "lang string, term string, sources array<string>, documents array<long>, occurrences array<long>"
+_ENTRY = "lang string, term string, source string, documents long, occurrences long"
 _FOUND = "lang string, source string, part string, item string, value long"
 
 
-def _stripe_rows(tables: dict[str, dict[bytes, dict[str, list[int]]]]) -> pd.DataFrame:
-    rows = [
-        (lang, term.decode(), list(stripe), *map(list, zip(*stripe.values(), strict=True)))
-        for lang, stripes in tables.items()
-        for term, stripe in stripes.items()
-    ]
-    return pd.DataFrame(rows, columns=["lang", "term", "sources", "documents", "occurrences"])
+def _entries(tables: dict[str, dict[bytes, dict[str, list[int]]]]) -> Iterator[pd.DataFrame]:
+    """The stripes of each language, one row per entry."""
+    for lang, stripes in tables.items():
+        counts = [count for stripe in stripes.values() for count in stripe.values()]
+        yield pd.DataFrame({
+            "lang": lang,
+            "term": np.repeat(np.array([term.decode() for term in stripes], object), list(map(len, stripes.values()))),
+            "source": [source for stripe in stripes.values() for source in stripe],
+            "documents": [count[0] for count in counts],
+            "occurrences": [count[1] for count in counts],
+        })
 
 
 def fold_stripes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -70,20 +74,17 @@ def fold_stripes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     entry[0] += 1
                     entry[1] += count
             if entries >= STRIPE_ENTRIES:
-                yield _stripe_rows(tables)
+                yield from _entries(tables)
                 tables, entries = defaultdict(dict), 0
-    yield _stripe_rows(tables)
+    yield from _entries(tables)
 
 
 def merged_stripes(docs: DataFrame) -> DataFrame:
     """Per language, term and source: documents with the term, its occurrences there, and
     ``spread``, the documents of the language that have the term."""
     parts = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")]
-    folded = docs.select(*parts).mapInPandas(fold_stripes, _STRIPE)
-    entries = folded.repartition("lang", "term").select(
-        "lang", "term", F.inline(F.arrays_zip("sources", "documents", "occurrences"))
-    )
-    merged = entries.groupBy("lang", "term", F.col("sources").alias("source")).agg(
+    entries = docs.select(*parts).mapInPandas(fold_stripes, _ENTRY).repartition("lang", "term")
+    merged = entries.groupBy("lang", "term", "source").agg(
         F.sum("documents").alias("documents"), F.sum("occurrences").alias("occurrences")
     )
     return merged.withColumn("spread", F.sum("documents").over(Window.partitionBy("lang", "term")))
@@ -141,8 +142,9 @@ def source_divergence(
     they occur. Without documents there are no rows; a source without terms still has
     its pairs.
     """
-    merged = stored(merged_stripes(docs), "stripes")
-    terms = merged.where((F.col("term") != "") & (F.col("spread") >= least_documents))
+    frequent = (F.col("term") == "") | (F.col("spread") >= least_documents)
+    merged = stored(merged_stripes(docs).where(frequent), "stripes")
+    terms = merged.where("term != ''")
     sizes = terms.groupBy("lang", "source").agg(F.sum("occurrences").alias("occurrences"))
     widths = terms.groupBy("lang").agg(F.count_distinct("term").alias("terms"))
     groups = (

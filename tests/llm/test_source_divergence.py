@@ -64,7 +64,7 @@ def test_stripes_beyond_the_bound_add_up(monkeypatch):
     monkeypatch.setattr(sd, "STRIPE_ENTRIES", 5)
     frames = list(sd.fold_stripes(iter([batch])))
     two = [f[f["term"] == "two"] for f in frames if len(f)]
-    assert len(two) > 5 and sum(sum(map(sum, f["occurrences"])) for f in two) == 80
+    assert len(two) > 5 and sum(f["occurrences"].sum() for f in two) == 80
 
 
 def test_shares_are_exact_for_large_counts():
