@@ -254,7 +254,7 @@ def host_concentration(facts: DataFrame, history: DataFrame, lookup: DataFrame)
     per_area = (
         hosts.join(places, "listing_id")
         .groupBy("host_id", "lga_code")
-        .agg(F.count_distinct("listing_id").alias("n"))
+        .agg(F.count(F.lit(1)).alias("n"))
     )
     per_host = per_area.groupBy("host_id").agg(
         F.count("lga_code").alias("distinct_lgas"),
