@@ -62,7 +62,8 @@ def column_bytes(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
 
 def portions(texts: pd.Series, characters: int = 6_000_000) -> Iterator[slice]:
     """Cut a batch of texts into rows of about so many characters, to bound what they take."""
-    lengths = texts.str.len().fillna(0).to_numpy(np.int64)
+    # Not texts.str: that accessor and its column refer to each other, so both would stay in memory.
+    lengths = texts.fillna("").map(len).to_numpy(np.int64)
     offsets = np.concatenate([[0], np.cumsum(lengths)])
     return (slice(a, b) for a, b in slices(offsets, characters))
 

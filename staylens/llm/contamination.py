@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from staylens.llm.frames import free_name, partitions_for, stored
 from staylens.llm.word_line import WordLine
+from staylens.llm.worker_memory import frugally
 
 WINDOW_WORDS = 13
 #: Characters of benchmark text in one automaton; each takes about 1 KB of memory.
@@ -75,7 +76,7 @@ def _scanner(items: list[tuple[str | None, str]], window_words: int):
     @F.pandas_udf(HITS)
     def scan(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
         finder = PassageFinder(items, window_words)
-        for batch in batches:
+        for batch in frugally(batches):
             rows = []
             for text, spans_before, items_before in zip(*batch, strict=True):
                 line = WordLine(text)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from staylens.llm.byte_text import IS_SPACE, hashed_words, mix, portions
 from staylens.llm.frames import stored
+from staylens.llm.worker_memory import frugally
 
 SHINGLE_WORDS = 5
 #: Unless told otherwise, documents are linked if they share so many hundredths of their joint runs.
@@ -125,7 +126,7 @@ def _near(one: pd.Series, other: pd.Series, percent: int) -> pd.Series:
 
 def run_sets(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     """Each text's set of runs, in order."""
-    for texts in batches:
+    for texts in frugally(batches):
         for rows in portions(texts):
             runs, starts = shingles(texts[rows])
             own = (np.unique(runs[a:b]) for a, b in zip(starts, starts[1:], strict=False))
@@ -143,7 +144,7 @@ def link_blocks(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     within = rows.low.iloc[0] == rows.high.iloc[0]
     if not len(one) or not len(other):
         return pd.DataFrame({"a": [], "b": []}, dtype=np.int64)
-    keys, ids, sizes = np.stack(other["keys"]), other.id.to_numpy(), other.runs.str.len().to_numpy()
+    keys, ids, sizes = np.stack(other["keys"]), other.id.to_numpy(), other.runs.map(len).to_numpy()
     runs, owner = np.concatenate(other.runs.to_list()), np.repeat(np.arange(len(other)), sizes)
     order, n_keys = np.argsort(runs), keys.shape[1] // 2
     runs, owner = runs[order], owner[order]
@@ -238,12 +239,12 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT_SHARED) -> DataFrame
     n_keys = keys_for(percent)
 
     def signatures(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
+        for texts in frugally(batches):
             for rows in portions(texts):
                 yield _signed(texts[rows], n_keys)
 
     def are_near(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for one, other in batches:
+        for one, other in frugally(batches):
             for rows in portions(one):
                 yield _near(one[rows], other[rows], percent)
 

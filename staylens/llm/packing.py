@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from staylens.llm.frames import stored
 from staylens.llm.tokenizing import default_tokenizer, encoder, read_tokenizer
+from staylens.llm.worker_memory import frugally
 from staylens.operators.sizing import broadcast_if_small
 
 SEQUENCE_TOKENS = 4096
@@ -94,7 +95,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, made = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
-        for batch in batches:
+        for batch in frugally(batches):
             seen = 0
             for counts, ids in encoder(tokenizer_json).encode(batch.column(1).to_pandas()):
                 if len(ids) and ids.max() >= 1 << 16:

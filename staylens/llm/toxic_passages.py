@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.llm.frames import free_name, stored
+from staylens.llm.worker_memory import frugally
 
 #: Labelled documents that the word weights are learned from, at most (about).
 TRAINING_DOCUMENTS = 20_000
@@ -139,7 +140,7 @@ class ToxicityModel:
 
 
 def _count_units(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+    for batch in frugally(batches):
         counts = Counter()
         for text, toxic in zip(batch.text, batch.toxic, strict=True):
             counts.update((unit, toxic) for unit in units_of(words_of(text)))
@@ -212,7 +213,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, usable: Column) -> Toxici
 
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lexicons = [Weights(units) for units in from_others]
-        for batch in batches:
+        for batch in frugally(batches):
             words = [words_of(text) for text in batch.text]
             found = [passages(lexicons[t], w) for t, w in zip(batch.toxic, words, strict=True)]
             totals = [[total for *_, total in f] for f in found]
@@ -245,7 +246,7 @@ def toxicity(model: ToxicityModel, text: str = "text") -> Column:
 
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         weights = Weights(model.units)
-        for texts in batches:
+        for texts in frugally(batches):
             rows = []
             for text in texts:
                 words = words_of(text)
