@@ -727,12 +727,35 @@ def suggested_listing_price(
     return PR.suggested_listing_price((typed or Typed(spark, tables_dir)).facts)
 
 
+def _facts_of_all_years(t: Typed) -> DataFrame:
+    """Typed facts of the present listing files and of the earlier, narrower ones."""
+    earlier = t.inputs.table("earlier_scrapes")
+    return FX.silver_facts(t.inputs.listing_scrapes.unionByName(earlier, allowMissingColumns=True))
+
+
 def lga_occupancy_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Average booked nights per area and month against the same month a year before."""
     t = Typed(spark, tables_dir)
-    earlier = t.inputs.table("earlier_scrapes")
-    raw = t.inputs.listing_scrapes.unionByName(earlier, allowMissingColumns=True)
-    return TR.lga_occupancy_trend(FX.silver_facts(raw), t.lookup)
+    return TR.lga_occupancy_trend(_facts_of_all_years(t), t.lookup)
+
+
+def lga_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly price index per area, comparing every listing only with itself."""
+    t = Typed(spark, tables_dir)
+    return TR.lga_price_index(_facts_of_all_years(t), t.lookup)
+
+
+def night_cap_breaches(spark: SparkSession, tables_dir: str, max_nights: int = 180) -> DataFrame:
+    """Entire homes let for more nights within twelve months than a night cap allows."""
+    return AC.night_cap_breaches(_facts_of_all_years(Typed(spark, tables_dir)), max_nights)
+
+
+def lga_revenue_concentration(
+    spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
+) -> DataFrame:
+    """How far each area's revenue is in the hands of a few hosts."""
+    t = typed or Typed(spark, tables_dir)
+    return AC.lga_revenue_concentration(t.facts, t.lookup)
 
 
 def lga_revenue_correlations(

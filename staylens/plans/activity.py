@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions import measures as M
+from staylens.operators.areas import attach_areas
 from staylens.operators.components import connected_components
 from staylens.plans.warehouse import materialize
 
@@ -71,3 +72,57 @@ def host_operator_groups(facts: DataFrame) -> DataFrame:
     return hosts.drop("listings").join(sizes, "group_id").select(
         "host_id", "group_id", "group_hosts", "group_listings"
     )
+
+
+def lga_revenue_concentration(facts: DataFrame, lookup: DataFrame) -> DataFrame:
+    """How far each area's revenue is in the hands of a few hosts.
+
+    Only hosts with revenue above 0 in the area count. Scrapes are summed per host and area
+    first, so that ranking an area sorts one row per host.
+    """
+    earned = attach_areas(facts.where("host_id is not null"), lookup).groupBy("lga_code", "host_id")
+    earned = earned.agg(M.estimated_revenue().alias("revenue")).where("revenue > 0")
+    area = Window.partitionBy("lga_code")
+    down = area.orderBy(F.desc("revenue"), "host_id").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = earned.select(
+        "lga_code",
+        "revenue",
+        F.row_number().over(down).alias("place"),
+        F.sum("revenue").over(down).alias("so_far"),
+        F.count(F.lit(1)).over(area).alias("hosts"),
+        F.sum("revenue").over(area).alias("total"),
+    )
+    total = F.sum("revenue").cast("double")
+    in_top_tenth = (F.col("place") - 1) * 10 < F.col("hosts")
+    return ranked.groupBy("lga_code").agg(
+        F.count(F.lit(1)).alias("hosts"),
+        F.sum("revenue").cast(M.MONEY).alias("estimated_revenue"),
+        (F.max("revenue").cast("double") / total).alias("top_host_share"),
+        (F.sum(F.when(in_top_tenth, F.col("revenue"))).cast("double") / total).alias("top_tenth_share"),
+        F.min(F.when(F.col("so_far") * 2 >= F.col("total"), F.col("place"))).cast("bigint").alias("hosts_for_half"),
+    )
+
+
+def night_cap_breaches(facts: DataFrame, max_nights: int = 180) -> DataFrame:
+    """Entire homes booked for more than ``max_nights`` nights within twelve calendar months.
+
+    A month counts by the listing's latest active scrape in it; a scrape that doesn't state
+    its nights adds none.
+    """
+    homes = facts.where((F.col("room_type") == "Entire home/apt") & M.is_active())
+    latest = F.max_by(F.struct(M.stays().alias("nights"), "host_id"), "scraped_date")
+    monthly = homes.groupBy("listing_id", M.scrape_month().alias("month")).agg(latest.alias("last"))
+    number = F.year("month") * 12 + F.month("month")
+    year = Window.partitionBy("listing_id").orderBy(number).rangeBetween(-11, 0)
+    nights = F.coalesce("last.nights", F.lit(0)).cast("bigint")
+    totals = monthly.select("listing_id", "month", "last.host_id", F.sum(nights).over(year).alias("total"))
+    peak = F.min(F.struct((-F.col("total")).alias("less"), "month", "host_id"))
+    over = F.min(F.when(F.col("total") > max_nights, F.col("month")))
+    found = totals.groupBy("listing_id").agg(peak.alias("peak"), over.alias("first_month_over"))
+    return found.where("first_month_over is not null").select(
+        "listing_id",
+        "peak.host_id",
+        "first_month_over",
+        (-F.col("peak.less")).alias("peak_nights"),
+        F.col("peak.month").alias("peak_month"),
+    )

@@ -43,6 +43,34 @@ def lga_occupancy_trend(facts: DataFrame, lookup: DataFrame) -> DataFrame:
     return paired.where("seen").drop("seen").withColumn("change", change)
 
 
+def lga_price_index(facts: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Monthly price index per area that compares every listing only with itself.
+
+    The change of a month is the geometric mean over the listings priced in it and in the
+    month before. The index starts at 100, and again after a month without such listings.
+    """
+    number = F.year("month") * 12 + F.month("month")
+    priced = attach_areas(facts.where("price > 0"), lookup).groupBy(
+        "lga_code", "listing_id", M.scrape_month().alias("month")
+    )
+    priced = priced.agg(F.ln(F.max_by("price", "scraped_date").cast("double")).alias("log_price"))
+    before = Window.partitionBy("lga_code", "listing_id").orderBy(number).rangeBetween(-1, -1)
+    change = F.col("log_price") - F.max("log_price").over(before)
+    monthly = priced.select("lga_code", "month", change.alias("change")).groupBy("lga_code", "month").agg(
+        F.count("change").alias("matched_listings"), F.avg("change").alias("change")
+    )
+    so_far = Window.partitionBy("lga_code").orderBy("month")
+    series = F.count_if(F.col("change").isNull()).over(so_far)
+    within = Window.partitionBy("lga_code", "series").orderBy("month")
+    return monthly.withColumn("series", series).select(
+        "lga_code",
+        "month",
+        "matched_listings",
+        F.exp("change").alias("price_change"),
+        (F.exp(F.coalesce(F.sum("change").over(within), F.lit(0.0))) * 100).alias("price_index"),
+    )
+
+
 def _correlation(a: str, b: str) -> Column:
     """Linear correlation; null unless both sides have two different values."""
     varied = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
