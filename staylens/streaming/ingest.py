@@ -1,8 +1,10 @@
 """Stream listing files into the raw listing table as they land.
 
 The landing folder is read with Spark's file stream source: files are taken
-oldest first by landing time, a bounded number per micro-batch, and the
-checkpoint records which files were consumed. Each micro-batch is written
+oldest first by landing time, and the checkpoint records which files were
+consumed. A running stream takes a bounded number of files per micro-batch. A
+catch-up run takes all that have landed in one batch: a file is read by one task,
+so files are read side by side only within a batch. Each micro-batch is written
 with dynamic partition overwrite on the delivery partitions it holds, so a
 batch replayed after a failure (same files, same batch id) replaces its own
 partial output: every delivery lands exactly once across restarts. Late
@@ -26,9 +28,12 @@ LISTING_TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in LI
 
 
 def listing_file_stream(
-    spark: SparkSession, landing_glob: str, files_per_batch: int = 1
+    spark: SparkSession, landing_glob: str, files_per_batch: int | None = 1
 ) -> DataFrame:
-    """Listing rows of newly landed files, as text, with their delivery identity."""
+    """Listing rows of newly landed files, as text, with their delivery identity.
+
+    Without ``files_per_batch``, a batch holds every file that has landed.
+    """
     stream = (
         spark.readStream.format("csv")
         .schema(LISTING_TEXT_SCHEMA)
@@ -38,9 +43,10 @@ def listing_file_stream(
         .option("multiLine", True)
         .option("nullValue", L.NULL_TEXT)
         .option("maxFileAge", "36500d")  # a file may land with an old modification time
-        .option("maxFilesPerTrigger", files_per_batch)
-        .load(landing_glob)
     )
+    if files_per_batch is not None:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    stream = stream.load(landing_glob)
     return stream.select(*LISTING_COLUMNS, *L.delivery_identity())
 
 
@@ -58,7 +64,7 @@ def start_listing_ingest(
     landing_glob: str,
     raw_root: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
     available_now: bool = True,
     processing_time: str = "1 minute",
 ) -> StreamingQuery:
@@ -82,8 +88,15 @@ def start_listing_ingest(
 
 
 def catch_up_listing_ingest(
-    spark: SparkSession, landing_glob: str, raw_root: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession,
+    landing_glob: str,
+    raw_root: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
 ) -> None:
-    """Ingest everything that has landed, newer copies at known paths included."""
+    """Ingest everything that has landed, newer copies at known paths included.
+
+    All new files form one batch, unless ``files_per_batch`` bounds it.
+    """
     start_listing_ingest(spark, landing_glob, raw_root, checkpoint, files_per_batch).awaitTermination()
     L.load_missed_deliveries(spark, landing_glob, raw_root)

@@ -133,3 +133,14 @@ def test_scheduled_run_without_listing_files_succeeds(spark, scratch_dir):
     warehouse = Warehouse(spark, f"{scratch_dir}/warehouse")
     counts = load_and_refresh(warehouse, f"{scratch_dir}/none", [f"{scratch_dir}/none"])
     assert {r.row_count for r in counts.collect()} == {0}
+
+
+def test_catch_up_reads_all_landed_files_in_one_batch(spark, scratch_dir):
+    landing = f"{scratch_dir}/landing"
+    for month in range(1, 6):
+        text = _delivery(month, range(3), "100", str(month))
+        _write(f"{landing}/{month}.csv", text, dt.datetime(2021, month, 12))
+    SI.catch_up_listing_ingest(spark, f"{landing}/*.csv", f"{scratch_dir}/raw", f"{scratch_dir}/c")
+    raw = spark.read.parquet(f"{scratch_dir}/raw/{L.LISTING_RAW_TABLE}")
+    assert Counter(r.source_file for r in raw.collect()) == {f"{month}.csv": 3 for month in range(1, 6)}
+    assert raw.select(L.LOAD_RUN).distinct().count() == 1
