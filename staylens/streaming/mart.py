@@ -15,7 +15,7 @@ unfinished batch, which rewrites the same partitions.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -37,14 +37,16 @@ def _refresh_months(raw_path: str, mart_path: str):
         rows = batch.withColumn(MONTH, month).withColumn(
             L.DELIVERY_PARTITION, L.delivery_id(F.col("source_file"), F.col("delivered_at"))
         )
+        seen = Observation()
         (
-            rows.write.mode("overwrite")
+            rows.observe(seen, F.collect_set(MONTH).alias("months"))
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(MONTH, L.DELIVERY_PARTITION)
             .parquet(raw_path)
         )
         # One entry per calendar month touched by the batch: a bounded list.
-        months = [r[0] for r in rows.select(MONTH).distinct().collect() if r[0] is not None]
+        months = seen.get["months"]
         if not months:
             return
         stored = spark.read.parquet(raw_path).where(F.col(MONTH).isin(months))
@@ -66,7 +68,7 @@ def start_neighbourhood_mart(
     raw_path: str,
     mart_path: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
     available_now: bool = True,
     processing_time: str = "1 minute",
 ) -> StreamingQuery:
@@ -90,12 +92,12 @@ def catch_up_neighbourhood_mart(
     raw_path: str,
     mart_path: str,
     checkpoint: str,
-    files_per_batch: int = 100,
+    files_per_batch: int | None = None,
 ) -> None:
     """Bring the mart up to date with everything that has landed.
 
-    The stream takes many files per batch, so a month is recomputed once for all
-    of them. It reads each path once; newer copies at known paths are found by
+    All new files form one batch, unless ``files_per_batch`` bounds it, so a month is
+    recomputed once for all of them. The stream reads each path once; newer copies at known paths are found by
     comparing the folder with the stored deliveries.
     """
     start_neighbourhood_mart(

@@ -144,3 +144,17 @@ def test_catch_up_reads_all_landed_files_in_one_batch(spark, scratch_dir):
     raw = spark.read.parquet(f"{scratch_dir}/raw/{L.LISTING_RAW_TABLE}")
     assert Counter(r.source_file for r in raw.collect()) == {f"{month}.csv": 3 for month in range(1, 6)}
     assert raw.select(L.LOAD_RUN).distinct().count() == 1
+
+
+def test_catch_up_recomputes_a_month_once_for_all_landed_files(spark, scratch_dir, monkeypatch):
+    runs = []
+    monkeypatch.setattr(SM, "monthly_mart", lambda facts, key: runs.append(key) or monthly_mart(facts, key))
+    for i in range(101):
+        text = _delivery(1, range(i, i + 1), "100", "1")
+        _write(f"{scratch_dir}/landing/{i}.csv", text, dt.datetime(2021, 1, 12))
+    mart = f"{scratch_dir}/mart"
+    SM.catch_up_neighbourhood_mart(
+        spark, f"{scratch_dir}/landing/*.csv", f"{scratch_dir}/raw", mart, f"{scratch_dir}/c"
+    )
+    assert len(runs) == 1
+    assert sum(r.distinct_listings for r in SM.read_mart(spark, mart).collect()) == 101
