@@ -8,9 +8,9 @@ rows that lose are not dropped silently: :func:`fact_quarantine` lists them
 with the reason.
 
 The typed table is one aggregation: the greatest row per (listing_id,
-scraped_date) in order of precedence. Partial (map-side) aggregation keeps one
-row per key and input split, so rows are shuffled once and a huge group of copies
-never reaches one task. The quarantine has a pass of its own: it counts copies by
+scraped_date) in order of precedence. Rows are first dealt out by listing, as they
+are read: no task sorts or holds its share of the input, only one partition of the
+shuffle. The quarantine has a pass of its own: it counts copies by
 an aggregation on every column and ranks the distinct rows that remain.
 """
 
@@ -124,11 +124,13 @@ def keep_latest(typed: DataFrame) -> DataFrame:
     precedence as :func:`silver_facts`; rows without a date are dropped.
 
     Merging new typed rows into a stored typed table is ``keep_latest`` over
-    both, which is why replaying the same rows changes nothing.
+    both, which is why replaying the same rows changes nothing. The result is
+    partitioned by listing, so work per listing needs no further shuffle.
     """
     order = [c for c in _PRECEDENCE + _TIE_BREAK + _TEXT_TIE_BREAK if c in typed.columns]
     latest = (
         typed.where(F.col("scraped_date").isNotNull())
+        .repartition("listing_id")
         .groupBy(*_KEYS)
         .agg(F.max(F.struct(*order)).alias("latest"))
     )

@@ -52,7 +52,10 @@ def test_typed_facts_shuffle_once_after_collapsing_copies(spark):
 
     plan = _plan(silver_facts(Inputs(spark, data_dir("sf0.001")).listing_scrapes))
     assert plan.count("Exchange hashpartitioning(listing_id") == plan.count("Exchange ") == 1
-    assert "partial_max" in plan[plan.index("Exchange ") :]
+    # Copies collapse right after the shuffle; below it, no task sorts or holds its whole split.
+    above, below = plan.split("Exchange ")
+    assert "partial_max" in above
+    assert "Sort" not in below and "Aggregate" not in below
 
 
 def test_copies_collapse_map_side_before_the_ranking_shuffle(spark):
