@@ -12,9 +12,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions import parsing as P
+from staylens.operators.sizing import broadcast_if_small
 from staylens.operators.spelling import closest_names, plain_spelling
 from staylens.schemas import DELIVERY_COLUMNS, LISTING_PARSED_COLUMNS, RAW_LISTING_COLUMNS
 
+# Hashes of repeated rows (8 bytes each) that are still sent to every task.
+MAX_RECURRING = 2_000_000
+
 
 def _parses(name: str, text):
     sql_type = LISTING_PARSED_COLUMNS[name]
@@ -62,9 +66,18 @@ def fact_cell_errors(raw: DataFrame) -> DataFrame:
 
 
 def duplicate_fact_rows(raw: DataFrame) -> DataFrame:
-    """Raw rows occurring more than once, identical in all columns (null equals null)."""
+    """Raw rows occurring more than once, identical in all columns (null equals null).
+
+    Rows are counted by a hash first. Only rows whose hash recurs are then compared in
+    full, so the wide rows that occur once are neither held nor shuffled.
+    """
+    row_hash = F.xxhash64(*RAW_LISTING_COLUMNS)
+    counts = raw.groupBy(row_hash.alias("row_hash")).agg(F.count(F.lit(1)).alias("rows"))
+    recurring = broadcast_if_small(counts.where("rows > 1").select("row_hash"), MAX_RECURRING)
     return (
-        raw.groupBy(*RAW_LISTING_COLUMNS)
+        raw.withColumn("row_hash", row_hash)
+        .join(recurring, "row_hash", "left_semi")
+        .groupBy(*RAW_LISTING_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
         .select(

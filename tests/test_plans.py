@@ -66,3 +66,9 @@ def test_copies_collapse_map_side_before_the_ranking_shuffle(spark):
     window_at = plan.index("Window")
     # A partial (map-side) and a final aggregate on every column sit below the window.
     assert plan[window_at:].count("HashAggregate(keys=[listing_id") >= 2
+
+
+def test_duplicates_compare_only_rows_whose_hash_recurs(spark):
+    plan = _plan(jobs.duplicate_fact_rows(spark, data_dir("sf0.001")))
+    whole_rows = plan.index("HashAggregate(keys=[listing_id")
+    assert "LeftSemi" in plan[whole_rows:]
