@@ -10,8 +10,8 @@ with the reason.
 The typed table is one aggregation: the greatest row per (listing_id,
 scraped_date) in order of precedence. Rows are first dealt out by listing, as they
 are read: no task sorts or holds its share of the input, only one partition of the
-shuffle. The quarantine has a pass of its own: it counts copies by
-an aggregation on every column and ranks the distinct rows that remain.
+shuffle. The quarantine has a pass of its own over the few columns that it needs: it
+counts copies and ranks the distinct rows that remain.
 """
 
 from __future__ import annotations
@@ -20,7 +20,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions import parsing as P
+from staylens.operators.sizing import broadcast_if_small
 from staylens.schemas import (
+    DELIVERY_COLUMNS,
     LISTING_COLUMNS,
     LISTING_PARSED_COLUMNS,
     LISTING_TEXT_COLUMNS,
@@ -80,8 +82,7 @@ def typed_listing_rows(raw: DataFrame) -> DataFrame:
 def _rank_by_key(typed: DataFrame) -> DataFrame:
     """Rank each dated row among the rows of its (listing_id, scraped_date)."""
     order = Window.partitionBy(*_KEYS).orderBy(
-        *[F.col(c).desc_nulls_last() for c in _PRECEDENCE + _TIE_BREAK + _TEXT_TIE_BREAK
-          if c in typed.columns]
+        *[F.col(c).desc_nulls_last() for c in [*_PRECEDENCE, "_values", *_TEXT_TIE_BREAK]]
     )
     whole = Window.partitionBy(*_KEYS)
     dated = F.col("scraped_date").isNotNull()
@@ -90,15 +91,32 @@ def _rank_by_key(typed: DataFrame) -> DataFrame:
     )
 
 
+def _mixed_spellings(rows: DataFrame) -> DataFrame:
+    """Deliveries that spell a scrape date in more than one way, with that date."""
+    spelled = rows.select(*DELIVERY_COLUMNS, "scraped_date_text").distinct()
+    dated = spelled.withColumn("scraped_date", P.parse_date(F.col("scraped_date_text")))
+    per_date = dated.groupBy(*DELIVERY_COLUMNS, "scraped_date").agg(F.count(F.lit(1)).alias("spellings"))
+    return per_date.where("scraped_date IS NOT NULL AND spellings > 1").drop("spellings")
+
+
 def _distinct_rows(typed: DataFrame) -> DataFrame:
-    """Typed rows with exact copies collapsed, and ``_copies`` counting them.
+    """Scrapes with copies collapsed, and ``_copies`` counting them.
+
+    Only the few columns that the quarantine needs are dealt out, by listing. A large
+    group of copies is counted as it is read, and never held or ranked.
 
-    A group of copies can be very large (a file delivered many times, or a
-    row repeated inside a file). Grouping on every column lets partial
-    aggregation collapse copies within each input split before the shuffle,
-    so no task ever receives a whole group of copies.
+    Scrapes of one delivery that tie differ for the quarantine only in how their date
+    is spelled. Only where a delivery mixes spellings do the other columns
+    (``_values``) tell which of them the typed table keeps.
     """
-    return typed.groupBy(*typed.columns).agg(F.count(F.lit(1)).alias(_COPIES))
+    mixed = broadcast_if_small(_mixed_spellings(typed)).withColumn("_mixed", F.lit(True))
+    on = [*DELIVERY_COLUMNS, "scraped_date"]
+    rows = typed.join(mixed, on, "left").withColumn("_values", F.when(F.col("_mixed"), F.struct(*_TIE_BREAK)))
+    keys = [*_KEYS, *_PRECEDENCE, *_TEXT_TIE_BREAK, "_values"]
+    # These rows shrink so much in a shuffle that partitions merged by size would hold too many.
+    count = int(typed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = rows.select(*keys).repartition(count, "listing_id")
+    return dealt.groupBy(*keys).agg(F.count(F.lit(1)).alias(_COPIES))
 
 
 def replicate(df: DataFrame, count_col: str, chunk: int = 65536) -> DataFrame:
@@ -138,14 +156,9 @@ def keep_latest(typed: DataFrame) -> DataFrame:
 
 
 def ranked_rows(raw: DataFrame) -> DataFrame:
-    """Distinct typed rows with their copy counts, dated rows ranked within
-    their (listing_id, scraped_date)."""
-    distinct = _distinct_rows(typed_listing_rows(raw))
-    dated = F.col("scraped_date").isNotNull()
-    undated = distinct.where(~dated).withColumn(_RANK, F.lit(None).cast("int")).withColumn(
-        _TOP_SCRAPE, F.lit(None).cast("bigint")
-    )
-    return _rank_by_key(distinct.where(dated)).unionByName(undated)
+    """Distinct scrapes with their copy counts, dated ones ranked within their
+    (listing_id, scraped_date)."""
+    return _rank_by_key(_distinct_rows(typed_listing_rows(raw)))
 
 
 def silver_facts(raw: DataFrame) -> DataFrame:

@@ -169,3 +169,15 @@ def test_a_huge_group_of_copies_keeps_one_row(spark):
     assert sorted((r.listing_id, r.scrape_id) for r in kept.collect()) == [(8, 4), (9, 5)]
     reasons = Counter(r.reason for r in FX.fact_quarantine(raw).collect())
     assert reasons == {"duplicate": 2999, "superseded": 1}
+
+
+def test_quarantine_lists_the_spelling_that_the_typed_table_leaves_out(spark):
+    # Made-up rows of one delivery that tie except for the price and how the date is spelled.
+    rows = [
+        {"scraped_date": "2021-01-01", "price": "90"},
+        {"scraped_date": "1/01/2021", "price": "100"},
+        {"scraped_date": "1/01/2021", "price": "80"},
+    ]
+    left_out = FX.fact_quarantine(raw_listings(spark, rows)).collect()
+    assert sorted(r.scraped_date_text for r in left_out) == ["1/01/2021", "2021-01-01"]
+    assert {r.reason for r in left_out} == {"duplicate"}

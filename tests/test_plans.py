@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from conftest import data_dir
@@ -72,3 +74,12 @@ def test_duplicates_compare_only_rows_whose_hash_recurs(spark):
     plan = _plan(jobs.duplicate_fact_rows(spark, data_dir("sf0.001")))
     whole_rows = plan.index("HashAggregate(keys=[listing_id")
     assert "LeftSemi" in plan[whole_rows:]
+
+
+def test_quarantine_deals_rows_out_before_any_task_counts_them(spark):
+    from staylens.operators.facts import fact_quarantine
+    from staylens.sources.tables import Inputs
+
+    plan = _plan(fact_quarantine(Inputs(spark, data_dir("sf0.001")).listing_scrapes))
+    above, below = re.split(r"Exchange hashpartitioning\(listing_id#\d+L, \d+\)", plan)
+    assert "HashAggregate(keys=[listing_id" in above and "HashAggregate(keys=[listing_id" not in below
