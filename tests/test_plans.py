@@ -66,7 +66,7 @@ def test_copies_collapse_map_side_before_the_ranking_shuffle(spark):
 
     plan = _plan(fact_quarantine(Inputs(spark, data_dir("sf0.001")).listing_scrapes))
     window_at = plan.index("Window")
-    # A partial (map-side) and a final aggregate on every column sit below the window.
+    # A partial and a final aggregate that collapse copies sit below the window.
     assert plan[window_at:].count("HashAggregate(keys=[listing_id") >= 2
 
 
