@@ -34,15 +34,29 @@ from staylens.plans import trends as TR
 from staylens.plans import warehouse as W
 from staylens.functions import measures as M
 from staylens.operators import upsert as UP
+from staylens.schemas import TRACKED_COLUMNS
 from staylens.sources import landing as L
 from staylens.sources.tables import Inputs
 
+# Fact columns that reports read.
+_REVENUE = ["price", "has_availability", "availability_30"]
+_AREA_REVENUE = ["listing_neighbourhood", *_REVENUE]
+_HOST_REVENUE = ["host_id", *_AREA_REVENUE]
+_TYPE_REVENUE = ["property_type", "room_type", *_AREA_REVENUE]
+_SIZE_REVENUE = ["accommodates", *_TYPE_REVENUE]
+_HISTORY_REVENUE = [*TRACKED_COLUMNS, *_REVENUE]
+
 
 class Typed:
-    """Typed tables derived from one input folder, built lazily and shared."""
+    """Typed tables derived from one input folder, built lazily and shared.
+
+    ``columns`` names the fact columns that the job reads beside the listing and the
+    date; the others are then neither parsed, shuffled nor stored. Default: all.
+    """
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, columns: list[str] | None = None):
         self.inputs = Inputs(spark, tables_dir)
+        self.columns = columns
 
     @classmethod
     def from_warehouse(cls, warehouse: W.Warehouse, run_id: str | None = None) -> "Typed":
@@ -67,7 +81,7 @@ class Typed:
     def facts(self) -> DataFrame:
         """Typed facts, stored once per job: most reports read them in several
         branches, and a stored table gives each branch a pruned scan."""
-        return W.materialize(FX.silver_facts(self.inputs.listing_scrapes), "silver_facts")
+        return W.materialize(FX.silver_facts(self.inputs.listing_scrapes, self.columns), "silver_facts")
 
     @cached_property
     def history(self) -> DataFrame:
@@ -143,7 +157,7 @@ def listing_snapshot(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
     """The versioned listing history, stored."""
-    t = typed or Typed(spark, tables_dir)
+    t = typed or Typed(spark, tables_dir, TRACKED_COLUMNS)
     wh = W.Warehouse.in_shared_dir(spark)
     return wh.write_derived(t.history, "listing_snapshot")
 
@@ -152,7 +166,7 @@ def listing_asof_snapshot(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
     """Each typed scrape with the listing-history version valid on its date."""
-    t = typed or Typed(spark, tables_dir)
+    t = typed or Typed(spark, tables_dir, ["scrape_id", *TRACKED_COLUMNS])
     return H.attach_valid_version(t.facts, t.history)
 
 
@@ -160,7 +174,7 @@ def current_listing_attributes(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
     """Each listing's current host, neighbourhood and types, with its last scrape date."""
-    t = typed or Typed(spark, tables_dir)
+    t = typed or Typed(spark, tables_dir, TRACKED_COLUMNS)
     return H.current_listing_attributes(t.history, t.facts)
 
 
@@ -171,14 +185,14 @@ def listing_attributes_as_of(
     typed: "Typed | None" = None,
 ) -> DataFrame:
     """Each listing's history version valid on ``as_of``."""
-    return H.attributes_as_of((typed or Typed(spark, tables_dir)).history, as_of)
+    return H.attributes_as_of((typed or Typed(spark, tables_dir, TRACKED_COLUMNS)).history, as_of)
 
 
 def listing_attribute_changes(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
     """Change log of listing hosts, neighbourhoods and types."""
-    return H.listing_attribute_changes((typed or Typed(spark, tables_dir)).history)
+    return H.listing_attribute_changes((typed or Typed(spark, tables_dir, TRACKED_COLUMNS)).history)
 
 
 def silver_lga_codes(
@@ -239,7 +253,7 @@ def neighbourhood_lga_map(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
     """Each neighbourhood spelling in the facts with the area codes it resolves to."""
-    t = typed or Typed(spark, tables_dir)
+    t = typed or Typed(spark, tables_dir, ["listing_neighbourhood"])
     return A.neighbourhood_lga_map(t.facts, t.lookup, t.codes)
 
 
@@ -247,7 +261,7 @@ def unmapped_neighbourhoods(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
     """Neighbourhood spellings that resolve to no area, why, and the rows they lose."""
-    t = typed or Typed(spark, tables_dir)
+    t = typed or Typed(spark, tables_dir, ["listing_neighbourhood"])
     return A.unmapped_neighbourhoods(t.facts, t.suburbs, t.lookup)
 
 
@@ -265,21 +279,21 @@ def lga_revenue(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
     """Revenue and revenue per active listing per area, as the original reports join."""
-    return (typed or Typed(spark, tables_dir)).lga_revenue
+    return (typed or Typed(spark, tables_dir, _HISTORY_REVENUE)).lga_revenue
 
 
 def lga_revenue_intended(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
     """Revenue and revenue per active listing per area, each scrape counted once."""
-    return (typed or Typed(spark, tables_dir)).lga_revenue_intended
+    return (typed or Typed(spark, tables_dir, _AREA_REVENUE)).lga_revenue_intended
 
 
 def lga_revenue_rank(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
     """Areas ranked by revenue per active listing, ties sharing a rank."""
-    t = typed or Typed(spark, tables_dir)
+    t = typed or Typed(spark, tables_dir, _AREA_REVENUE)
     return RV.lga_revenue_rank(t.lga_revenue_intended, t.codes)
 
 
@@ -295,14 +309,14 @@ def neighbourhood_revenue(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
     """Revenue and revenue per active listing per listing neighbourhood."""
-    return RV.neighbourhood_revenue((typed or Typed(spark, tables_dir)).facts)
+    return RV.neighbourhood_revenue((typed or Typed(spark, tables_dir, _AREA_REVENUE)).facts)
 
 
 def neighbourhood_revenue_by_host(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
     """Revenue per neighbourhood crediting each host's revenue to all its neighbourhoods."""
-    t = typed or Typed(spark, tables_dir)
+    t = typed or Typed(spark, tables_dir, _HISTORY_REVENUE)
     return RV.neighbourhood_revenue_by_host(t.facts, t.history)
 
 
@@ -326,7 +340,7 @@ def listing_month_revenue(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
     """Per listing and month: scrapes, latest host, stays and revenue."""
-    return RV.listing_month_revenue((typed or Typed(spark, tables_dir)).facts)
+    return RV.listing_month_revenue((typed or Typed(spark, tables_dir, ["host_id", *_REVENUE])).facts)
 
 
 def lga_listing_type_revenue(
@@ -349,7 +363,7 @@ def top_hosts_by_revenue(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
     """The ten hosts with the highest estimated revenue."""
-    t = typed or Typed(spark, tables_dir)
+    t = typed or Typed(spark, tables_dir, _HOST_REVENUE)
     return RV.top_hosts_by_revenue(RV.host_portfolio(t.facts, t.lookup))
 
 
@@ -361,7 +375,7 @@ def top_lga_demographics(
 ) -> DataFrame:
     """Census profile of the three top-ranked areas, ranked by money text as the original
     report does."""
-    t = typed or Typed(spark, tables_dir)
+    t = typed or Typed(spark, tables_dir, _HISTORY_REVENUE)
     return R.lga_demographics_by_text(t.lga_revenue, t.profile, highest=True)
 
 
@@ -370,7 +384,7 @@ def bottom_lga_demographics(
 ) -> DataFrame:
     """Census profile of the three lowest-ranked areas, ranked by money text as the original
     report does."""
-    t = typed or Typed(spark, tables_dir)
+    t = typed or Typed(spark, tables_dir, _HISTORY_REVENUE)
     return R.lga_demographics_by_text(t.lga_revenue, t.profile, highest=False)
 
 
@@ -378,7 +392,7 @@ def top_lga_demographics_intended(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
     """Census profile of the three areas earning most per active listing."""
-    t = typed or Typed(spark, tables_dir)
+    t = typed or Typed(spark, tables_dir, _AREA_REVENUE)
     return R.lga_demographics_by_value(t.lga_revenue_intended, t.profile, highest=True)
 
 
@@ -395,7 +409,7 @@ def lga_revenue_vs_age(
 ) -> DataFrame:
     """Revenue per active listing per suburb-map area name beside median age, as the original
     report computes it."""
-    t = typed or Typed(spark, tables_dir)
+    t = typed or Typed(spark, tables_dir, _HISTORY_REVENUE)
     return R.lga_revenue_vs_age(t.facts, t.history, t.suburbs, t.codes, t.g02)
 
 
@@ -403,7 +417,7 @@ def lga_revenue_vs_age_intended(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
     """Revenue per active listing per area beside its median age."""
-    t = typed or Typed(spark, tables_dir)
+    t = typed or Typed(spark, tables_dir, _AREA_REVENUE)
     return R.lga_revenue_vs_age_intended(t.lga_revenue_intended, t.codes, t.g02)
 
 
@@ -412,7 +426,7 @@ def best_listing_type(
 ) -> DataFrame:
     """Most-booked listing type and size in the top five neighbourhoods, as the original report
     ranks and pairs them."""
-    t = typed or Typed(spark, tables_dir)
+    t = typed or Typed(spark, tables_dir, ["accommodates", *_HISTORY_REVENUE])
     return R.best_listing_type(t.facts, t.history)
 
 
@@ -437,7 +451,7 @@ def host_concentration(
 ) -> DataFrame:
     """Single-area against multi-area hosts and their listings, as the original report pairs
     them."""
-    t = typed or Typed(spark, tables_dir)
+    t = typed or Typed(spark, tables_dir, TRACKED_COLUMNS)
     return R.host_concentration(t.facts, t.history, t.lookup)
 
 
@@ -462,7 +476,7 @@ def mortgage_cover_by_host(
 ) -> DataFrame:
     """Whether once-joined listings' revenue covers a year of the area's median mortgage, as
     the original report counts."""
-    t = typed or Typed(spark, tables_dir)
+    t = typed or Typed(spark, tables_dir, _HISTORY_REVENUE)
     return R.mortgage_cover_by_host(t.facts, t.history, t.lookup, t.g02)
 
 
@@ -470,7 +484,7 @@ def top_mortgage_cover_lga(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
     """The area whose coverage text ranks first, as the original report ranks it."""
-    t = typed or Typed(spark, tables_dir)
+    t = typed or Typed(spark, tables_dir, _HISTORY_REVENUE)
     return R.top_mortgage_cover_lga(t.facts, t.history, t.lookup, t.g02)
 
 
@@ -479,21 +493,21 @@ def mortgage_cover_by_host_intended(
 ) -> DataFrame:
     """Whether single-listing hosts' twelve-month revenue covers the area's annual median
     mortgage."""
-    return (typed or Typed(spark, tables_dir)).cover_by_host_intended
+    return (typed or Typed(spark, tables_dir, _HOST_REVENUE)).cover_by_host_intended
 
 
 def mortgage_cover_by_lga(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
     """Per area: single-listing hosts, how many cover the mortgage, and the share."""
-    return R.mortgage_cover_by_lga((typed or Typed(spark, tables_dir)).cover_by_host_intended)
+    return R.mortgage_cover_by_lga((typed or Typed(spark, tables_dir, _HOST_REVENUE)).cover_by_host_intended)
 
 
 def top_mortgage_cover_lga_intended(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
     """The area with the highest share of single-listing hosts covering the mortgage."""
-    t = typed or Typed(spark, tables_dir)
+    t = typed or Typed(spark, tables_dir, _HOST_REVENUE)
     return R.top_mortgage_cover_lga_intended(t.cover_by_host_intended)
 
 
@@ -562,9 +576,14 @@ def publish_reports(
     of the run before until then, and also if a report fails. ``library`` is where they are
     kept. Returns each report's name and number of rows.
     """
-    t = typed or Typed(spark, tables_dir)
+    t = typed or Typed(spark, tables_dir, ["accommodates", *_HISTORY_REVENUE])
     if typed is None:
-        t.history = W.materialize(H.listing_snapshot(t.facts), "listing_snapshot")
+        # Stored by listing, so that the reports' totals and joins per listing need no shuffle.
+        state = W.Warehouse.in_shared_dir(spark, "report-state")
+        facts = FX.silver_facts(t.inputs.listing_scrapes, t.columns)
+        t.facts = state.write_derived(facts, "silver_facts", bucket_by="listing_id")
+        t.history = state.write_derived(H.listing_snapshot(t.facts), "listing_snapshot", bucket_by="listing_id")
+        t.lga_revenue = W.materialize(t.lga_revenue, "lga_revenue")  # two reports rank it
     library = library or W.Warehouse.in_shared_dir(spark, "reports")
     counts = []
     for report in PUBLISHED_REPORTS:
@@ -676,7 +695,7 @@ def superhost_revenue_by_lga(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
     """Monthly revenue per area split by the host's superhost flag."""
-    t = typed or Typed(spark, tables_dir)
+    t = typed or Typed(spark, tables_dir, ["host_is_superhost", *_AREA_REVENUE])
     return RV.superhost_revenue_by_lga(t.facts, t.lookup)
 
 
@@ -705,7 +724,7 @@ def neighbourhood_spelling_suggestions(
     spark: SparkSession, tables_dir: str, max_distance: int = 2, typed: "Typed | None" = None
 ) -> DataFrame:
     """Closest suburb names for neighbourhoods that match no suburb."""
-    t = typed or Typed(spark, tables_dir)
+    t = typed or Typed(spark, tables_dir, ["listing_neighbourhood"])
     unmapped = A.unmapped_neighbourhoods(t.facts, t.suburbs, t.lookup)
     return Q.neighbourhood_spelling_suggestions(unmapped, t.suburbs, max_distance)
 
@@ -717,7 +736,7 @@ def price_spikes(
     spark: SparkSession, tables_dir: str, factor: int = 5, typed: "Typed | None" = None
 ) -> DataFrame:
     """Scrapes priced far above the listing's usual price, and the revenue they add."""
-    return PR.price_spikes((typed or Typed(spark, tables_dir)).facts, factor)
+    return PR.price_spikes((typed or Typed(spark, tables_dir, _REVENUE)).facts, factor)
 
 
 def suggested_listing_price(

@@ -137,22 +137,30 @@ def replicate(df: DataFrame, count_col: str, chunk: int = 65536) -> DataFrame:
     ).drop("_chunk", "_size", "_repeat", count_col)
 
 
-def keep_latest(typed: DataFrame) -> DataFrame:
+def keep_latest(typed: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per (listing_id, scraped_date) of typed rows, by the same
     precedence as :func:`silver_facts`; rows without a date are dropped.
 
     Merging new typed rows into a stored typed table is ``keep_latest`` over
     both, which is why replaying the same rows changes nothing. The result is
     partitioned by listing, so work per listing needs no further shuffle.
+
+    ``columns`` names the columns wanted beside the listing and the date (all by
+    default). Rows are compared column by column, so what stands behind the last wanted
+    column cannot change it, and is neither parsed nor shuffled.
     """
     order = [c for c in _PRECEDENCE + _TIE_BREAK + _TEXT_TIE_BREAK if c in typed.columns]
+    kept = [*LISTING_COLUMNS, *DELIVERY_COLUMNS]
+    if columns is not None:
+        kept = [c for c in kept if c in _KEYS or c in columns]
+        order = order[: max((order.index(c) for c in kept if c in order), default=0) + 1]
     latest = (
         typed.where(F.col("scraped_date").isNotNull())
         .repartition("listing_id")
         .groupBy(*_KEYS)
         .agg(F.max(F.struct(*order)).alias("latest"))
     )
-    return latest.select(*_KEYS, "latest.*").select(*LISTING_COLUMNS, "source_file", "delivered_at")
+    return latest.select(*_KEYS, "latest.*").select(*kept)
 
 
 def ranked_rows(raw: DataFrame) -> DataFrame:
@@ -161,9 +169,12 @@ def ranked_rows(raw: DataFrame) -> DataFrame:
     return _rank_by_key(_distinct_rows(typed_listing_rows(raw)))
 
 
-def silver_facts(raw: DataFrame) -> DataFrame:
-    """One typed row per (listing_id, scraped_date), the latest scrape winning."""
-    return keep_latest(typed_listing_rows(raw))
+def silver_facts(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One typed row per (listing_id, scraped_date), the latest scrape winning.
+
+    ``columns`` limits the result as in :func:`keep_latest`; the rows are the same.
+    """
+    return keep_latest(typed_listing_rows(raw), columns)
 
 
 def fact_quarantine(raw: DataFrame) -> DataFrame:

@@ -83,3 +83,32 @@ def test_quarantine_deals_rows_out_before_any_task_counts_them(spark):
     plan = _plan(fact_quarantine(Inputs(spark, data_dir("sf0.001")).listing_scrapes))
     above, below = re.split(r"Exchange hashpartitioning\(listing_id#\d+L, \d+\)", plan)
     assert "HashAggregate(keys=[listing_id" in above and "HashAggregate(keys=[listing_id" not in below
+
+
+# Reports, each with the first listing column that its typed facts can do without.
+UNREAD = {
+    "lga_revenue": "number_of_reviews",
+    "listing_snapshot": "accommodates",
+}
+
+
+@pytest.mark.parametrize("name, unread", UNREAD.items())
+def test_reports_shuffle_only_the_listing_columns_they_need(spark, monkeypatch, name, unread):
+    stored = {}
+    monkeypatch.setattr(jobs.W, "materialize", lambda df, table: stored.setdefault(table, df))
+    getattr(jobs, name)(spark, data_dir("sf0.001"))
+    scan = _plan(stored["silver_facts"]).split("FileScan parquet ")[1].split("]")[0]
+    assert "host_id#" in scan and f"{unread}#" not in scan
+
+
+def test_published_reports_total_listings_without_a_shuffle(spark, monkeypatch):
+    plans = []
+
+    def listings(spark, tables_dir, typed):
+        for table in (typed.facts, typed.history):
+            plans.append(_plan(table.groupBy("listing_id").count()))
+        return typed.facts
+
+    monkeypatch.setattr(jobs, "PUBLISHED_REPORTS", [listings])
+    jobs.publish_reports(spark, data_dir("sf0.001"))
+    assert len(plans) == 2 and not any("Exchange" in plan for plan in plans)
