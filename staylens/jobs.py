@@ -332,7 +332,7 @@ def approx_listings_by_lga_month(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
     """Estimated distinct listings and hosts per area and month, with exact row counts."""
-    t = typed or Typed(spark, tables_dir)
+    t = typed or Typed(spark, tables_dir, ["host_id", "listing_neighbourhood"])
     return RV.approx_listings_by_lga_month(t.facts, t.lookup)
 
 

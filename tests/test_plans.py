@@ -89,6 +89,7 @@ def test_quarantine_deals_rows_out_before_any_task_counts_them(spark):
 UNREAD = {
     "lga_revenue": "number_of_reviews",
     "listing_snapshot": "accommodates",
+    "approx_listings_by_lga_month": "property_type",
 }
 
 
