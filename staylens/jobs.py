@@ -443,7 +443,7 @@ def best_listing_type_all_neighbourhoods(
 ) -> DataFrame:
     """Most-booked listing type and size in every neighbourhood, beside its revenue per active
     listing."""
-    return R.best_listing_type_all_neighbourhoods((typed or Typed(spark, tables_dir)).facts)
+    return R.best_listing_type_all_neighbourhoods((typed or Typed(spark, tables_dir, _SIZE_REVENUE)).facts)
 
 
 def host_concentration(

@@ -90,6 +90,7 @@ UNREAD = {
     "lga_revenue": "number_of_reviews",
     "listing_snapshot": "accommodates",
     "approx_listings_by_lga_month": "property_type",
+    "best_listing_type_all_neighbourhoods": "number_of_reviews",
 }
 
 
