@@ -435,7 +435,7 @@ def best_listing_type_intended(
 ) -> DataFrame:
     """Most-booked listing type and size in the five neighbourhoods earning most per active
     listing."""
-    return R.best_listing_type_intended((typed or Typed(spark, tables_dir)).facts)
+    return R.best_listing_type_intended((typed or Typed(spark, tables_dir, _SIZE_REVENUE)).facts)
 
 
 def best_listing_type_all_neighbourhoods(

@@ -91,6 +91,7 @@ UNREAD = {
     "listing_snapshot": "accommodates",
     "approx_listings_by_lga_month": "property_type",
     "best_listing_type_all_neighbourhoods": "number_of_reviews",
+    "best_listing_type_intended": "number_of_reviews",
 }
 
 
