@@ -92,6 +92,7 @@ UNREAD = {
     "approx_listings_by_lga_month": "property_type",
     "best_listing_type_all_neighbourhoods": "number_of_reviews",
     "best_listing_type_intended": "number_of_reviews",
+    "bottom_lga_demographics_intended": "number_of_reviews",
 }
 
 
