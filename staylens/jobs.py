@@ -703,7 +703,7 @@ def host_churn_by_month(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
     """Per month: active, new and departed hosts."""
-    return AC.host_churn_by_month((typed or Typed(spark, tables_dir)).facts)
+    return AC.host_churn_by_month((typed or Typed(spark, tables_dir, ["host_id"])).facts)
 
 
 def review_score_revenue(
