@@ -94,6 +94,7 @@ UNREAD = {
     "best_listing_type_intended": "number_of_reviews",
     "bottom_lga_demographics_intended": "number_of_reviews",
     "host_churn_by_month": "host_name",
+    "host_concentration_intended": "property_type",
 }
 
 
