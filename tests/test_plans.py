@@ -95,6 +95,7 @@ UNREAD = {
     "bottom_lga_demographics_intended": "number_of_reviews",
     "host_churn_by_month": "host_name",
     "host_concentration_intended": "property_type",
+    "host_lga_spread": "property_type",
 }
 
 
