@@ -717,7 +717,7 @@ def host_operator_groups(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
     """Host accounts that pass listings to one another, grouped as one operator."""
-    return AC.host_operator_groups((typed or Typed(spark, tables_dir)).facts)
+    return AC.host_operator_groups((typed or Typed(spark, tables_dir, ["host_id"])).facts)
 
 
 def neighbourhood_spelling_suggestions(

@@ -96,6 +96,7 @@ UNREAD = {
     "host_churn_by_month": "host_name",
     "host_concentration_intended": "property_type",
     "host_lga_spread": "property_type",
+    "host_operator_groups": "host_name",
 }
 
 
