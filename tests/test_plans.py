@@ -97,6 +97,7 @@ UNREAD = {
     "host_concentration_intended": "property_type",
     "host_lga_spread": "property_type",
     "host_operator_groups": "host_name",
+    "host_portfolio": "number_of_reviews",
 }
 
 
