@@ -347,7 +347,7 @@ def lga_listing_type_revenue(
     spark: SparkSession, tables_dir: str, typed: "Typed | None" = None
 ) -> DataFrame:
     """Stays and revenue per area, property type and room type."""
-    t = typed or Typed(spark, tables_dir)
+    t = typed or Typed(spark, tables_dir, _TYPE_REVENUE)
     return RV.lga_listing_type_revenue(t.facts, t.lookup)
 
 

@@ -98,6 +98,7 @@ UNREAD = {
     "host_lga_spread": "property_type",
     "host_operator_groups": "host_name",
     "host_portfolio": "number_of_reviews",
+    "lga_listing_type_revenue": "number_of_reviews",
 }
 
 
