@@ -99,6 +99,7 @@ UNREAD = {
     "host_operator_groups": "host_name",
     "host_portfolio": "number_of_reviews",
     "lga_listing_type_revenue": "number_of_reviews",
+    "lga_month_revenue": "number_of_reviews",
 }
 
 
