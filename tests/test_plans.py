@@ -100,6 +100,7 @@ UNREAD = {
     "host_portfolio": "number_of_reviews",
     "lga_listing_type_revenue": "number_of_reviews",
     "lga_month_revenue": "number_of_reviews",
+    "lga_revenue_concentration": "number_of_reviews",
 }
 
 
