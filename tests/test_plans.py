@@ -101,6 +101,7 @@ UNREAD = {
     "lga_listing_type_revenue": "number_of_reviews",
     "lga_month_revenue": "number_of_reviews",
     "lga_revenue_concentration": "number_of_reviews",
+    "lga_revenue_correlations": "number_of_reviews",
 }
 
 
