@@ -102,6 +102,7 @@ UNREAD = {
     "lga_month_revenue": "number_of_reviews",
     "lga_revenue_concentration": "number_of_reviews",
     "lga_revenue_correlations": "number_of_reviews",
+    "lga_revenue_demographics": "number_of_reviews",
 }
 
 
